@@ -1,0 +1,29 @@
+"""Joins against small derived tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived key table may have to be broadcast.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with a derived table that is usually small.
+
+    ``small`` is counted first (a bounded probe that reads at most
+    ``row_limit + 1`` rows); it is broadcast only when it fits, so a skewed key
+    of ``big`` never funnels into one reducer. Above the limit the join is a
+    regular shuffle join, where adaptive execution splits skewed partitions.
+    """
+    fits = small.limit(row_limit + 1).count() <= row_limit
+    return big.join(F.broadcast(small) if fits else small, on, how)
