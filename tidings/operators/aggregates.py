@@ -172,12 +172,12 @@ def approx_top_hosts(scanned: DataFrame, report_share: float = 0.0075) -> DataFr
 
     Counts are exact partial-aggregated host counts, so every host at or above
     1% is reported, none below 0.5%, and the estimate equals the count.
-    The row total N is one scalar aggregate read back to set the threshold.
+    The row total N is a scalar subquery over the same counts.
     """
     hosts = scanned.select(url_host(F.col("url")).alias("host")).where(F.col("host").isNotNull())
     counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    return counts.where(F.col("rows") >= F.lit(report_share * total))
+    total = counts.select(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+    return counts.where(F.col("rows") >= F.lit(report_share) * total)
 
 
 def country_rule_agreement(pairs: DataFrame) -> DataFrame:

@@ -1,29 +1,24 @@
-"""Joins against small derived tables, broadcast only behind a size check."""
+"""Joins against derived tables that are usually small.
+
+A derived key table (supported classes, a pruned vocabulary, per-key
+sizes) is small in practice but its size is only known once it has been
+computed. These joins are left to adaptive query execution: the small side
+is materialised first and measured, and the join becomes a broadcast join
+only when the measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. Above it the join stays a
+shuffle join, where skewed partitions of the large side are split. The size
+check therefore costs no extra pass over the data.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived key table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
 
-def join_checked(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with a derived table that is usually small.
 
-    ``small`` is counted first (a bounded probe that reads at most
-    ``row_limit + 1`` rows); it is broadcast only when it fits, so a skewed key
-    of ``big`` never funnels into one reducer. Above the limit the join is a
-    regular shuffle join, where adaptive execution splits skewed partitions.
-    """
-    fits = small.limit(row_limit + 1).count() <= row_limit
-    return big.join(F.broadcast(small) if fits else small, on, how)
+def join_checked(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with a derived table, broadcasting it only if its measured size allows."""
+    if big.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        raise RuntimeError("join_checked needs spark.sql.adaptive.enabled=true for its runtime size check")
+    return big.join(small, on, how)

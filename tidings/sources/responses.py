@@ -88,8 +88,8 @@ def _first_per_url(candidates: DataFrame) -> DataFrame:
     return keep_first(rows, ["url"], ["fetched_at", "run_id", "request_seq", "pos"])
 
 
-def newsapi_articles(selected: DataFrame) -> DataFrame:
-    """Canonical article rows of the NewsAPI responses, one per URL.
+def newsapi_candidates(selected: DataFrame) -> DataFrame:
+    """Every NewsAPI article element as a canonical row, with run_id, request_seq and pos.
 
     Null author, title and description become ''; the country comes from the
     first-match country rules on title and description.
@@ -115,11 +115,16 @@ def newsapi_articles(selected: DataFrame) -> DataFrame:
         a["urlToImage"].alias("social_image"),
         F.lit("NewsAPI").alias("source_system"),
     )
-    return _first_per_url(candidates).drop("run_id", "request_seq", "pos")
+    return candidates
 
 
-def worldnews_articles(selected: DataFrame) -> DataFrame:
-    """Canonical article rows of the World News responses, one per URL; nulls stay null."""
+def newsapi_articles(selected: DataFrame) -> DataFrame:
+    """Canonical article rows of the NewsAPI responses, one per URL."""
+    return _first_per_url(newsapi_candidates(selected)).drop("run_id", "request_seq", "pos")
+
+
+def worldnews_candidates(selected: DataFrame) -> DataFrame:
+    """Every World News article element as a canonical row, with run_id, request_seq and pos."""
     a = F.col("a")
     candidates = _elements(parsed_bodies(selected, "worldnews"), "worldnews").select(
         "run_id",
@@ -138,7 +143,18 @@ def worldnews_articles(selected: DataFrame) -> DataFrame:
         a["image"].alias("social_image"),
         F.lit("WorldNewsAPI").alias("source_system"),
     )
-    return _first_per_url(candidates).drop("run_id", "request_seq", "pos")
+    return candidates
+
+
+def worldnews_articles(selected: DataFrame) -> DataFrame:
+    """Canonical article rows of the World News responses, one per URL; nulls stay null."""
+    return _first_per_url(worldnews_candidates(selected)).drop("run_id", "request_seq", "pos")
+
+
+def article_candidates(selected: DataFrame, feed: str) -> DataFrame:
+    """Article candidates of one feed's selected responses, before the per-URL choice."""
+    found = {"newsapi": newsapi_candidates, "worldnews": worldnews_candidates}[feed](selected)
+    return found.where(F.col("url").isNotNull())
 
 
 def fetch_run_summary(responses: DataFrame) -> DataFrame:
