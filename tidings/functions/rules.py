@@ -94,11 +94,18 @@ def keyword_score(text: Column, keywords: Sequence[str]) -> Column:
 def best_score_label(text: Column, rules: Rules, default: str) -> Column:
     """Label with the highest keyword score, ties to the earlier label.
 
-    An all-zero score gives ``default``. ``text`` must already be lower-cased.
+    An all-zero score gives ``default``. ``text`` must already be lower-cased
+    (ideally a column computed once). Each label becomes a struct
+    (-score, rule rank, label) and the smallest struct wins, so every score
+    is evaluated once; a default struct at -0.5 wins only when all scores are 0.
     """
-    scores = [keyword_score(text, kws) for kws in rules.values()]
-    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    expr = F.when(best <= 0, F.lit(default))
-    for label, score in zip(rules.keys(), scores):
-        expr = expr.when(score == best, F.lit(label))
-    return expr
+    entries = [
+        F.struct(
+            (-keyword_score(text, kws)).cast("double").alias("neg_score"),
+            F.lit(rank).alias("rank"),
+            F.lit(label).alias("label"),
+        )
+        for rank, (label, kws) in enumerate(rules.items())
+    ]
+    fallback = F.struct(F.lit(-0.5).alias("neg_score"), F.lit(len(entries)).alias("rank"), F.lit(default).alias("label"))
+    return F.array_min(F.array(*entries, fallback))["label"]

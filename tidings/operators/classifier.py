@@ -74,6 +74,9 @@ def _work_columns():
 
 def _feature_stages(min_df: float, max_df: float, max_features: int | None, stop_words: Sequence[str] | None):
     stop = list(english_stop_words() if stop_words is None else stop_words)
+    # CountVectorizer reads maxDF >= 1 as a document count, so a fraction of
+    # 1.0 ("every document") must become "no limit".
+    max_doc_freq = float(max_df) if max_df < 1.0 else float(2**63 - 1)
     return [
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True, minTokenLength=2),
         StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=stop, caseSensitive=True),
@@ -83,7 +86,7 @@ def _feature_stages(min_df: float, max_df: float, max_features: int | None, stop
             inputCol="_terms",
             outputCol="_counts",
             minDF=float(min_df),
-            maxDF=float(max_df),
+            maxDF=max_doc_freq,
             vocabSize=max_features or DEFAULT_VOCABULARY,
         ),
         IDF(inputCol="_counts", outputCol="_idf"),

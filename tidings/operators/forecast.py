@@ -152,7 +152,7 @@ def forecast_daily(rows: DataFrame, keys: Sequence[str] = (), horizon: int = 5,
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        empty = pd.DataFrame({**{k: [] for k in gkeys}, "date": [], "predicted_articles": []})
+        empty = pd.DataFrame(columns=[*gkeys, "date", "predicted_articles"], dtype=object).astype({"predicted_articles": "float64"})
         if len(pdf) < min_days:
             return empty
         y = pdf["articles"].to_numpy(dtype=float)

@@ -40,12 +40,19 @@ def country_for_ml(inferred: Column, stored: Column) -> Column:
     return F.when(inferred != "Unknown", inferred).otherwise(F.coalesce(stored, F.lit("Unknown")))
 
 
+def _lowered(df: DataFrame, text: Column, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``_lc``, the lower-cased text, computed once per row."""
+    return df.select(*keep, F.lower(text).alias("_lc"))
+
+
 def label_first_match_country(clean: DataFrame) -> DataFrame:
-    return clean.select("url", first_match_country(F.col("title"), F.col("description")).alias("label"))
+    rows = _lowered(clean, title_and_description(F.col("title"), F.col("description")), "url")
+    return rows.select("url", first_match_label(F.col("_lc"), FIRST_MATCH_COUNTRY_RULES, "Other").alias("label"))
 
 
 def label_category(clean: DataFrame) -> DataFrame:
-    return clean.select("url", rule_category(F.col("title"), F.col("description")).alias("category"))
+    rows = _lowered(clean, title_and_description(F.col("title"), F.col("description")), "url")
+    return rows.select("url", best_score_label(F.col("_lc"), CATEGORY_RULES, "general").alias("category"))
 
 
 def compose(clean: DataFrame) -> DataFrame:
@@ -53,13 +60,15 @@ def compose(clean: DataFrame) -> DataFrame:
 
 
 def label_country_scored(composed: DataFrame) -> DataFrame:
-    return composed.select("url", scored_country(F.col("text")).alias("inferred_country"))
+    rows = _lowered(composed, F.col("text"), "url")
+    return rows.select("url", best_score_label(F.col("_lc"), SCORED_COUNTRY_RULES, "Unknown").alias("inferred_country"))
 
 
 def country_with_fallback(clean: DataFrame) -> DataFrame:
     """(url, inferred_country, country_for_ml) computed from the same rows, no join needed."""
-    inferred = scored_country(compose_text(F.col("title"), F.col("description")))
-    return clean.select("url", inferred.alias("inferred_country"), "country").select(
+    rows = _lowered(clean, compose_text(F.col("title"), F.col("description")), "url", "country")
+    inferred = rows.select("url", "country", best_score_label(F.col("_lc"), SCORED_COUNTRY_RULES, "Unknown").alias("inferred_country"))
+    return inferred.select(
         "url", "inferred_country", country_for_ml(F.col("inferred_country"), F.col("country")).alias("country_for_ml")
     )
 
@@ -71,13 +80,22 @@ def label_for_ml(ml_rows: DataFrame) -> DataFrame:
     the category is replaced by the rule category, and the scored and
     fallback countries are added.
     """
-    labelled = ml_rows.select(
+    lowered = ml_rows.select(
+        "url",
+        "published_at",
+        "source_system",
+        "text",
+        "country",
+        F.lower(title_and_description(F.col("title"), F.col("description"))).alias("_lc_category"),
+        F.lower(F.col("text")).alias("_lc_text"),
+    )
+    labelled = lowered.select(
         "url",
         "published_at",
         "source_system",
         "text",
-        rule_category(F.col("title"), F.col("description")).alias("category"),
-        scored_country(F.col("text")).alias("inferred_country"),
+        best_score_label(F.col("_lc_category"), CATEGORY_RULES, "general").alias("category"),
+        best_score_label(F.col("_lc_text"), SCORED_COUNTRY_RULES, "Unknown").alias("inferred_country"),
         "country",
     )
     return labelled.select(

@@ -45,10 +45,16 @@ def term_arrays(docs: DataFrame, stop_words: Sequence[str] | None = None, text_c
 def ngram_terms(docs: DataFrame, stop_words: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., url, term, tf): distinct terms of each document with their counts.
 
-    The explode and count stay within each document's partition: the
-    map-side partial aggregate already collapses a document's repeated terms.
+    Documents are hash-partitioned by url into the session's shuffle
+    partition count before tokenising. Tokenising multiplies the rows many
+    times over, so the partition count is set explicitly (adaptive
+    coalescing would size it by the text bytes alone), and the url
+    partitioning also serves the per-document term count and the
+    per-document normalisation of TF-IDF without another shuffle.
     """
-    arrays = term_arrays(docs.select(*keys, "url", "text"), stop_words)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = docs.select(*keys, "url", "text").repartition(parts, "url")
+    arrays = term_arrays(spread, stop_words)
     exploded = arrays.select(*keys, "url", F.explode("terms").alias("term"))
     return exploded.groupBy(*keys, "url", "term").agg(F.count(F.lit(1)).alias("tf"))
 
