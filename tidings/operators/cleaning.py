@@ -81,30 +81,31 @@ def merge_feeds(scanned: DataFrame) -> DataFrame:
 
 def _sentinels_to_null(df: DataFrame) -> DataFrame:
     for c in ("source_name", "title", "description", "category"):
-        df = df.withColumn(c, null_if_in(F.col(c), TEXT_SENTINELS))
+        if c in df.columns:
+            df = df.withColumn(c, null_if_in(F.col(c), TEXT_SENTINELS))
     return df
 
 
-def _finish_clean(first_per_url: DataFrame) -> DataFrame:
+# How each cleaned column is derived from its landed value.
+_CLEANED = {
+    "source_name": lambda: F.coalesce("source_name", F.lit("Unknown")),
+    "description": lambda: F.coalesce("description", F.lit("No description")),
+    "published_at": lambda: parse_publish_time(F.col("published_at")),
+    "fetched_at": lambda: parse_fetch_time(F.col("fetched_at")),
+    "country": lambda: F.coalesce("country", F.lit("Unknown")),
+    "social_image": lambda: F.coalesce("social_image", F.lit("N/A")),
+}
+
+
+def _finish_clean(first_per_url: DataFrame, columns) -> DataFrame:
     kept = first_per_url.where(F.col("title").isNotNull() & F.col("url").isNotNull())
     filled = kept.select(
-        "url",
-        F.coalesce("source_name", F.lit("Unknown")).alias("source_name"),
-        "title",
-        F.coalesce("description", F.lit("No description")).alias("description"),
-        parse_publish_time(F.col("published_at")).alias("published_at"),
-        parse_fetch_time(F.col("fetched_at")).alias("fetched_at"),
-        F.coalesce("country", F.lit("Unknown")).alias("country"),
-        "category",
-        "domain",
-        "language",
-        F.coalesce("social_image", F.lit("N/A")).alias("social_image"),
-        "source_system",
+        *[(_CLEANED[c]() if c in _CLEANED else F.col(c)).alias(c) for c in CLEAN_COLUMNS if c in kept.columns]
     )
-    return filled.where(F.col("published_at").isNotNull()).select(*CLEAN_COLUMNS)
+    return filled.where(F.col("published_at").isNotNull()).select(*columns)
 
 
-def clean_articles(merged: DataFrame) -> DataFrame:
+def clean_articles(merged: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     """Cleaned articles: one row per URL with required fields, defaults and UTC times.
 
     Steps, in this order: sentinel values ('', 'nan', 'None') of source_name,
@@ -117,9 +118,17 @@ def clean_articles(merged: DataFrame) -> DataFrame:
     ``merged`` may be the output of ``merge_feeds`` or of ``merge_candidates``:
     the first row per URL is the same either way, and starting from the
     candidates saves one shuffle.
+
+    ``columns`` names the cleaned columns the caller needs (url always
+    comes along). Only those, plus title and published_at which decide
+    whether a row survives, travel through the deduplication shuffle; long
+    descriptions stay behind when nobody reads them.
     """
-    firsts = keep_first(_sentinels_to_null(merged), ["url"], INGEST_ORDER)
-    return _finish_clean(firsts)
+    wanted = ["url", *[c for c in CLEAN_COLUMNS if c in set(columns) and c != "url"]]
+    payload = set(wanted) | {"title", "published_at"}
+    narrow = merged.select("url", *INGEST_ORDER, *[c for c in CLEAN_COLUMNS if c in payload and c != "url"])
+    firsts = keep_first(_sentinels_to_null(narrow), ["url"], INGEST_ORDER)
+    return _finish_clean(firsts, wanted)
 
 
 def cleaning_audit(merge_input: DataFrame) -> DataFrame:

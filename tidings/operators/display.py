@@ -47,22 +47,26 @@ def normalize_standard(clean: DataFrame) -> DataFrame:
     """Standard display preset; one row per input row, published_at unchanged."""
     out = {}
     for c, default in DISPLAY_DEFAULTS.items():
-        out[c] = blank_to(F.col(c), default)
-    out["country"] = _us_alias(out["country"])
-    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in DISPLAY_COLUMNS])
+        if c in clean.columns:
+            out[c] = blank_to(F.col(c), default)
+    if "country" in out:
+        out["country"] = _us_alias(out["country"])
+    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in DISPLAY_COLUMNS if c in clean.columns])
 
 
 def normalize_focus(clean: DataFrame) -> DataFrame:
     """Focus-dashboard preset: defaults filled, only category, feed and country stripped."""
     out = {}
     for c, default in DISPLAY_DEFAULTS.items():
-        if c in ("title", "url"):
+        if c in ("title", "url") or c not in clean.columns:
             continue
         out[c] = F.coalesce(F.col(c), F.lit(default))
     for c in ("category", "source_system", "country"):
-        out[c] = blank_to(out[c], DISPLAY_DEFAULTS[c])
-    out["country"] = _us_alias(out["country"])
-    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in DISPLAY_COLUMNS])
+        if c in out:
+            out[c] = blank_to(out[c], DISPLAY_DEFAULTS[c])
+    if "country" in out:
+        out["country"] = _us_alias(out["country"])
+    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in DISPLAY_COLUMNS if c in clean.columns])
 
 
 def normalize_ml(clean: DataFrame) -> DataFrame:

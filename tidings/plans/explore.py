@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, display, filters, search, timeseries
 from ..operators.labelling import first_match_country
+from ..schema import DISPLAY_COLUMNS
 from ..sources import tables
 from .landing import cleaned_articles
 
@@ -25,12 +26,17 @@ DEFAULT_SEARCH_PATTERN = "gaza|palestine"
 DEFAULT_RANGE = (dt.date(2026, 4, 1), dt.date(2026, 4, 30))
 
 
-def display_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return display.normalize_standard(cleaned_articles(spark, tables_dir))
+def display_articles(spark: SparkSession, tables_dir: str, columns=DISPLAY_COLUMNS) -> DataFrame:
+    """Standard display rows, limited to ``columns`` (url always included)."""
+    return display.normalize_standard(cleaned_articles(spark, tables_dir, columns))
 
 
-def focus_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return display.normalize_focus(cleaned_articles(spark, tables_dir))
+def focus_articles(spark: SparkSession, tables_dir: str, columns=DISPLAY_COLUMNS) -> DataFrame:
+    return display.normalize_focus(cleaned_articles(spark, tables_dir, columns))
+
+
+# Columns a dashboard selection reads: facets, search text and publish time.
+SELECTION_COLUMNS = ("source_system", "category", "country", "title", "description", "published_at")
 
 
 def normalize_for_display_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,51 +74,51 @@ def select_articles(
 
 def explore_overview_kpis(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Articles, feeds, domains and countries among the selected display articles."""
-    return aggregates.overview_kpis(select_articles(display_articles(spark, tables_dir), **selection))
+    return aggregates.overview_kpis(select_articles(display_articles(spark, tables_dir, [*SELECTION_COLUMNS, "domain"]), **selection))
 
 
 def saved_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and matching-article count of every saved search, in one batch."""
-    return search.saved_search_counts(display_articles(spark, tables_dir), tables.saved_searches(spark, tables_dir))
+    return search.saved_search_counts(display_articles(spark, tables_dir, SELECTION_COLUMNS), tables.saved_searches(spark, tables_dir))
 
 
 def search_articles(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_SEARCH_PATTERN, fields: str = "all") -> DataFrame:
     """Display articles whose search text matches ``pattern`` (case-insensitive)."""
-    return filters.search_articles(display_articles(spark, tables_dir), pattern, fields).select("url", "title")
+    return filters.search_articles(display_articles(spark, tables_dir, ["title", "description", "category", "country"]), pattern, fields).select("url", "title")
 
 
 def filter_date_range(
     spark: SparkSession, tables_dir: str, start_date: dt.date = DEFAULT_RANGE[0], end_date: dt.date = DEFAULT_RANGE[1]
 ) -> DataFrame:
     """Cleaned articles published within an inclusive range of UTC dates."""
-    return filters.filter_date_range(cleaned_articles(spark, tables_dir), start_date, end_date).select("url", "published_at")
+    return filters.filter_date_range(cleaned_articles(spark, tables_dir, ["published_at"]), start_date, end_date).select("url", "published_at")
 
 
 def focus_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article counts of the focus countries present."""
-    return aggregates.focus_country_summary(focus_articles(spark, tables_dir))
+    return aggregates.focus_country_summary(focus_articles(spark, tables_dir, ["country"]))
 
 
 def filter_focus_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Focus-country articles, or all articles when none is present."""
-    return filters.filter_focus_countries(focus_articles(spark, tables_dir)).select("url", "country")
+    return filters.filter_focus_countries(focus_articles(spark, tables_dir, ["country"])).select("url", "country")
 
 
 def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selectable values of each dashboard facet."""
-    return aggregates.facet_values(display_articles(spark, tables_dir))
+    return aggregates.facet_values(display_articles(spark, tables_dir, ["source_system", "category", "country"]))
 
 
 def top_values(spark: SparkSession, tables_dir: str, col: str = "domain", k: int = 10) -> DataFrame:
     """The k most frequent values of a display column, ranked."""
     from ..operators.ordering import top_values as rank_values
 
-    return rank_values(display_articles(spark, tables_dir), col, k)
+    return rank_values(display_articles(spark, tables_dir, [col]), col, k)
 
 
 def weekly_counts(spark: SparkSession, tables_dir: str, keys: Sequence[str] = ()) -> DataFrame:
     """Articles per Monday-to-Sunday week, labelled by its Sunday, zero-filled."""
-    return timeseries.weekly_counts(display_articles(spark, tables_dir), keys)
+    return timeseries.weekly_counts(display_articles(spark, tables_dir, ["published_at", *keys]), keys)
 
 
 def article_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +132,7 @@ def country_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides derive from the same cleaned rows, so the pair is computed in
     one projection instead of a join by URL.
     """
-    shown = display_articles(spark, tables_dir)
+    shown = display_articles(spark, tables_dir, ["title", "description", "country"])
     labelled = shown.select(
         F.col("country").alias("given_country"),
         first_match_country(F.col("title"), F.col("description")).alias("rule_country"),

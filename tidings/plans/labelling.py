@@ -11,34 +11,38 @@ from ..operators import display, labelling
 from ..sources import sinks
 from .landing import cleaned_articles
 
+# Cleaned columns the rule labels read, and those the learning table keeps.
+TEXT = ("title", "description")
+LEARNING = ("title", "description", "published_at", "source_system", "country", "category")
+
 
 def label_first_match_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-match rule country of every cleaned article."""
-    return labelling.label_first_match_country(cleaned_articles(spark, tables_dir))
+    return labelling.label_first_match_country(cleaned_articles(spark, tables_dir, TEXT))
 
 
 def label_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-scoring rule topic of every cleaned article."""
-    return labelling.label_category(cleaned_articles(spark, tables_dir))
+    return labelling.label_category(cleaned_articles(spark, tables_dir, TEXT))
 
 
 def compose_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text scoring and classifiers read: title twice, a space, the description."""
-    return labelling.compose(cleaned_articles(spark, tables_dir))
+    return labelling.compose(cleaned_articles(spark, tables_dir, TEXT))
 
 
 def label_country_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country with the most keyword hits in the composed text."""
-    return labelling.label_country_scored(labelling.compose(cleaned_articles(spark, tables_dir)))
+    return labelling.label_country_scored(labelling.compose(cleaned_articles(spark, tables_dir, TEXT)))
 
 
 def country_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred country, or the stored country when inference finds none."""
-    return labelling.country_with_fallback(cleaned_articles(spark, tables_dir))
+    return labelling.country_with_fallback(cleaned_articles(spark, tables_dir, [*TEXT, "country"]))
 
 
 def labelled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelling.label_for_ml(display.normalize_ml(cleaned_articles(spark, tables_dir)))
+    return labelling.label_for_ml(display.normalize_ml(cleaned_articles(spark, tables_dir, LEARNING)))
 
 
 def label_articles_for_ml(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, cleaning
 from ..functions.times import utc_date
-from ..schema import CANONICAL_COLUMNS
+from ..schema import CANONICAL_COLUMNS, CLEAN_COLUMNS
 from ..sources import sinks, tables
 
 
@@ -28,9 +28,12 @@ def merged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.merge_feeds(scanned_rows(spark, tables_dir))
 
 
-def cleaned_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned articles (one row per URL), computed with a single shuffle."""
-    return cleaning.clean_articles(merge_candidates(spark, tables_dir))
+def cleaned_articles(spark: SparkSession, tables_dir: str, columns=CLEAN_COLUMNS) -> DataFrame:
+    """Cleaned articles (one row per URL), computed with a single shuffle.
+
+    ``columns`` limits the cleaned columns to those a query reads.
+    """
+    return cleaning.clean_articles(merge_candidates(spark, tables_dir), columns)
 
 
 def scan_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

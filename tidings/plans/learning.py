@@ -33,12 +33,12 @@ _MODELS: dict[tuple[str, str], classifier.TextClassifier | None] = {}
 
 def headline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trainable headline rows (url, text, label) of classes with at least five rows."""
-    return filters.keep_supported_classes(filters.filter_trainable(cleaned_articles(spark, tables_dir), "headline"))
+    return filters.keep_supported_classes(filters.filter_trainable(cleaned_articles(spark, tables_dir, ["title", "country"]), "headline"))
 
 
 def filter_trainable(spark: SparkSession, tables_dir: str, preset: str = "headline", target: str = "country_for_ml") -> DataFrame:
     """Rows a classifier may train on, as (url, text, label)."""
-    source = cleaned_articles(spark, tables_dir) if preset == "headline" else labelled_articles(spark, tables_dir)
+    source = cleaned_articles(spark, tables_dir, ["title", "country"]) if preset == "headline" else labelled_articles(spark, tables_dir)
     return filters.filter_trainable(source, preset, target)
 
 
@@ -135,7 +135,7 @@ def headline_model(spark: SparkSession, tables_dir: str) -> classifier.TextClass
 def predict_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country predicted by the saved headline classifier for every cleaned article title."""
     model = headline_model(spark, tables_dir)
-    titles = cleaned_articles(spark, tables_dir).select("url", F.col("title").alias("text"))
+    titles = cleaned_articles(spark, tables_dir, ["title"]).select("url", F.col("title").alias("text"))
     return model.predict(titles).select("url", "prediction")
 
 

@@ -21,7 +21,7 @@ def latest_articles(spark: SparkSession, tables_dir: str, limit: int = 10) -> Da
 
 def articles_by_category(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """All stored articles of one category, newest first."""
-    return ordering.articles_by_category(cleaned_articles(spark, tables_dir), category)
+    return ordering.articles_by_category(cleaned_articles(spark, tables_dir, ["title", "published_at", "category", "source_system"]), category)
 
 
 def newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
