@@ -54,8 +54,9 @@ def stratified_split(df: DataFrame, label: str = "label", test: float = 0.3, see
     many tasks; the rank is the row's position minus the label's first
     position. Rows ranked within the label's quota go to test.
     """
-    quotas = test_quotas(df, label, test)
     numbered = with_position(df.withColumn("_h", seeded_order(seed, key)), [F.col(label).asc(), F.col("_h").asc(), F.col(key).asc()], "_pos")
+    # Quotas come from the materialised numbering, so the input is read once.
+    quotas = test_quotas(numbered, label, test)
     starts = numbered.groupBy(label).agg(F.min("_pos").alias("_start"))
     bounds = starts.join(quotas, label)
     ranked = join_checked(numbered, bounds, label)

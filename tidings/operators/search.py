@@ -45,9 +45,11 @@ def _pattern_passes(searches: DataFrame):
         yield chunk
 
 
-def _matched_cells(display: DataFrame, patterns: list[str], first_id: int) -> DataFrame:
+def _matched_cells(display: DataFrame, patterns: list[str], first_id: int, with_no_pattern: bool) -> DataFrame:
     text = search_text("all")
     hits = [F.when(text.rlike(case_insensitive(p)), F.lit(first_id + i)) for i, p in enumerate(patterns)]
+    if with_no_pattern:
+        hits = [F.lit(-1), *hits]
     ids = F.filter(F.array(*hits), lambda x: x.isNotNull())
     return display.select(F.explode(ids).alias("pattern_id"), *FACETS, "date")
 
@@ -62,15 +64,18 @@ def saved_search_counts(display: DataFrame, searches: DataFrame) -> DataFrame:
     spark = display.sparkSession
     dated = display.withColumn("date", utc_date(F.col("published_at")))
 
-    # Pattern ids: -1 stands for "no pattern"; invalid patterns get no id.
-    valid, invalid = [], []
-    matched = [dated.select(F.lit(-1).alias("pattern_id"), *FACETS, "date")]
+    # Pattern ids: -1 stands for "no pattern" and rides along with the first
+    # pass, so a batch with few patterns reads the articles once; invalid
+    # patterns get no id.
+    valid, invalid, matched = [], [], []
     for chunk in _pattern_passes(searches):
         good = [p for p in chunk if pattern_compiles(spark, p)]
         invalid.extend(p for p in chunk if p not in good)
-        if good:
-            matched.append(_matched_cells(dated, good, len(valid)))
+        if good or not matched:
+            matched.append(_matched_cells(dated, good, len(valid), with_no_pattern=not matched))
             valid.extend(good)
+    if not matched:
+        matched.append(_matched_cells(dated, [], 0, with_no_pattern=True))
     hits = matched[0]
     for extra in matched[1:]:
         hits = hits.unionByName(extra)

@@ -53,8 +53,12 @@ def ngram_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str, min_df: int = 1, max_df: float = 1.0, max_features: int | None = None) -> DataFrame:
-    """Smoothed, normalised TF-IDF weights of each trainable headline's terms."""
-    return terms.tfidf_weights(ngram_terms(spark, tables_dir), min_df, max_df, max_features)
+    """Smoothed, normalised TF-IDF weights of each trainable headline's terms.
+
+    The term table feeds the document count, the vocabulary and the weights,
+    so it is persisted once for the job.
+    """
+    return terms.tfidf_weights(ngram_terms(spark, tables_dir).persist(), min_df, max_df, max_features)
 
 
 def top_terms_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

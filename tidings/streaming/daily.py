@@ -4,9 +4,10 @@ Cleaning keeps the first copy of each URL (in ingest order) and then drops it
 if its title or publish time is unusable, so a URL's fate is decided by the
 first copy ever seen. The stream keeps, per URL, that first copy's outcome
 (the UTC publish date, or null) in a state table; a later copy of a known URL
-changes nothing. After each batch the daily table is rewritten for the dates
-that batch touched only, from the state, so a replayed batch yields the same
-counts.
+changes nothing. Each batch also records how many new clean URLs it added
+per date; the daily table is then rewritten for the dates that batch touched
+only, as the sum of the recorded increments, so a replayed batch yields the
+same counts and no batch rereads the URL state to count.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def first_copy_outcomes(rows: DataFrame) -> DataFrame:
 def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the daily-count stream with state in ``work_dir``; return the daily table."""
     urls_path = f"{work_dir}/urls"
+    increments_path = f"{work_dir}/increments"
     daily_path = f"{work_dir}/daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -43,9 +45,12 @@ def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_fi
         earlier = read_before(spark, urls_path, batch_id, "url string, date date")
         fresh = outcomes.join(earlier.select("url"), "url", "left_anti")
         write_batch(fresh, urls_path, batch_id)
-        state = spark.read.parquet(urls_path).where(F.col("batch") <= batch_id)
-        touched = spark.read.parquet(urls_path).where((F.col("batch") == batch_id) & F.col("date").isNotNull()).select("date").distinct()
-        counts = state.join(touched, "date", "left_semi").groupBy("date").agg(F.count(F.lit(1)).alias("articles"))
+        # Per-batch increments: one small row per (batch, date).
+        added = spark.read.parquet(urls_path).where((F.col("batch") == batch_id) & F.col("date").isNotNull())
+        write_batch(added.groupBy("date").agg(F.count(F.lit(1)).alias("n")), increments_path, batch_id)
+        steps = spark.read.parquet(increments_path).where(F.col("batch") <= batch_id)
+        touched = steps.where(F.col("batch") == batch_id).select("date")
+        counts = steps.join(touched, "date", "left_semi").groupBy("date").agg(F.sum("n").cast("bigint").alias("articles"))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(daily_path)
 
     run_to_end(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger), process, f"{work_dir}/checkpoint")
