@@ -14,10 +14,12 @@ square, then a finer grid around the best point.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from .timeseries import daily_counts_dense
 
 _GRID = np.linspace(-0.95, 0.95, 39)
 
+# The per-series fits run in Python workers; shipping this module's functions
+# by value means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, with_constant: bool):
     """Residuals for every (phi, theta) pair at once; returns (sse, c, last residual)."""
