@@ -9,7 +9,8 @@ The plan keeps one row per URL on each side with ``keep_first`` (both
 outputs are hash-partitioned by url) and removes known URLs with an
 anti join on url that reuses that partitioning, so the history is shuffled
 once and never broadcast. The null-URL group, at most one row per side, is
-handled apart because a null-safe join key would defeat the reuse.
+handled apart, as a keep-first over at most two rows, because a null-safe
+join key would defeat the reuse.
 """
 
 from __future__ import annotations
@@ -46,13 +47,13 @@ def new_articles(known: DataFrame, feed_rows: DataFrame) -> DataFrame:
     firsts = feed_firsts(feed_rows)
     known_urls = known.select("url")
     fresh = firsts.where(F.col("url").isNotNull()).join(known_urls.where(F.col("url").isNotNull()), "url", "left_anti")
-    null_side = known_urls.where(F.col("url").isNull()).limit(1).select(F.lit(1).alias("_k"))
-    fresh_null = (
-        firsts.where(F.col("url").isNull())
-        .withColumn("_k", F.lit(1))
-        .join(null_side, "_k", "left_anti")
-        .drop("_k")
+    # The null-URL group: a known null row (side 0) beats the feed's (side 1).
+    feed_null = firsts.where(F.col("url").isNull()).withColumn("_side", F.lit(1))
+    known_null = known_urls.where(F.col("url").isNull()).select(
+        *[F.col(c) if c == "url" else F.lit(None).cast("string").alias(c) for c in OUTPUT_COLUMNS], F.lit(0).alias("_side")
     )
+    winner = keep_first(feed_null.unionByName(known_null), ["url"], ["_side"])
+    fresh_null = winner.where(F.col("_side") == 1).drop("_side")
     return fresh.unionByName(fresh_null)
 
 

@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarsely split input over the cluster before per-row work.
+
+    A table stored as a few large files (or one row group) is scanned by few
+    tasks. When the scan has fewer partitions than the cluster's default
+    parallelism, the rows are dealt round-robin to that many partitions so
+    the per-row parsing that follows uses every core. A table already split
+    into many files is left alone and costs nothing extra.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def with_csv_nulls(df: DataFrame, columns) -> DataFrame:
     """Replace CSV missing-value markers by null in ``columns`` (others unchanged)."""
     cols = set(columns)
@@ -34,12 +49,12 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: file_path, line_no, header and the landed text columns.
     """
-    return with_csv_nulls(read_table(spark, tables_dir, "article_rows"), LANDED_TEXT_COLUMNS)
+    return with_csv_nulls(spread(read_table(spark, tables_dir, "article_rows")), LANDED_TEXT_COLUMNS)
 
 
 def article_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accumulated article history, markers read as null."""
-    return with_csv_nulls(read_table(spark, tables_dir, "article_history"), HISTORY_TEXT_COLUMNS)
+    return with_csv_nulls(spread(read_table(spark, tables_dir, "article_history")), HISTORY_TEXT_COLUMNS)
 
 
 def feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
