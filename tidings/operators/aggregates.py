@@ -183,3 +183,19 @@ def approx_top_hosts(scanned: DataFrame, report_share: float = 0.0075) -> DataFr
 def country_rule_agreement(pairs: DataFrame) -> DataFrame:
     """Articles per (given_country, rule_country) pair present."""
     return pairs.groupBy("given_country", "rule_country").agg(F.count(F.lit(1)).alias("articles"))
+
+
+def title_conflicts(candidates: DataFrame) -> DataFrame:
+    """URLs whose landed copies carry more than one title, as (url, copies, titles, feeds).
+
+    Two aggregation levels: copies are first counted per (url, title, feed),
+    which a map-side partial aggregate reduces however many copies a hot URL
+    has; distinct titles and feeds are then counted over those few rows.
+    """
+    per_variant = candidates.groupBy("url", "title", "source_system").agg(F.count(F.lit(1)).alias("n"))
+    per_url = per_variant.groupBy("url").agg(
+        F.sum("n").alias("copies"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("source_system").alias("feeds"),
+    )
+    return per_url.where(F.col("titles") > 1)

@@ -76,6 +76,15 @@ def cross_feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.cross_feed_overlap(merged_rows(spark, tables_dir))
 
 
+def title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that arrive with different (stripped) titles, with copy, title and feed counts.
+
+    The cleaned table keeps the first copy of each URL; this report shows
+    where that choice actually decides which headline is kept.
+    """
+    return aggregates.title_conflicts(merge_candidates(spark, tables_dir))
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null count per canonical column of the uncleaned landed rows."""
     return aggregates.null_profile(scanned_rows(spark, tables_dir), CANONICAL_COLUMNS)
