@@ -89,3 +89,40 @@ def test_date_range_includes_whole_end_day(frames):
     assert got == {"u2"}
     with pytest.raises(ValueError):
         filters.filter_date_range(articles, dt.date(2026, 4, 3), dt.date(2026, 4, 2))
+
+
+def test_batch_answers_match_naive_pairing_on_stored_tables(spark, data_root):
+    """On the odd-row tables: every search paired with every display row, one regex per pair."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tidings.functions.times import utc_date
+    from tidings.plans import explore
+    from tidings.sources import tables
+
+    folder = os.path.join(data_root, "odd")
+    shown = explore.display_articles(spark, folder, explore.SELECTION_COLUMNS)
+    searches = tables.saved_searches(spark, folder)
+    got = {r.search_id: (r.status, r.articles) for r in search.saved_search_counts(shown, searches).collect()}
+
+    patterns = [r.pattern for r in searches.select("pattern").distinct().collect() if r.pattern is not None]
+    bad = [p for p in patterns if not filters.pattern_compiles(spark, p)]
+    inverted = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") > F.col("end_date"))
+    valid = searches.where(~F.coalesce(F.col("pattern").isin(*bad), F.lit(False)) if bad else F.lit(True)).where(~inverted)
+    text = F.concat_ws(" ", "title", "description", "category", "country")
+    pairs = valid.crossJoin(shown.withColumn("d", utc_date(F.col("published_at"))))
+    keep = (
+        (F.col("sources").isNull() | F.array_contains("sources", F.col("source_system")))
+        & (F.col("categories").isNull() | F.array_contains("categories", F.col("category")))
+        & (F.col("countries").isNull() | F.array_contains("countries", F.col("country")))
+        & (F.col("pattern").isNull() | F.regexp(text, F.concat(F.lit("(?iu)"), F.col("pattern"))))
+        & (F.col("start_date").isNull() | (F.col("d") >= F.col("start_date")))
+        & (F.col("end_date").isNull() | (F.col("d") <= F.col("end_date")))
+    )
+    naive = {r.search_id: r.n for r in pairs.groupBy("search_id").agg(F.count_if(F.coalesce(keep, F.lit(False))).alias("n")).collect()}
+    for sid, (status, n) in got.items():
+        if status == "ok":
+            assert n == naive.get(sid, 0), sid
+        else:
+            assert n is None and sid not in naive
