@@ -59,7 +59,7 @@ class TextClassifier:
         return scored.withColumnRenamed("_text", text).drop(*_work_columns())
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
 
     @staticmethod
     def load(path: str) -> "TextClassifier":

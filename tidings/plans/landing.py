@@ -97,7 +97,7 @@ def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_feed_files_job(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the combined table (replacing the previous one) and report its counts.
+    """Write the combined table as a new snapshot at ``out_path`` and report its counts.
 
     The stored table keeps file_path and line_no beside the canonical columns,
     so that cleaning can still tell which copy of a URL arrived first.

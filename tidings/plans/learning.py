@@ -8,13 +8,12 @@ checkpoint folder and reused by later calls in the same application.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import classifier, evaluation, filters, forecast, sampling, terms
-from ..session import checkpoint_root, new_work_folder
+from ..session import new_work_folder
 from ..sources import sinks
 from .labelling import labelled_articles
 from .landing import cleaned_articles
@@ -77,12 +76,9 @@ def stratified_split(spark: SparkSession, tables_dir: str, test: float = 0.3, se
     return sampling.stratified_split(headline_rows(spark, tables_dir), "label", test, seed).select("url", "label", "split")
 
 
-def _fingerprint(tables_dir: str) -> str:
-    return hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-
-
 def _model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{checkpoint_root(spark)}/tidings-models-{_fingerprint(tables_dir)}/{name}"
+    """A fresh folder for one training run's model and outputs."""
+    return new_work_folder(spark, f"model-{name}")
 
 
 def train_headline_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
@@ -125,14 +121,10 @@ def train_headline_country_classifier(spark: SparkSession, tables_dir: str) -> D
 
 
 def headline_model(spark: SparkSession, tables_dir: str) -> classifier.TextClassifier:
-    """The headline classifier of this table folder: in memory, saved, or trained now."""
+    """The headline classifier of this table folder: trained earlier in this application, or now."""
     key = (tables_dir, "headline")
     if key not in _MODELS:
-        path = _model_path(spark, tables_dir, "headline")
-        if sinks.path_exists(spark, f"{path}/model"):
-            _MODELS[key] = classifier.TextClassifier.load(f"{path}/model")
-        else:
-            train_headline_country_classifier(spark, tables_dir)
+        train_headline_country_classifier(spark, tables_dir)
     return _MODELS[key]
 
 

@@ -12,13 +12,14 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write ``df`` as a table at ``path``, replacing it by default.
+    """Write ``df`` as a new table at ``path``; an existing path is an error.
 
-    CSV output gets a header line. With ``partition_by`` and the session's
-    dynamic partition-overwrite mode, an overwrite replaces only the
-    partitions present in ``df``.
+    Jobs never delete what they did not create: each run writes its tables
+    to fresh paths (a new snapshot folder), and readers pick the snapshot
+    they want. ``mode="append"`` adds files to an existing table. CSV output
+    gets a header line.
     """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":

@@ -4,7 +4,9 @@ Every stream job keeps its state as Parquet tables partitioned by micro-batch
 id under one work folder in the shared checkpoint area. A batch writes only
 its own partition, with dynamic partition overwrite, and reads the state of
 earlier batches only, so a batch replayed after a restart produces and
-rewrites exactly the same rows: each landed row is applied once.
+rewrites exactly the same rows: each landed row is applied once. The only
+files ever replaced are a batch's own state partition in the job's own work
+folder.
 """
 
 from __future__ import annotations
