@@ -61,8 +61,12 @@ def tfidf_weights(spark: SparkSession, tables_dir: str, min_df: int = 1, max_df:
 
 
 def top_terms_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ten most characteristic terms of each rule category."""
-    docs = labelled_articles(spark, tables_dir).select("url", "text", "category")
+    """The ten most characteristic terms of each rule category.
+
+    The labelled documents feed the category sizes and the term extraction,
+    so they are persisted once for the job.
+    """
+    docs = labelled_articles(spark, tables_dir).select("url", "text", "category").persist()
     return terms.top_terms_by_key(docs, "category", k)
 
 
