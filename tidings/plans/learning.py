@@ -221,9 +221,19 @@ def forecast_smoothed_volume_job(spark: SparkSession, tables_dir: str, out_path:
 
 
 def forecast_daily_volume(spark: SparkSession, tables_dir: str, keys=(), **selection) -> DataFrame:
-    """Five-day forecast of the selected labelled articles' zero-filled daily series."""
+    """Five-day forecast of the selected labelled articles' zero-filled daily series.
+
+    The labelled table has exactly the cleaned rows (cleaning already drops
+    rows without a publish time), so without a selection, and with keys the
+    cleaned table carries unchanged, the series is counted from the cleaned
+    publish dates alone instead of labelling every text first.
+    """
     from .explore import select_articles
 
-    rows = select_articles(labelled_articles(spark, tables_dir), **selection) if selection else labelled_articles(spark, tables_dir)
+    if not selection and set(keys) <= {"source_system"}:
+        rows = cleaned_articles(spark, tables_dir, ["published_at", *keys])
+        rows = rows.fillna({"source_system": "Unknown"}) if keys else rows
+    else:
+        rows = select_articles(labelled_articles(spark, tables_dir), **selection)
     return forecast.forecast_daily(rows, keys)
 
