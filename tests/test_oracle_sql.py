@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL returns.
+"""Every query that has DuckDB SQL stating its result returns exactly what the SQL returns.
 
 Run on the smallest table folder and on the folder of odd rows (nulls,
 repeated rows, repeated keys).

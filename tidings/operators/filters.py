@@ -138,4 +138,4 @@ def keep_supported_classes(df: DataFrame, label: str = "label", min_count: int =
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     supported = counts.where(F.col("_n") >= min_count).select(label)
-    return join_checked(df, supported, label, "left_semi")
+    return join_checked(df, supported, label, "left_semi").select(*df.columns)

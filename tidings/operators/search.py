@@ -99,9 +99,9 @@ def saved_search_counts(display: DataFrame, searches: DataFrame) -> DataFrame:
     )
     inverted = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") > F.col("end_date"))
     status = F.coalesce(status, F.when(inverted, F.lit("inverted_range")), F.lit("ok"))
-    judged = searches.withColumn("status", status)
+    rated = searches.withColumn("status", status)
 
-    ok = judged.where(F.col("status") == "ok").join(F.broadcast(pattern_ids), "pattern", "left")
+    ok = rated.where(F.col("status") == "ok").join(F.broadcast(pattern_ids), "pattern", "left")
     ok = ok.withColumn("pattern_id", F.coalesce(F.col("pattern_id"), F.lit(-1)))
     for facet in FACETS:
         # Null elements never match and repeated elements count once.
@@ -123,7 +123,7 @@ def saved_search_counts(display: DataFrame, searches: DataFrame) -> DataFrame:
         F.aggregate(in_range, F.lit(0).cast("bigint"), lambda acc, d: acc + d["n"]).alias("n"),
     )
     totals = partial.groupBy("search_id").agg(F.sum("n").alias("matched"))
-    answered = judged.join(totals, "search_id", "left")
+    answered = rated.join(totals, "search_id", "left")
     return answered.select(
         "search_id",
         "status",
