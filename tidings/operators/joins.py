@@ -7,7 +7,8 @@ is materialised first and measured, and the join becomes a broadcast join
 only when the measured size is under
 ``spark.sql.adaptive.autoBroadcastJoinThreshold``. Above it the join stays a
 shuffle join, where skewed partitions of the large side are split. The size
-check therefore costs no extra pass over the data.
+check therefore costs no extra pass over the data. Sessions that turn
+adaptive execution off get an explicit, bounded row count instead.
 """
 
 from __future__ import annotations
@@ -15,10 +16,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+# Row bound for broadcasting a derived table when adaptive execution is off.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``big`` with a derived table, broadcasting it only if its measured size allows."""
-    if big.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
-        raise RuntimeError("join_checked needs spark.sql.adaptive.enabled=true for its runtime size check")
-    return big.join(small, on, how)
+    """Join ``big`` with a derived table, broadcasting it only if its measured size allows.
+
+    With adaptive execution on (the default) the measurement happens at run
+    time. With it off, the derived table is counted first (reading at most
+    ``BROADCAST_ROW_LIMIT + 1`` rows) and broadcast only below that bound.
+    """
+    if big.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return big.join(small, on, how)
+    fits = small.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return big.join(F.broadcast(small) if fits else small, on, how)
