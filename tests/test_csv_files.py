@@ -8,7 +8,7 @@ import pytest
 
 from tidings.operators import cleaning
 from tidings.schema import LANDED_TEXT_COLUMNS
-from tidings.sources.csv_files import read_landed_csv
+from tidings.sources.csv_files import read_articles_csv, read_landed_csv
 from tidings.sources.tables import with_csv_nulls
 
 
@@ -51,3 +51,24 @@ def test_no_rows_is_an_error(spark, scratch):
     _write(os.path.join(scratch, "only/header_only.csv"), "title,url\n")
     with pytest.raises(ValueError):
         read_landed_csv(spark, os.path.join(scratch, "only"))
+
+
+def test_first_existing_candidate_is_read_with_markers_as_null(spark, scratch):
+    # Made-up processed file.
+    path = os.path.join(scratch, "processed/cleaned.csv")
+    _write(path, 'title,url,country\n"Quoted, title",https://c.example/1,N/A\n')
+    df = read_articles_csv(spark, [os.path.join(scratch, "missing.csv"), path])
+    rows = df.collect()
+    assert [(r.title, r.url, r.country) for r in rows] == [("Quoted, title", "https://c.example/1", None)]
+    with pytest.raises(FileNotFoundError):
+        read_articles_csv(spark, [os.path.join(scratch, "none.csv")])
+
+
+def test_union_by_name_and_feed_tags(spark):
+    a = spark.createDataFrame([("t1", "u1", "x/gdelt_a.csv")], "title string, url string, file_path string")
+    b = spark.createDataFrame([("u2", "t2", "uk")], "url string, title string, country string")
+    merged = cleaning.union_feeds([a, b])
+    got = {r.url: (r.title, r.country) for r in merged.collect()}
+    assert got == {"u1": ("t1", None), "u2": ("t2", "uk")}
+    assert cleaning.tag_source_system(a).first().source_system == "GDELT"
+    assert cleaning.tag_source_system(b, "WorldNewsAPI").first().source_system == "WorldNewsAPI"

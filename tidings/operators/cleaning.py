@@ -36,6 +36,23 @@ def feed_from_file_name(path: Column) -> Column:
     )
 
 
+def tag_source_system(df: DataFrame, name: str | None = None, path_col: str = "file_path") -> DataFrame:
+    """Set source_system to ``name``, or derive it from each row's file name."""
+    value = F.lit(name) if name is not None else feed_from_file_name(F.col(path_col))
+    return df.withColumn("source_system", value)
+
+
+def union_feeds(dfs) -> DataFrame:
+    """UNION ALL by column name; a column missing from one input is null there."""
+    frames = list(dfs)
+    if not frames:
+        raise ValueError("no feed tables to combine")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def in_header(header: Column, column: str) -> Column:
     return F.array_contains(F.split(header, ","), F.lit(column))
 

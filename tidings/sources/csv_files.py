@@ -68,3 +68,26 @@ def read_landed_csv(spark: SparkSession, root: str, require_rows: bool = True) -
     if require_rows:
         sinks.require_rows(rows, f"no landed CSV rows under {root}")
     return rows
+
+
+def read_articles_csv(spark: SparkSession, paths) -> DataFrame:
+    """One article CSV file or folder: the first of ``paths`` that exists.
+
+    Read with a header, every column as a string, quoted fields allowed to
+    span lines; the CSV missing-value markers become null. An input where
+    none of the candidates exists is an error.
+    """
+    from .tables import with_csv_nulls
+
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        if sinks.path_exists(spark, path):
+            raw = (
+                spark.read.option("header", True)
+                .option("multiLine", True)
+                .option("escape", '"')
+                .option("nullValue", _NO_NULL)
+                .option("inferSchema", False)
+                .csv(path)
+            )
+            return with_csv_nulls(raw, raw.columns)
+    raise FileNotFoundError(f"none of the candidate article files exists: {paths}")
