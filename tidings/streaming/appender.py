@@ -29,7 +29,9 @@ def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_f
     Returns the accumulated table: history rows plus appended rows (is_new).
     """
     added_path = f"{work_dir}/added"
-    known_history = history.history_firsts(tables.article_history(spark, tables_dir))
+    # The stored history is reduced to one row per URL once per run of the
+    # stream, not once per micro-batch.
+    known_history = history.history_firsts(tables.article_history(spark, tables_dir)).persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = scan_feed_files(with_csv_nulls(batch, LANDED_TEXT_COLUMNS))
