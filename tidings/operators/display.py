@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_to, compose_text, strip_whitespace
+from ..functions.text import blank_to, compose_text
 from ..schema import DISPLAY_COLUMNS
 
 # Display default of each column.
@@ -101,8 +101,3 @@ def article_listing(display: DataFrame) -> DataFrame:
     """The explorer's article table: key display columns, values unchanged."""
     return display.select("url", "published_at", "source_system", "source_name", "title", "category", "country", "domain")
 
-
-def strip(df: DataFrame, columns) -> DataFrame:
-    for c in columns:
-        df = df.withColumn(c, strip_whitespace(F.col(c)))
-    return df
