@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 from tidings.plans import history as history_plans
 from tidings.operators import timeseries
 from tidings.plans.landing import cleaned_articles
-from tidings.streaming import appender, daily
+from tidings.plans import feeds
+from tidings.streaming import appender, daily, responses
 
 
-def _split_table(src_dir: str, dst_dir: str, name: str, parts: int) -> None:
+def _split_table(src_dir: str, dst_dir: str, name: str, parts: int, order=(("file_path", "ascending"), ("line_no", "ascending"))) -> None:
     """Copy one table as a folder of ``parts`` files, in row order, plus the other tables as they are."""
     os.makedirs(dst_dir, exist_ok=True)
-    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by([("file_path", "ascending"), ("line_no", "ascending")])
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(list(order))
     folder = os.path.join(dst_dir, f"{name}.parquet")
     os.makedirs(folder)
     step = -(-table.num_rows // parts)
@@ -24,7 +25,9 @@ def _split_table(src_dir: str, dst_dir: str, name: str, parts: int) -> None:
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
         # File streams list files by modification time, so keep them in order.
         os.utime(os.path.join(folder, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    for other in ("article_history", "feed_responses"):
+    for other in ("article_rows", "article_history", "feed_responses"):
+        if other == name:
+            continue
         shutil.copy(os.path.join(src_dir, f"{other}.parquet"), os.path.join(dst_dir, f"{other}.parquet"))
 
 
@@ -50,3 +53,18 @@ def test_append_stream_adds_each_url_once_across_batches_and_restarts(spark, dat
     assert set(urls) == batch_urls
     rerun = appender.append_stream_job(spark, tables, work)
     assert rerun.count() == first.count()
+
+
+def test_response_stream_equals_batch_when_runs_span_batches(spark, data_root, scratch):
+    tables = os.path.join(scratch, "tables")
+    # Ordered by fetch time, so a run's responses may fall into different files.
+    _split_table(os.path.join(data_root, "sf0.01"), tables, "feed_responses", 4, (("fetched_at", "ascending"), ("run_id", "ascending")))
+    work = os.path.join(scratch, "responses")
+    cols = ["url", "source_system", "title", "published_at", "fetched_at", "country"]
+    streamed = sorted(tuple(r) for r in responses.response_stream_job(spark, tables, work).select(*cols).collect())
+    batch = feeds.ingest_newsapi_responses(spark, tables).select(*cols).unionByName(
+        feeds.ingest_worldnews_responses(spark, tables).select(*cols)
+    )
+    assert streamed == sorted(tuple(r) for r in batch.collect())
+    again = sorted(tuple(r) for r in responses.response_stream_job(spark, tables, work).select(*cols).collect())
+    assert again == streamed
