@@ -35,7 +35,12 @@ def ingest_worldnews_responses(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fetch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run: responses, successes, path used and articles received."""
-    return responses.fetch_run_summary(tables.feed_responses(spark, tables_dir))
+    return responses.fetch_run_summary(tables.feed_responses(spark, tables_dir)).drop("started_at")
+
+
+def feed_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day: runs, responses, successes, fallback and failed runs, articles."""
+    return responses.feed_health_by_day(tables.feed_responses(spark, tables_dir))
 
 
 def ingest_feed_job(spark: SparkSession, tables_dir: str, feed: str, snapshot_path: str, quarantine_path: str) -> DataFrame:

@@ -170,6 +170,7 @@ def fetch_run_summary(responses: DataFrame) -> DataFrame:
     elements = F.greatest(elements, F.lit(0))
     per_run = unique.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
+        F.min("fetched_at").alias("started_at"),
         F.count(F.lit(1)).alias("responses"),
         F.count_if(ok).alias("successful"),
         F.max(F.col("_primary_ok").cast("int")).alias("_p"),
@@ -177,4 +178,22 @@ def fetch_run_summary(responses: DataFrame) -> DataFrame:
         F.sum(elements).cast("bigint").alias("articles"),
     )
     used = F.when(F.col("_p") == 1, "primary").when(F.col("_f") == 1, "fallback").otherwise("none")
-    return per_run.select("run_id", "feed", "responses", "successful", used.alias("used"), "articles")
+    return per_run.select("run_id", "feed", "responses", "successful", used.alias("used"), "articles", "started_at")
+
+
+def feed_health_by_day(responses: DataFrame) -> DataFrame:
+    """Per feed and UTC day a run started: runs, responses, successes, fallback runs, articles.
+
+    Built on the per-run summary (one aggregate per run), then rolled up by
+    day: both steps are hash aggregates over small keys.
+    """
+    runs = fetch_run_summary(responses)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(86_400_000_000)).cast("int"))
+    return runs.groupBy("feed", day.alias("date")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("responses").cast("bigint").alias("responses"),
+        F.sum("successful").cast("bigint").alias("successful"),
+        F.count_if(F.col("used") == "fallback").alias("fallback_runs"),
+        F.count_if(F.col("used") == "none").alias("failed_runs"),
+        F.sum("articles").cast("bigint").alias("articles"),
+    )
