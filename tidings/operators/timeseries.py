@@ -77,3 +77,25 @@ def top_country_trends(clean: DataFrame, k: int = 5) -> DataFrame:
     grid = kept.select("date").distinct().select("date", F.explode(F.array(*[F.lit(c) for c in top] or [F.lit(None).cast("string")])).alias("country"))
     filled = grid.join(kept, ["date", "country"], "left")
     return filled.select("date", "country", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"))
+
+
+def category_drift(labelled: DataFrame, categories) -> DataFrame:
+    """Weekly share of each category and its change from the previous week.
+
+    Weeks run Monday to Sunday (labelled by the Sunday) from the first to the
+    last dated article, empty weeks included. ``categories`` is the fixed,
+    small list of possible labels, so every (week, category) cell exists:
+    articles is 0 where none fell, share is articles over the week's total
+    (null for an empty week) and change is the share minus the previous
+    week's share (null for the first week).
+    """
+    weekly = weekly_counts(labelled, ["category"])
+    totals = weekly_counts(labelled).withColumnRenamed("articles", "_total")
+    cells = totals.select("week_end", "_total", F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"))
+    counts = weekly.groupBy("week_end", "category").agg(F.sum("articles").alias("articles"))
+    filled = cells.join(counts, ["week_end", "category"], "left").withColumn("articles", F.coalesce("articles", F.lit(0)).cast("bigint"))
+    share = F.when(F.col("_total") > 0, F.col("articles") / F.col("_total"))
+    by_week = Window.partitionBy("category").orderBy("week_end")
+    return filled.withColumn("share", share).select(
+        "week_end", "category", "articles", "share", (F.col("share") - F.lag("share").over(by_week)).alias("change")
+    )

@@ -74,3 +74,12 @@ def publish_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_domains_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish day: articles and approximate distinct domains."""
     return aggregates.approx_distinct_domains_by_day(display_articles(spark, tables_dir, ["published_at", "domain"]))
+
+
+def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of each rule topic among clean articles, with its week-on-week change."""
+    from ..functions.rules import CATEGORY_RULES
+    from .labelling import labelled_articles
+
+    rows = labelled_articles(spark, tables_dir).select("published_at", "category")
+    return timeseries.category_drift(rows, [*CATEGORY_RULES, "general"])
