@@ -8,6 +8,7 @@ checkpoint folder and reused by later calls in the same application.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,19 +162,29 @@ def fit_dashboard_model(labelled: DataFrame, target: str):
 
 
 def dashboard_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Fit (or reuse) both dashboard classifiers; returns {target: (status, sizes..., model)}."""
+    """Fit both dashboard classifiers; returns {target: (status, train_size, test_size, accuracy)}.
+
+    The two targets are independent, so they are fitted from two driver
+    threads at once; Spark schedules both sets of jobs on the same executors.
+    """
     out_dir = out_dir or _model_path(spark, tables_dir, "dashboard")
     labelled = labelled_articles(spark, tables_dir).persist()
-    results = {}
-    for target in DASHBOARD_TARGETS:
+
+    def fit(target: str):
         status, n_train, n_test, acc, model, scored = fit_dashboard_model(labelled, target)
         if model is not None:
             model.save(f"{out_dir}/{target}/model")
             run = scored.select(F.lit(target).alias("run_id"), F.col("label").alias("actual_country"), F.col("prediction").alias("predicted_country"))
             sinks.write_table(evaluation.confusion_matrix(run), f"{out_dir}/{target}/confusion_matrix")
             scored.unpersist()
+        return target, model, (status, n_train, n_test, acc)
+
+    with ThreadPoolExecutor(max_workers=len(DASHBOARD_TARGETS)) as pool:
+        fitted = list(pool.map(fit, DASHBOARD_TARGETS))
+    results = {}
+    for target, model, summary in fitted:
         _MODELS[(tables_dir, target)] = model
-        results[target] = (status, n_train, n_test, acc)
+        results[target] = summary
     labelled.unpersist()
     return results
 
