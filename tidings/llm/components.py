@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         known = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.join(known, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(larger.where("a <> b").distinct(), "links")
+        edges = larger.where("a <> b").distinct()
         known = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = edges.join(known, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(smaller.union(known).where("a <> b").distinct(), "links")

@@ -32,14 +32,21 @@ def required_overlap(size_sum: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * size_sum // (100 + percent))
 
 
-def leaves(tokens: np.ndarray, sizes: np.ndarray) -> Nodes:
-    """One node per set; ``tokens`` holds the sets' hashes one after the other."""
-    width = 1 << int(np.clip(np.ceil(np.log2(8 * sizes.max())), 9, 15))
-    rows = np.repeat(np.arange(len(sizes)), sizes)
+def bitmaps(tokens: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """One row of ``width`` bits per set; ``tokens`` holds the sets' hashes one after the other."""
     flags = np.zeros((len(sizes), width), bool)
-    flags[rows, (tokens & np.uint64(width - 1)).astype(np.int64)] = True
-    bits = np.packbits(flags, axis=1).view(np.uint64)
-    return Nodes(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))
+    flags[np.repeat(np.arange(len(sizes)), sizes), (tokens & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def tree(bits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[Nodes]]:
+    """The sets by size, and the levels of the tree over them, leaves first."""
+    order = np.argsort(sizes, kind="stable")
+    doubled = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    levels = [Nodes(bits[order], sizes[order], sizes[order], doubled[order])]
+    while len(levels[-1].low) > FANOUT:
+        levels.append(parents(levels[-1]))
+    return order, levels
 
 
 def parents(nodes: Nodes) -> Nodes:
@@ -86,20 +93,15 @@ def leaf_pairs(levels: list[Nodes], percent: int) -> Iterator[tuple[np.ndarray,
             waiting.append((level - 1, a[real], b[real]))
 
 
-def linking_pairs(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs that connect the sets exactly as all similar pairs would.
+def linking_pairs(levels: list[Nodes], percent: int, overlaps=None) -> list[tuple[int, int]]:
+    """Pairs of leaves that connect them exactly as all similar pairs would.
 
-    Pairs that are already connected through others are not compared again, so
-    a large group of near copies costs little more than its first comparisons.
+    ``overlaps(leaf, others)`` gives true intersection sizes; without it every
+    pair that the bounds admit counts as similar. Leaves that are connected
+    already are not compared again, so a large group of near copies costs
+    little more than its first comparisons.
     """
-    ends = np.cumsum(sizes)
-    order = np.argsort(sizes, kind="stable")
-    levels = [leaves(tokens, sizes)]
-    levels[0] = Nodes(*(part[order] for part in levels[0]))
-    while len(levels[-1].low) > FANOUT:
-        levels.append(parents(levels[-1]))
-    sets = [tokens[ends[i] - sizes[i] : ends[i]] for i in order]
-    sizes = sizes[order]
+    sizes = levels[0].low
     component = np.arange(len(sizes))
     links = []
     for left, right in leaf_pairs(levels, percent):
@@ -110,14 +112,30 @@ def linking_pairs(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> list[t
         pivots, first = np.unique(left, return_index=True)
         for pivot, others in zip(pivots, np.split(right, first[1:])):
             others = others[component[others] != component[pivot]]
-            if not len(others):
-                continue
-            joined = np.concatenate([sets[i] for i in others])
-            place = np.minimum(np.searchsorted(sets[pivot], joined), sizes[pivot] - 1)
-            starts = np.cumsum(sizes[others]) - sizes[others]
-            overlap = np.add.reduceat((sets[pivot][place] == joined).astype(np.int64), starts)
-            for other in others[100 * overlap >= percent * (sizes[pivot] + sizes[others] - overlap)]:
+            if overlaps is not None and len(others):
+                overlap = overlaps(pivot, others)
+                others = others[100 * overlap >= percent * (sizes[pivot] + sizes[others] - overlap)]
+            for other in others:
                 if component[other] != component[pivot]:
                     component[component == component[other]] = component[pivot]
-                    links.append((int(order[pivot]), int(order[other])))
+                    links.append((int(pivot), int(other)))
     return links
+
+
+def similar_sets(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets of at least ``percent`` Jaccard similarity, enough to connect all that such links connect.
+
+    ``tokens`` holds the sets' distinct hashes, ascending within each set.
+    """
+    width = 1 << int(np.clip(np.ceil(np.log2(8 * sizes.max())), 9, 15))
+    order, levels = tree(bitmaps(tokens, sizes, width), sizes)
+    ends = np.cumsum(sizes)
+    sets = [tokens[ends[i] - sizes[i] : ends[i]] for i in order]
+
+    def overlaps(pivot: int, others: np.ndarray) -> np.ndarray:
+        joined = np.concatenate([sets[i] for i in others])
+        place = np.minimum(np.searchsorted(sets[pivot], joined), len(sets[pivot]) - 1)
+        lengths = np.array([len(sets[i]) for i in others])
+        return np.add.reduceat((sets[pivot][place] == joined).astype(np.int64), np.cumsum(lengths) - lengths)
+
+    return [(int(order[a]), int(order[b])) for a, b in linking_pairs(levels, percent, overlaps)]
