@@ -31,7 +31,7 @@ from .components import connected_components, stored
 from .signature_tree import bitmaps, linking_pairs, similar_sets, tree
 from .words import mixed, shingles, split_words, text_blocks
 
-COMMON_SHINGLES = 1 << 19
+COMMON_SHINGLES = 1 << 17
 COUNTED_AT_ONCE = 1 << 22
 TILE_TOKENS = 1 << 19
 
@@ -95,10 +95,10 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
                 held, count = [], 0
 
     counted = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
-    found = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    rows = counted.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    found = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(found)
-    return found[order], np.log2(rows["n"].to_numpy(np.float64)[order]).astype(np.int8)
+    return found[order], np.log2(rows["n"].to_numpy()[order]).astype(np.int8)
 
 
 def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -9,7 +9,7 @@ block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -91,10 +91,23 @@ def split_words(block: TextBlock, separators: np.ndarray = WHITE_SPACE) -> Words
     return Words(hashes, np.searchsorted(block.offsets, begins, side="right") - 1, begins, begins + lengths)
 
 
-def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``size`` words within a text, and their rows.
+def stems(block: TextBlock, words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Hashes of the first bytes of every word, one array for each number of bytes; A-Z as a-z."""
+    factors = powers(max(sizes))
+    total, out = np.zeros(len(words.hashes), np.uint64), []
+    for place in range(max(sizes)):
+        inside = words.begins + place < words.ends
+        letters = block.data[np.where(inside, words.begins + place, 0)] if len(total) else np.zeros(0, np.uint8)
+        total = total + np.where(inside, _LETTER[letters] * factors[place], 0)
+        if place + 1 in sizes:
+            out.append(mixed(total ^ np.uint64(place + 1)))
+    return out
 
-    A text with fewer words gives its whole sequence as one shingle.
+
+def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Karp-Rabin hash of the ``size`` words from each word on, and whether the text has that many left.
+
+    Words past the end of the text count as nothing.
     """
     count = len(words.hashes)
     hashes = np.zeros(count, np.uint64)
@@ -103,7 +116,16 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         hashes[: len(same)] += np.where(same, words.hashes[ahead:], 0) * factor
     full = np.zeros(count, bool)
     full[: max(count - size + 1, 0)] = words.rows[size - 1 :] == words.rows[: max(count - size + 1, 0)]
-    opening = np.ones(count, bool)
+    return mixed(hashes), full
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words within a text, and their rows.
+
+    A text with fewer words gives its whole sequence as one shingle.
+    """
+    hashes, full = windows(words, size)
+    opening = np.ones(len(hashes), bool)
     opening[1:] = words.rows[1:] != words.rows[:-1]
     kept = full | opening
-    return mixed(hashes[kept]), words.rows[kept]
+    return hashes[kept], words.rows[kept]
