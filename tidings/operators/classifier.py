@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 from ..functions.stop_words import english_stop_words
 from .terms import TOKEN_PATTERN
 
-# Vocabulary size used when no cap is asked for (the CountVectorizer bound).
-DEFAULT_VOCABULARY = 1 << 18
+# CountVectorizer's largest setting: without max_features every term is kept.
+EVERY_TERM = 2**31 - 1
 # Training rows per partition: iterative solvers run one job per iteration, so
 # small inputs use few partitions and large inputs spread over many.
 ROWS_PER_PARTITION = 50_000
@@ -87,7 +87,7 @@ def _feature_stages(min_df: float, max_df: float, max_features: int | None, stop
             outputCol="_counts",
             minDF=float(min_df),
             maxDF=max_doc_freq,
-            vocabSize=max_features or DEFAULT_VOCABULARY,
+            vocabSize=max_features or EVERY_TERM,
         ),
         IDF(inputCol="_counts", outputCol="_idf"),
     ]

@@ -118,7 +118,8 @@ def forecast_smoothed(
     counts = window.groupBy(*gkeys, utc_date(F.col("published_at")).alias("date")).agg(F.count(F.lit(1)).alias("n"))
     series_keys = counts.select(*gkeys).distinct() if keys else clean.sparkSession.range(1).select(F.lit(0).alias("_series"))
     calendar = series_keys.select(*gkeys, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    filled = calendar.join(counts, [*gkeys, "date"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("double"))
+    zeros = calendar.withColumn("n", F.lit(0).cast("bigint"))
+    filled = zeros.unionByName(counts).groupBy(*gkeys, "date").agg(F.sum("n").cast("double").alias("n"))
     w = Window.partitionBy(*gkeys).orderBy("date")
     smoothed = filled.withColumn("smooth", F.avg("n").over(w.rowsBetween(-1, 0))).withColumn("_i", F.row_number().over(w))
     points = smoothed.where(F.col("_i") > 1).select(*gkeys, "date", "smooth")

@@ -30,8 +30,9 @@ def _fill_calendar(counts: DataFrame, keys: Sequence[str], col: str, step_days:
         *keys,
         F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step_days} DAYS"))).alias(col),
     )
-    filled = calendar.join(counts, [*keys, col], "left")
-    return filled.select(*keys, col, F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"))
+    # zeros are added rather than joined, so that a null key keeps its counts
+    both = calendar.withColumn("articles", F.lit(0).cast("bigint")).unionByName(counts)
+    return both.groupBy(*keys, col).agg(F.sum("articles").alias("articles"))
 
 
 def daily_counts_dense(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -245,6 +245,7 @@ def forecast_daily_volume(spark: SparkSession, tables_dir: str, keys=(), **selec
         rows = cleaned_articles(spark, tables_dir, ["published_at", *keys])
         rows = rows.fillna({"source_system": "Unknown"}) if keys else rows
     else:
-        rows = select_articles(labelled_articles(spark, tables_dir), **selection)
+        # a dashboard selects countries by the label its models learn
+        rows = select_articles(labelled_articles(spark, tables_dir).withColumn("country", F.col("country_for_ml")), **selection)
     return forecast.forecast_daily(rows, keys)
 

@@ -19,20 +19,28 @@ from pyspark.sql import functions as F
 from ..schema import LANDED_TEXT_COLUMNS
 from ..sources import sinks
 
-# Most columns a landed file may have; wider files keep their first columns.
-MAX_COLUMNS = 32
 # A null marker no cell contains, so empty cells stay '' and the CSV
 # missing-value markers are applied later, in one place.
 _NO_NULL = "\u0000<null>\u0000"
 
 
+def widest_header(spark: SparkSession, root: str) -> int:
+    """The most columns that the first line of any ``*.csv`` file under ``root`` can name (1 without files)."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"), "value"
+    )
+    firsts = placed.groupBy("file").agg(F.min_by("value", F.struct("block", "id")).alias("header"))
+    return firsts.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
 def read_landed_csv(spark: SparkSession, root: str, require_rows: bool = True) -> DataFrame:
     """All data rows of the ``*.csv`` files under ``root`` (recursively), mapped by header.
 
     Zero-byte and header-only files contribute no rows. With
     ``require_rows`` an input without any data row is an error.
     """
-    positions = [f"c{i}" for i in range(MAX_COLUMNS)]
+    positions = [f"c{i}" for i in range(widest_header(spark, root))]
     raw = (
         spark.read.schema(", ".join(f"{c} string" for c in positions))
         .option("header", False)

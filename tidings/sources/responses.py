@@ -20,15 +20,16 @@ from ..functions.text import title_and_description
 from ..functions.times import parse_publish_time
 from ..operators.dedup import keep_first
 
+# Numbers are read as text, so a body whose fields have another type than usual still counts.
 NEWSAPI_BODY = (
-    "status string, totalResults bigint, "
+    "status string, totalResults string, "
     "articles array<struct<source: struct<id: string, name: string>, author: string, title: string, "
     "description: string, url: string, urlToImage: string, publishedAt: string, content: string>>, "
     "_corrupt string"
 )
 WORLDNEWS_BODY = (
-    "offset bigint, number bigint, available bigint, "
-    "news array<struct<id: bigint, source: string, title: string, text: string, url: string, image: string, "
+    "offset string, number string, available string, "
+    "news array<struct<id: string, source: string, title: string, text: string, url: string, image: string, "
     "publish_date: string, language: string, country: string>>, "
     "_corrupt string"
 )

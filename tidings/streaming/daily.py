@@ -23,7 +23,7 @@ from ..schema import LANDED_TEXT_COLUMNS
 from ..session import new_work_folder
 from ..sources import sinks
 from ..sources.tables import with_csv_nulls
-from .source import read_before, run_to_end, stream_table, write_batch
+from .source import read_before, read_state, run_to_end, stream_table, write_batch
 
 
 def first_copy_outcomes(rows: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_fi
         fresh = outcomes.join(earlier.select("url"), "url", "left_anti")
         write_batch(fresh, urls_path, batch_id)
         # Per-batch increments: one small row per (batch, date).
-        added = spark.read.parquet(urls_path).where((F.col("batch") == batch_id) & F.col("date").isNotNull())
+        added = read_state(spark, urls_path, "url string, date date").where((F.col("batch") == batch_id) & F.col("date").isNotNull())
         write_batch(added.groupBy("date").agg(F.count(F.lit(1)).alias("n")), increments_path, batch_id)
-        steps = spark.read.parquet(increments_path).where(F.col("batch") <= batch_id)
+        steps = read_state(spark, increments_path, "date date, n bigint").where(F.col("batch") <= batch_id)
         touched = steps.where(F.col("batch") == batch_id).select("date")
         counts = steps.join(touched, "date", "left_semi").groupBy("date").agg(F.sum("n").cast("bigint").alias("articles"))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(daily_path)
@@ -56,7 +56,7 @@ def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_fi
     run_to_end(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger), process, f"{work_dir}/checkpoint")
     if not sinks.path_exists(spark, daily_path):
         return spark.createDataFrame([], "date date, articles bigint")
-    return spark.read.parquet(daily_path).select("date", "articles")
+    return spark.read.schema("articles bigint, date date").parquet(daily_path).select("date", "articles")
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

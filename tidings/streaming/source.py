@@ -11,7 +11,7 @@ folder.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if sinks.is_file(spark, path):
+        return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     return reader.parquet(path)
 
 
@@ -40,11 +40,17 @@ def write_batch(df: DataFrame, state_path: str, batch_id: int) -> None:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state_path)
 
 
-def read_before(spark: SparkSession, state_path: str, batch_id: int, schema: str) -> DataFrame:
-    """State rows written by batches before ``batch_id`` (empty when there are none)."""
+def read_state(spark: SparkSession, state_path: str, schema: str) -> DataFrame:
+    """All state rows with their ``batch``; none when no batch has written any yet."""
+    schema = f"{schema}, batch bigint"
     if not sinks.path_exists(spark, state_path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(state_path).where(F.col("batch") < batch_id).drop("batch")
+    return spark.read.schema(schema).parquet(state_path)
+
+
+def read_before(spark: SparkSession, state_path: str, batch_id: int, schema: str) -> DataFrame:
+    """State rows written by batches before ``batch_id`` (empty when there are none)."""
+    return read_state(spark, state_path, schema).where(F.col("batch") < batch_id).drop("batch")
 
 
 def run_to_end(stream_df: DataFrame, process, checkpoint_path: str) -> None:
