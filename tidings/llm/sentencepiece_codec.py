@@ -26,7 +26,7 @@ SPACE = 0x2581
 NEVER = np.int64(1) << 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = powers(64, _STEP)
-ENCODED_BYTES = 1 << 23
+ENCODED_BYTES = 1 << 22
 PRESENT_BITS = 20
 
 
@@ -204,7 +204,9 @@ def with_bytes(pieces: Pieces, tokens: np.ndarray, counts: np.ndarray) -> tuple[
 
 def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts one after the other, and how many each text has; null reads as empty."""
-    all_tokens, all_counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    all_tokens, all_counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    # words met so far: sorted hashes, and where their tokens lie in the store
+    known, known_start, known_count, store = np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
     for block in text_blocks(texts, ENCODED_BYTES):
         chars = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32)
         bounds = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))[block.offsets]
@@ -227,28 +229,34 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             inside = gathered(begins, lengths)
             starts = np.cumsum(lengths) - lengths
             hashes = mixed(np.add.reduceat(chars[inside] * spread[place[: len(inside)] - np.repeat(starts, lengths)], starts) + lengths.astype(np.uint64))
-        _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
-        token_start, token_count, store, stored = np.zeros(len(sample), np.int64), np.zeros(len(sample), np.int64), [], 0
-        for length in np.unique(lengths[sample]):
-            same = np.flatnonzero(lengths[sample] == length)
-            tokens, counts = encode_words(pieces, chars[begins[sample[same]][:, None] + np.arange(length)])
-            token_start[same], token_count[same] = stored + np.cumsum(counts) - counts, counts
-            store.append(tokens)
+        distinct, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(distinct, known, assume_unique=True))
+        start, count, parts, stored = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [store], len(store)
+        for length in np.unique(lengths[sample[new]]):
+            same = np.flatnonzero(lengths[sample[new]] == length)
+            tokens, sizes = encode_words(pieces, chars[begins[sample[new[same]]][:, None] + np.arange(length)])
+            start[same], count[same] = stored + np.cumsum(sizes) - sizes, sizes
+            parts.append(tokens)
             stored += len(tokens)
-        store = np.concatenate([*store, np.zeros(0, np.int64)])
+        store = np.concatenate(parts)
+        known = np.concatenate([known, distinct[new]])
+        order = np.argsort(known, kind="stable")
+        known, known_start, known_count = known[order], np.concatenate([known_start, start])[order], np.concatenate([known_count, count])[order]
+        place = np.searchsorted(known, distinct)
+        token_start, token_count = known_start[place], known_count[place]
         # spaces before the one that begins a word are a run; that one joins it if it stayed alone
         alone = (extra > 0) & (store[token_start[word]] == pieces.space_runs[1]) if len(word) else np.zeros(0, bool)
         runs, run = np.unique(extra + alone, return_inverse=True)
         encoded = [encode_run(pieces, int(n)) for n in runs]
         run_count = np.array([len(r) for r in encoded], np.int64)
         run_start = len(store) + np.cumsum(run_count) - run_count
-        store = np.concatenate([store, *[np.array(r, np.int64) for r in encoded]])
+        every = np.concatenate([store, *[np.array(r, np.int64) for r in encoded]])
         starts = np.column_stack([run_start[run], token_start[word] + alone]).ravel()
         counts = np.column_stack([run_count[run], token_count[word] - alone]).ravel()
         owner = np.flatnonzero(full)[np.searchsorted(first, begins, side="right") - 1]
         per_text = np.bincount(owner, weights=counts.reshape(-1, 2).sum(axis=1), minlength=len(full)).astype(np.int64)
-        tokens, per_text = with_bytes(pieces, store[gathered(starts, counts)], per_text)
-        all_tokens.append(tokens)
+        tokens, per_text = with_bytes(pieces, every[gathered(starts, counts)], per_text)
+        all_tokens.append(tokens.astype(np.int32))
         all_counts.append(per_text)
     return np.concatenate(all_tokens), np.concatenate(all_counts)
 
