@@ -136,8 +136,8 @@ def load_pieces(path: str) -> Pieces:
     return with_keys(bare, np.flatnonzero(kept))
 
 
-def encode_words(pieces: Pieces, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of equally long words (one row of code points each), in order, and how many each has.
+def encode_words(pieces: Pieces, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of words (one row of code points each, filled up to equal length), in order, and how many each has.
 
     A character without a piece gives -1 minus its code point.
     """
@@ -161,7 +161,7 @@ def encode_words(pieces: Pieces, chars: np.ndarray) -> tuple[np.ndarray, np.ndar
             last[end, hit], back[end, hit] = piece[hit], size
     tokens = np.zeros((count, length), np.int64)
     used = np.zeros((count, length), bool)
-    at = np.full(count, length)
+    at = lengths.copy()
     every = np.arange(count)
     while len(every):
         tokens[every, at[every] - 1], used[every, at[every] - 1] = last[at[every], every], True
@@ -232,9 +232,14 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
         new = np.flatnonzero(~np.isin(distinct, known, assume_unique=True))
         start, count, parts, stored = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [store], len(store)
-        for length in np.unique(lengths[sample[new]]):
-            same = np.flatnonzero(lengths[sample[new]] == length)
-            tokens, sizes = encode_words(pieces, chars[begins[sample[new[same]]][:, None] + np.arange(length)])
+        # the few long words are filled up to a common length; what follows a character never changes how it is reached
+        sizes_of = lengths[sample[new]]
+        widths = np.where(sizes_of <= 12, sizes_of, -(-sizes_of // 8) * 8)
+        for width in np.unique(widths):
+            same = np.flatnonzero(widths == width)
+            inside = np.arange(width) < sizes_of[same][:, None]
+            letters = np.where(inside, chars[np.where(inside, begins[sample[new[same]]][:, None] + np.arange(width), 0)], 0)
+            tokens, sizes = encode_words(pieces, letters, sizes_of[same])
             start[same], count[same] = stored + np.cumsum(sizes) - sizes, sizes
             parts.append(tokens)
             stored += len(tokens)
