@@ -26,7 +26,8 @@ SPACE = 0x2581
 NEVER = np.int64(1) << 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = powers(64, _STEP)
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
+DECODED_TOKENS = 1 << 18
 PRESENT_BITS = 20
 
 
@@ -269,10 +270,17 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def decode(pieces: Pieces, tokens: np.ndarray, counts: np.ndarray) -> list[str]:
     """The texts of consecutive runs of piece ids. Bytes that form no character become U+FFFD."""
     sizes = np.diff(pieces.data_ends, prepend=0)
-    data = pieces.data[gathered(pieces.data_ends[tokens] - sizes[tokens], sizes[tokens])].tobytes()
-    ends = np.append(0, np.cumsum(sizes[tokens]))[np.append(0, np.cumsum(counts))]
-    texts = (data[a:b] for a, b in zip(ends[:-1], ends[1:]))
-    return [(t[1:] if t.startswith(b" ") else t).decode(errors="replace") for t in texts]
+    bounds = np.append(0, np.cumsum(counts))
+    texts: list[str] = []
+    while len(texts) < len(counts):  # some texts at a time, so that memory stays bounded
+        row = len(texts)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + DECODED_TOKENS, side="right")) - 1)
+        part = tokens[bounds[row] : bounds[stop]]
+        data = pieces.data[gathered(pieces.data_ends[part] - sizes[part], sizes[part])].tobytes()
+        ends = np.append(0, np.cumsum(sizes[part]))[bounds[row : stop + 1] - bounds[row]]
+        whole = (data[a:b] for a, b in zip(ends[:-1], ends[1:]))
+        texts += [(t[1:] if t.startswith(b" ") else t).decode(errors="replace") for t in whole]
+    return texts
 
 
 def with_tokens(docs: DataFrame, model_path: str) -> DataFrame:
