@@ -13,6 +13,7 @@ a pair across their border that merging would have joined earlier.
 from __future__ import annotations
 
 import os
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +30,12 @@ _POWERS = powers(64, _STEP)
 ENCODED_BYTES = 1 << 21
 DECODED_TOKENS = 1 << 18
 PRESENT_BITS = 20
+PAIR_BITS = 20
+ENDING = -2
 
 
 class Pieces(NamedTuple):
-    """Piece ids by sorted hash, and per id: hash, length, merge order (-1: never merged), the two parts, bytes."""
+    """Piece ids by sorted hash (ENDING: only the end of pieces), and per id: hash, length, merge order (-1: never merged), the two parts, bytes."""
 
     keys: np.ndarray
     ids: np.ndarray
@@ -65,6 +68,20 @@ def with_keys(pieces: Pieces, ids: np.ndarray) -> Pieces:
     return pieces._replace(keys=pieces.hashes[ids], ids=ids, present=present)
 
 
+def with_endings(pieces: Pieces, texts: list[str]) -> Pieces:
+    """The same pieces, and ENDING for every string that is no piece but ends one."""
+    whole = [texts[i] for i in pieces.ids]
+    longest = max(map(len, whole))
+    letters = np.frombuffer("".join(t.rjust(longest) for t in whole).encode("utf-32-le"), np.uint32).reshape(-1, longest)
+    endings = np.cumsum(letters[:, ::-1] * _POWERS[:longest], axis=1)
+    endings = np.setdiff1d(endings[np.arange(longest) < pieces.lengths[pieces.ids][:, None]], pieces.keys)
+    keys = np.concatenate([pieces.keys, endings])
+    order = np.argsort(keys)
+    present = pieces.present.copy()
+    present[(endings * _STEP >> np.uint64(64 - PRESENT_BITS)).view(np.int64)] = True
+    return pieces._replace(keys=keys[order], ids=np.append(pieces.ids, np.full(len(endings), ENDING))[order], present=present)
+
+
 def fits(pieces: Pieces, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """Whether merging keeps the border between two pieces, counting only merges earlier than ``limit``."""
     kept = np.ones(len(left), bool)
@@ -83,10 +100,23 @@ def fits(pieces: Pieces, left: np.ndarray, right: np.ndarray, limit: np.ndarray)
     return kept
 
 
+def fits_again(pieces: Pieces, met: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """As ``fits`` without a limit. ``met`` holds the latest answer at each pair's place, since pairs recur in many words."""
+    pair = left * len(pieces.hashes) + right + 1
+    place = (pair.view(np.uint64) * _STEP >> np.uint64(64 - PAIR_BITS)).view(np.int64)
+    answer = met[place]
+    good = (answer & 1).astype(bool)
+    new = np.flatnonzero(answer >> 1 != pair)
+    good[new] = fits(pieces, left[new], right[new], np.full(len(new), NEVER))
+    met[place[new]] = pair[new] * 2 + good[new]
+    return good
+
+
 def text_hash(text: str) -> np.uint64:
     return (np.frombuffer(text.encode("utf-32-le"), np.uint32) * _POWERS[: len(text)][::-1]).sum()
 
 
+@cache
 def load_pieces(path: str) -> Pieces:
     """Read a BPE model file and work out which two parts each piece is merged from."""
     import sentencepiece
@@ -134,32 +164,35 @@ def load_pieces(path: str) -> Pieces:
             good = both[fits(pieces, a[both], b[both], order[whole[both]])]
             left[whole[good]], right[whole[good]] = a[good], b[good]
             kept[whole[good]] = True
-    return with_keys(bare, np.flatnonzero(kept))
+    return with_endings(with_keys(bare, np.flatnonzero(kept)), texts)
 
 
-def encode_words(pieces: Pieces, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(pieces: Pieces, met: np.ndarray, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of words (one row of code points each, filled up to equal length), in order, and how many each has.
 
     A character without a piece gives -1 minus its code point.
     """
     count, length = chars.shape
-    longest = int(pieces.lengths[pieces.ids].max())
     before = np.zeros((length + 1, count), np.uint64)
     last = np.zeros((length + 1, count), np.int64)
     back = np.zeros((length + 1, count), np.int64)
     for end in range(1, length + 1):
         before[end] = before[end - 1] * _STEP + chars[:, end - 1]
         last[end], back[end] = -1 - chars[:, end - 1].astype(np.int64), 1
-        for size in range(1, min(end, longest) + 1):
-            piece = find(pieces, before[end] - before[end - size] * _POWERS[size])
-            hit = np.flatnonzero(piece >= 0)
+        open_ = np.arange(count)  # the words in which a piece may still end here that is longer than those tried
+        for size in range(1, end + 1):
+            piece = find(pieces, before[end, open_] - before[end - size, open_] * _POWERS[size])
+            hit, found = open_[piece >= 0], piece[piece >= 0]
             if end > size:
                 previous = last[end - size, hit]
                 bound = np.flatnonzero(previous >= 0)
                 good = np.ones(len(hit), bool)
-                good[bound] = fits(pieces, previous[bound], piece[hit[bound]], np.full(len(bound), NEVER))
-                hit = hit[good]
-            last[end, hit], back[end, hit] = piece[hit], size
+                good[bound] = fits_again(pieces, met, previous[bound], found[bound])
+                hit, found = hit[good], found[good]
+            last[end, hit], back[end, hit] = found, size
+            open_ = open_[piece != -1]
+            if not len(open_):
+                break
     tokens = np.zeros((count, length), np.int64)
     used = np.zeros((count, length), bool)
     at = lengths.copy()
@@ -208,6 +241,7 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     all_tokens, all_counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     # words met so far: sorted hashes, and where their tokens lie in the store
     known, known_start, known_count, store = np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+    met = np.zeros(1 << PAIR_BITS, np.int64)
     for block in text_blocks(texts, ENCODED_BYTES):
         chars = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32)
         bounds = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))[block.offsets]
@@ -217,9 +251,12 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         space = chars == SPACE
         after = np.append(space[1:], True)
         after[first[1:] - 1] = True
-        begins = np.flatnonzero(space & (~after | np.isin(np.arange(len(chars)), np.append(first[1:], len(chars)) - 1)))
-        edges = np.flatnonzero(space & np.insert(~space[:-1], 0, True)) if len(chars) else begins
-        edges = np.union1d(edges, first)
+        final = np.zeros(len(chars), bool)  # the last character of each text
+        final[np.append(first[1:], len(chars))[: len(first)] - 1] = True
+        begins = np.flatnonzero(space & (~after | final))
+        edge = space & np.insert(~space[:-1], 0, True)[: len(chars)]
+        edge[first] = True
+        edges = np.flatnonzero(edge)
         ends = np.append(edges, len(chars))[np.searchsorted(edges, begins, side="right")]
         extra = begins - edges[np.searchsorted(edges, begins, side="right") - 1]
         lengths = ends - begins
@@ -231,7 +268,8 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             starts = np.cumsum(lengths) - lengths
             hashes = mixed(np.add.reduceat(chars[inside] * spread[place[: len(inside)] - np.repeat(starts, lengths)], starts) + lengths.astype(np.uint64))
         distinct, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(distinct, known, assume_unique=True))
+        place = np.searchsorted(known, distinct)
+        new = np.flatnonzero((place == len(known)) | (np.append(known, np.uint64(0))[place] != distinct))
         start, count, parts, stored = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [store], len(store)
         # the few long words are filled up to a common length; what follows a character never changes how it is reached
         sizes_of = lengths[sample[new]]
@@ -240,7 +278,7 @@ def encode(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             same = np.flatnonzero(widths == width)
             inside = np.arange(width) < sizes_of[same][:, None]
             letters = np.where(inside, chars[np.where(inside, begins[sample[new[same]]][:, None] + np.arange(width), 0)], 0)
-            tokens, sizes = encode_words(pieces, letters, sizes_of[same])
+            tokens, sizes = encode_words(pieces, met, letters, sizes_of[same])
             start[same], count[same] = stored + np.cumsum(sizes) - sizes, sizes
             parts.append(tokens)
             stored += len(tokens)
