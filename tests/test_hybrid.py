@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidings.operators import classifier
 from tidings.plans import learning
 from tidings.plans.labelling import labelled_articles
 
@@ -23,14 +24,15 @@ def test_too_few_rows_give_no_model(spark):
     assert status == "no_model"
 
 
-def test_hybrid_keeps_rule_countries_and_model_labels(spark, data_root):
+def test_hybrid_keeps_rule_countries_and_model_labels(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
-    hybrid = learning.predict_hybrid(spark, folder)
+    trained = learning.dashboard_models(spark, folder, f"{scratch}/models")
+    hybrid = learning.predict_hybrid(spark, folder, f"{scratch}/models")
     rules = labelled_articles(spark, folder).select("url", "inferred_country")
     joined = hybrid.join(rules, "url")
     assert joined.count() == rules.count() == hybrid.count()
     ruled = joined.where(F.col("inferred_country") != "Unknown")
     assert ruled.where(F.col("country") != F.col("inferred_country")).count() == 0
-    model = learning._MODELS[(folder, "category")]
-    if model is not None:
+    if trained["category"][0] == "trained":
+        model = classifier.TextClassifier.load(f"{scratch}/models/category/model")
         assert {r.category for r in hybrid.select("category").distinct().collect()} <= set(model.labels)

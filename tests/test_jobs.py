@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.plans import history, landing
+from tidings.plans import explore, history, landing
+from tidings.sources import sinks
 
 
 def test_history_append_is_idempotent(spark, data_root, scratch):
@@ -35,10 +36,31 @@ def test_history_append_starts_after_stored_positions(spark, data_root, scratch)
     assert added.count() == history.append_new_articles(spark, folder).where("is_new").count()
 
 
-def test_snapshot_jobs_never_replace_existing_paths(spark, data_root, scratch):
+def test_a_second_merge_replaces_the_combined_table(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "combined")
     summary = {r.source_system: r.articles for r in landing.merge_feed_files_job(spark, folder, out).collect()}
     assert summary[None] == landing.merge_feed_files(spark, folder).count()
-    with pytest.raises(Exception):
-        landing.merge_feed_files_job(spark, folder, out)
+    first = sinks.latest_snapshot(spark, out)
+    landing.merge_feed_files_job(spark, folder, out)
+    assert sinks.latest_snapshot(spark, out) > first
+    assert spark.read.parquet(first).count() == summary[None]  # whoever still reads it is not disturbed
+
+
+def test_an_unfinished_snapshot_is_not_read(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        sinks.latest_snapshot(spark, scratch)
+    done = sinks.write_snapshot(spark.range(3), scratch)
+    os.makedirs(os.path.join(scratch, "snapshot-99999999999999999999"))
+    assert spark.read.parquet(sinks.latest_snapshot(spark, scratch)).count() == 3
+    assert sinks.latest_snapshot(spark, scratch).endswith(os.path.basename(done))
+
+
+def test_export_holds_the_selected_articles(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "export")
+    explore.export_articles_job(spark, folder, out, sources=["GDELT"])
+    exported = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    shown = explore.display_articles(spark, folder).where("source_system = 'GDELT'")
+    assert exported.columns == shown.columns
+    assert sorted(r.url for r in exported.collect()) == sorted(r.url for r in shown.collect())

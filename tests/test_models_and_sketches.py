@@ -30,6 +30,17 @@ def test_classifier_beats_majority_on_planted_labels(spark):
     assert scored.where(F.col("prediction").isNull()).count() == 0
 
 
+def test_vocabulary_keeps_every_term_and_breaks_ties_by_term(spark):
+    # Made-up term lists; the text without terms does not count as a document.
+    docs = spark.createDataFrame([(["d", "c", "b", "a"],), (["e", "e", "d"],), ([],)], "_terms array<string>")
+    every = classifier.vocabulary(docs)
+    assert list(every) == ["d", "e", "a", "b", "c"]
+    assert np.isclose(every["d"], 1) and np.isclose(every["e"], np.log(3 / 2) + 1)
+    assert list(classifier.vocabulary(docs, max_features=3)) == ["d", "e", "a"]
+    assert list(classifier.vocabulary(docs, min_df=2)) == ["d"]
+    assert list(classifier.vocabulary(docs, max_df=0.5)) == ["e", "a", "b", "c"]
+
+
 def test_publish_lag_quantiles_within_rank_bound(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     clean = landing.cleaned_articles(spark, folder)
@@ -71,10 +82,11 @@ def test_top_hosts_report_heavy_hitters_only(spark, data_root):
         assert abs(est - exact[host]) <= 0.001 * n
 
 
-def test_predictions_are_training_labels(spark, data_root):
+def test_saved_model_predicts_training_labels(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
-    predicted = learning.predict_labels(spark, folder)
-    labels = set(learning.headline_model(spark, folder).labels)
+    model, _ = learning.train_headline_model(spark, folder, f"{scratch}/trained")
+    predicted = learning.predict_labels(spark, folder, f"{scratch}/trained")
+    labels = set(model.labels)
     assert {r.prediction for r in predicted.select("prediction").distinct().collect()} <= labels
     assert predicted.count() == landing.cleaned_articles(spark, folder).count()
 

@@ -3,10 +3,10 @@
 Features match ``terms.tfidf_weights``: unigrams and bigrams after stop-word
 removal, document-frequency pruning, an optional vocabulary cap and the
 smoothed weight ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised.
-Spark's ``IDF`` stage yields ``ln((1 + N) / (1 + df))``; an
-``ElementwiseProduct`` with ``idf + 1`` turns raw counts into the smoothed
-weights. The vocabulary is fitted on the training rows only and applied
-unchanged to test and new rows.
+N counts the documents with a term, and ties at the cap go to the term that
+sorts first. An ``ElementwiseProduct`` turns raw counts into these weights. The
+vocabulary is fitted on the training rows only and applied unchanged to test
+and new rows.
 
 The model is ``OneVsRest(LinearSVC)``: one binary hinge-loss SVM per class,
 fitted in parallel. A soft-margin constant C maps to
@@ -15,14 +15,14 @@ fitted in parallel. A soft-margin constant C maps to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
+    CountVectorizerModel,
     ElementwiseProduct,
     IndexToString,
     NGram,
@@ -39,11 +39,8 @@ from pyspark.sql import functions as F
 from ..functions.stop_words import english_stop_words
 from .terms import TOKEN_PATTERN
 
-# CountVectorizer's largest setting: without max_features every term is kept.
-EVERY_TERM = 2**31 - 1
-# Training rows per partition: iterative solvers run one job per iteration, so
-# small inputs use few partitions and large inputs spread over many.
-ROWS_PER_PARTITION = 50_000
+# Labelled rows a model is fitted on: the vocabulary of so many rows fits the driver.
+MOST_ROWS = 1_000_000
 
 
 @dataclass
@@ -69,30 +66,34 @@ class TextClassifier:
 
 
 def _work_columns():
-    return ["_tokens", "_kept", "_bigrams", "_terms", "_counts", "_idf", "_weighted", "features", "rawPrediction", "_pred_idx"]
+    return ["_tokens", "_kept", "_bigrams", "_terms", "_counts", "_weighted", "features", "rawPrediction", "_pred_idx"]
 
 
-def _feature_stages(min_df: float, max_df: float, max_features: int | None, stop_words: Sequence[str] | None):
+def _term_stages(stop_words: Sequence[str] | None):
     stop = list(english_stop_words() if stop_words is None else stop_words)
-    # CountVectorizer reads maxDF >= 1 as a document count, so a fraction of
-    # 1.0 ("every document") must become "no limit".
-    max_doc_freq = float(max_df) if max_df < 1.0 else float(2**63 - 1)
     return [
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True, minTokenLength=2),
         StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=stop, caseSensitive=True),
         NGram(n=2, inputCol="_kept", outputCol="_bigrams"),
         SQLTransformer(statement="SELECT *, concat(_kept, _bigrams) AS _terms FROM __THIS__"),
-        CountVectorizer(
-            inputCol="_terms",
-            outputCol="_counts",
-            minDF=float(min_df),
-            maxDF=max_doc_freq,
-            vocabSize=max_features or EVERY_TERM,
-        ),
-        IDF(inputCol="_counts", outputCol="_idf"),
     ]
 
 
+def vocabulary(docs: DataFrame, min_df: float = 1, max_df: float = 1.0, max_features: int | None = None) -> dict[str, float]:
+    """Inverse document frequency of every kept term in the ``_terms`` of ``docs``, most frequent terms first."""
+    def flagged(terms, first):
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(first).alias("first")))
+
+    # every occurrence once, and once more per document
+    seen = docs.select(F.inline(F.concat(flagged("_terms", 0), flagged(F.array_distinct("_terms"), 1))))
+    stats = seen.groupBy("term").agg(F.sum("first").alias("df"), F.count_if(F.col("first") == 0).alias("total"))
+    n = docs.where(F.size("_terms") > 0).count()
+    kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n)).orderBy(F.col("total").desc(), F.col("term").asc())
+    if max_features is not None:
+        kept = kept.limit(max_features)
+    return {r.term: math.log((1 + n) / (1 + r.df)) + 1 for r in kept.collect()}
+
+
 def train_text_classifier(
     train: DataFrame,
     text: str = "text",
@@ -104,20 +105,30 @@ def train_text_classifier(
     balanced: bool = False,
     max_iter: int = 50,
     stop_words: Sequence[str] | None = None,
+    max_rows: int = MOST_ROWS,
+    partitions: int | None = None,
 ) -> TextClassifier:
-    """Fit TF-IDF features and a one-vs-rest linear SVM on ``train``."""
-    rows = train.select(F.col(text).alias("_text"), F.col(label).alias("_label"))
+    """Fit TF-IDF features and a one-vs-rest linear SVM on ``train``.
+
+    Beyond about ``max_rows`` rows, a random sample of that size is used.
+    The solver runs one job per iteration over ``partitions`` partitions, by
+    default those of ``train``.
+    """
+    share = min(1.0, max_rows / max(train.count(), 1))
+    rows = train.select(F.col(text).alias("_text"), F.col(label).alias("_label")).sample(share, 42)
     if balanced:
         counts = rows.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"))
         totals = counts.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("k")).first()
-        rows = rows.join(F.broadcast(counts), "_label").withColumn("_weight", F.lit(float(totals.n)) / (F.lit(float(totals.k)) * F.col("_n")))
+        rows = rows.join(counts, "_label").withColumn("_weight", F.lit(float(totals.n)) / (F.lit(float(totals.k)) * F.col("_n")))
         n_rows = totals.n
     else:
         rows = rows.withColumn("_weight", F.lit(1.0))
         n_rows = rows.count()
-    rows = rows.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION))).persist()
-    features = Pipeline(stages=_feature_stages(min_df, max_df, max_features, stop_words)).fit(rows)
-    idf_values = features.stages[-1].idf.toArray() + 1.0
+    rows = (rows.repartition(partitions) if partitions else rows).persist()
+    terms = _term_stages(stop_words)
+    idf = vocabulary(PipelineModel(terms).transform(rows), min_df, max_df, max_features)
+    if not idf:
+        raise ValueError("no term of the training texts is in the vocabulary")
     indexer = StringIndexer(inputCol="_label", outputCol="_label_idx", stringOrderType="alphabetAsc").fit(rows)
     svm = LinearSVC(
         featuresCol="features",
@@ -128,20 +139,20 @@ def train_text_classifier(
         maxIter=max_iter,
         tol=1e-4,
     )
-    head = [
-        ElementwiseProduct(inputCol="_counts", outputCol="_weighted", scalingVec=DenseVector(idf_values)),
+    features = PipelineModel([
+        *terms,
+        CountVectorizerModel.from_vocabulary(list(idf), inputCol="_terms", outputCol="_counts"),
+        ElementwiseProduct(inputCol="_counts", outputCol="_weighted", scalingVec=DenseVector(list(idf.values()))),
         Normalizer(inputCol="_weighted", outputCol="features", p=2.0),
-    ]
+    ])
     labels = list(indexer.labels)
     ovr = OneVsRest(classifier=svm, featuresCol="features", labelCol="_label_idx", weightCol="_weight",
                     predictionCol="_pred_idx", parallelism=max(1, min(len(labels), 8)))
-    prepared = Pipeline(stages=head).fit(features.transform(rows))
-    model_input = indexer.transform(prepared.transform(features.transform(rows)))
-    model_input = model_input.select("features", "_label_idx", "_weight").persist()
+    model_input = indexer.transform(features.transform(rows)).select("features", "_label_idx", "_weight").persist()
     fitted = ovr.fit(model_input)
     model_input.unpersist()
     to_label = IndexToString(inputCol="_pred_idx", outputCol="prediction", labels=labels)
-    pipeline = PipelineModel(stages=[*features.stages, *prepared.stages, fitted, to_label])
+    pipeline = PipelineModel(stages=[*features.stages, fitted, to_label])
     rows.unpersist()
     return TextClassifier(pipeline, labels)
 

@@ -97,7 +97,10 @@ def resolve_country_by_header(rows: DataFrame) -> DataFrame:
     return rows.select("file_path", "line_no", resolved.alias("resolved_country"), used_topic.alias("used_topic"))
 
 
+LISTING_COLUMNS = ("url", "published_at", "source_system", "source_name", "title", "category", "country", "domain")
+
+
 def article_listing(display: DataFrame) -> DataFrame:
     """The explorer's article table: key display columns, values unchanged."""
-    return display.select("url", "published_at", "source_system", "source_name", "title", "category", "country", "domain")
+    return display.select(*LISTING_COLUMNS)
 

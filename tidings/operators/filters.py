@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import case_insensitive, strip_whitespace
 from .aggregates import FOCUS_COUNTRIES
-from .joins import join_checked
 
 
 def _in_list(col: str, values: Sequence[str] | None) -> Column | None:
@@ -138,4 +137,4 @@ def keep_supported_classes(df: DataFrame, label: str = "label", min_count: int =
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     supported = counts.where(F.col("_n") >= min_count).select(label)
-    return join_checked(df, supported, label, "left_semi").select(*df.columns)
+    return df.join(supported, label, "left_semi").select(*df.columns)

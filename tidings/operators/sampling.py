@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .dedup import with_position
-from .joins import join_checked
 
 
 def seeded_order(seed: int, key: str = "url"):
@@ -59,7 +58,7 @@ def stratified_split(df: DataFrame, label: str = "label", test: float = 0.3, see
     quotas = test_quotas(numbered, label, test)
     starts = numbered.groupBy(label).agg(F.min("_pos").alias("_start"))
     bounds = starts.join(quotas, label)
-    ranked = join_checked(numbered, bounds, label)
+    ranked = numbered.join(bounds, label)
     in_test = (F.col("_pos") - F.col("_start")) < F.col("quota")
     return ranked.withColumn("split", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))).drop(
         "_h", "_pos", "_start", "rows", "quota"

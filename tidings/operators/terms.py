@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stop_words import english_stop_words
-from .joins import join_checked
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -71,7 +70,7 @@ def tfidf_weights(
     Per key value: N documents with a term; a term is kept when
     ``min_df <= df <= max_df * N``; with ``max_features`` only the terms of
     highest total tf (ties by term) are kept. The vocabulary is one row per
-    term, broadcast when a size check allows it.
+    term; adaptive execution measures it before choosing the join.
     """
     key_cols = list(keys)
     docs = terms.groupBy(*key_cols).agg(F.count_distinct("url").alias("_N")) if key_cols else None
@@ -82,12 +81,15 @@ def tfidf_weights(
         # N as a scalar subquery: planned lazily, computed once, no driver loop.
         stats = stats.withColumn("_N", terms.select(F.count_distinct("url")).scalar())
     vocab = stats.where((F.col("_df") >= min_df) & (F.col("_df") <= F.lit(max_df) * F.col("_N")))
-    if max_features is not None:
-        rank = F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.col("_total").desc(), F.col("term").asc()))
+    by_total = [F.col("_total").desc(), F.col("term").asc()]
+    if max_features is not None and not key_cols:
+        vocab = vocab.orderBy(*by_total).limit(max_features)  # each task keeps its own best; no task sorts every term
+    elif max_features is not None:
+        rank = F.row_number().over(Window.partitionBy(*key_cols).orderBy(*by_total))
         vocab = vocab.withColumn("_r", rank).where(F.col("_r") <= max_features).drop("_r")
     idf = F.log((F.lit(1.0) + F.col("_N")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)
     vocab = vocab.select(*key_cols, "term", idf.alias("_idf"))
-    raw = join_checked(terms, vocab, [*key_cols, "term"]).withColumn("_w", F.col("tf") * F.col("_idf"))
+    raw = terms.join(vocab, [*key_cols, "term"]).withColumn("_w", F.col("tf") * F.col("_idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*key_cols, "url")))
     return raw.select(*key_cols, "url", "term", (F.col("_w") / norm).alias("weight"))
 
@@ -108,12 +110,12 @@ def top_terms_by_key(
     give no rows.
     """
     sizes = docs.groupBy(key).agg(F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") >= min_docs)
-    eligible = join_checked(docs, sizes.select(key), key, "left_semi")
+    eligible = docs.join(sizes.select(key), key, "left_semi")
     # The term table feeds document counts, the vocabulary and the weights;
     # it is materialised once instead of being re-derived from the texts.
     counted = ngram_terms(eligible, stop_words, [key]).persist()
     weights = tfidf_weights(counted, max_features=max_features, keys=[key])
     sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("_sum"))
-    scored = join_checked(sums, sizes, key).select(key, "term", (F.col("_sum") / F.col("_docs")).alias("score"))
+    scored = sums.join(sizes, key).select(key, "term", (F.col("_sum") / F.col("_docs")).alias("score"))
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("term").asc()))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(key, "rank", "term", "score")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregates, display, filters, search, timeseries
 from ..operators.labelling import first_match_country
 from ..schema import DISPLAY_COLUMNS
-from ..sources import tables
+from ..sources import sinks, tables
 from .landing import cleaned_articles
 
 # Pattern used by the article search when none is given: the Gaza and
@@ -39,6 +39,11 @@ def focus_articles(spark: SparkSession, tables_dir: str, columns=DISPLAY_COLUMNS
 SELECTION_COLUMNS = ("source_system", "category", "country", "title", "description", "published_at")
 
 
+def columns_read(selection: dict) -> list[str]:
+    """The columns that one selection reads; titles and descriptions only when it has a pattern."""
+    return [c for c in SELECTION_COLUMNS if selection.get("pattern") is not None or c not in ("title", "description")]
+
+
 def normalize_for_display_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned articles with display defaults, stripped text and resolved country."""
     return display_articles(spark, tables_dir)
@@ -74,7 +79,7 @@ def select_articles(
 
 def explore_overview_kpis(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Articles, feeds, domains and countries among the selected display articles."""
-    return aggregates.overview_kpis(select_articles(display_articles(spark, tables_dir, [*SELECTION_COLUMNS, "domain"]), **selection))
+    return aggregates.overview_kpis(select_articles(display_articles(spark, tables_dir, [*columns_read(selection), "domain"]), **selection))
 
 
 def saved_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +128,12 @@ def weekly_counts(spark: SparkSession, tables_dir: str, keys: Sequence[str] = ()
 
 def article_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The explorer's article table."""
-    return display.article_listing(display_articles(spark, tables_dir))
+    return display.article_listing(display_articles(spark, tables_dir, display.LISTING_COLUMNS))
+
+
+def export_articles_job(spark: SparkSession, tables_dir: str, out_path: str, **selection) -> None:
+    """Write the selected display articles as CSV files with a header line into the new folder ``out_path``."""
+    sinks.write_table(select_articles(display_articles(spark, tables_dir), **selection), out_path, fmt="csv")
 
 
 def country_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +183,7 @@ def explore_dashboard(spark: SparkSession, tables_dir: str, series: str = "weekl
     Columns: panel, label, day, articles. KPI names, facet values, domains
     and focus countries go in ``label``; series points in ``day``.
     """
-    panels = explore(display_articles(spark, tables_dir), selection, series)
+    panels = explore(display_articles(spark, tables_dir, [*display.LISTING_COLUMNS, *columns_read(selection)]), selection, series)
     kpis = panels["kpis"].unpivot([], ["articles", "sources", "domains", "countries"], "label", "articles")
     parts = [kpis.select(F.lit("kpis").alias("panel"), "label", F.lit(None).cast("date").alias("day"), "articles")]
     for name in ("source_counts", "category_counts", "country_counts"):

@@ -23,9 +23,14 @@ def merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.merge_candidates(scanned_rows(spark, tables_dir))
 
 
-def merged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Combined article rows, still carrying file_path and line_no."""
-    return cleaning.merge_feeds(scanned_rows(spark, tables_dir))
+def merged_rows(spark: SparkSession, tables_dir: str, columns=CANONICAL_COLUMNS) -> DataFrame:
+    """Combined article rows, still carrying file_path and line_no.
+
+    ``columns`` limits them to those a query reads, beside the title, url and
+    source_system that decide which rows stay.
+    """
+    needed = [c for c in CANONICAL_COLUMNS if c in {"title", "url", "source_system", *columns}]
+    return cleaning.merge_feeds(scanned_rows(spark, tables_dir).select(*cleaning.INGEST_ORDER, *needed))
 
 
 def cleaned_articles(spark: SparkSession, tables_dir: str, columns=CLEAN_COLUMNS) -> DataFrame:
@@ -68,12 +73,12 @@ def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined articles per feed plus a total row (source_system null)."""
-    return aggregates.source_summary(merged_rows(spark, tables_dir))
+    return aggregates.source_summary(merged_rows(spark, tables_dir, []))
 
 
 def cross_feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of URLs per combination of feeds that carry them."""
-    return aggregates.cross_feed_overlap(merged_rows(spark, tables_dir))
+    return aggregates.cross_feed_overlap(merged_rows(spark, tables_dir, []))
 
 
 def title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_feed_files_job(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the combined table as a new snapshot at ``out_path`` and report its counts.
+    """Write the combined table as the newest snapshot in ``out_path`` and report its counts.
 
     The stored table keeps file_path and line_no beside the canonical columns,
     so that cleaning can still tell which copy of a URL arrived first.
@@ -105,17 +110,18 @@ def merge_feed_files_job(spark: SparkSession, tables_dir: str, out_path: str) ->
     scanned = scanned_rows(spark, tables_dir)
     sinks.require_rows(scanned, "no landed feed rows to merge")
     merged = cleaning.merge_feeds(scanned).select("file_path", "line_no", *CANONICAL_COLUMNS)
-    sinks.write_table(merged, out_path)
-    return aggregates.source_summary(spark.read.parquet(out_path))
+    return aggregates.source_summary(spark.read.parquet(sinks.write_snapshot(merged, out_path)))
 
 
 def clean_articles_job(spark: SparkSession, combined_path: str, out_path: str, audit_path: str) -> DataFrame:
-    """Clean a stored combined table, write it partitioned by publish date, record the audit."""
-    sinks.require_path(spark, combined_path)
-    combined = spark.read.parquet(combined_path)
+    """Clean the newest combined table, write it partitioned by publish date, record the audit.
+
+    Both outputs are snapshots that replace those of earlier runs.
+    """
+    combined = spark.read.parquet(sinks.latest_snapshot(spark, combined_path))
     candidates = cleaning.merge_candidates(combined)
     cleaned = cleaning.clean_articles(candidates)
     dated = cleaned.withColumn("publish_date", utc_date(F.col("published_at")))
-    sinks.write_table(dated, out_path, partition_by=["publish_date"])
-    sinks.write_table(cleaning.cleaning_audit(candidates), audit_path, fmt="json")
-    return spark.read.parquet(out_path).drop("publish_date")
+    stored = sinks.write_snapshot(dated, out_path, partition_by=["publish_date"])
+    sinks.write_snapshot(cleaning.cleaning_audit(candidates), audit_path, fmt="json")
+    return spark.read.parquet(stored).drop("publish_date")

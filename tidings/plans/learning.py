@@ -1,8 +1,8 @@
 """Learning jobs: term features, sampling, classifiers, predictions and forecasts.
 
 Each public function takes ``(spark, tables_dir)`` plus optional parameters
-and returns a DataFrame. Trained models are saved under the session's shared
-checkpoint folder and reused by later calls in the same application.
+and returns a DataFrame. Training saves its models in a folder; predictions
+load them from there, or train first when no folder is given.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import classifier, evaluation, filters, forecast, sampling, terms
+from ..operators import aggregates, classifier, evaluation, filters, forecast, sampling, terms, timeseries
 from ..session import new_work_folder
 from ..sources import sinks
-from .labelling import labelled_articles
+from .labelling import label_articles_for_ml_job, labelled_articles
 from .landing import cleaned_articles
 
 # Headlines scored after each headline-classifier run as a quick sanity view.
@@ -28,8 +28,6 @@ SAMPLE_HEADLINES = (
     "Ankara hosts regional energy summit",
 )
 
-_MODELS: dict[tuple[str, str], classifier.TextClassifier | None] = {}
-
 
 def headline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trainable headline rows (url, text, label) of classes with at least five rows."""
@@ -81,11 +79,6 @@ def stratified_split(spark: SparkSession, tables_dir: str, test: float = 0.3, se
     return sampling.stratified_split(headline_rows(spark, tables_dir), "label", test, seed).select("url", "label", "split")
 
 
-def _model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A fresh folder for one training run's model and outputs."""
-    return new_work_folder(spark, f"model-{name}")
-
-
 def train_headline_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Fit the headline-to-country classifier and write its outputs.
 
@@ -119,23 +112,15 @@ def train_headline_model(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def train_headline_country_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the headline classifier; return its held-out predictions."""
-    out_dir = _model_path(spark, tables_dir, "headline")
-    model, predictions = train_headline_model(spark, tables_dir, out_dir)
-    _MODELS[(tables_dir, "headline")] = model
-    return predictions
+    return train_headline_model(spark, tables_dir)[1]
 
 
-def headline_model(spark: SparkSession, tables_dir: str) -> classifier.TextClassifier:
-    """The headline classifier of this table folder: trained earlier in this application, or now."""
-    key = (tables_dir, "headline")
-    if key not in _MODELS:
-        train_headline_country_classifier(spark, tables_dir)
-    return _MODELS[key]
-
-
-def predict_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country predicted by the saved headline classifier for every cleaned article title."""
-    model = headline_model(spark, tables_dir)
+def predict_labels(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Country predicted for every cleaned article title by the headline classifier saved in ``model_dir``."""
+    if model_dir is None:
+        model_dir = new_work_folder(spark, "headline")
+        train_headline_model(spark, tables_dir, model_dir)
+    model = classifier.TextClassifier.load(f"{model_dir}/model")
     titles = cleaned_articles(spark, tables_dir, ["title"]).select("url", F.col("title").alias("text"))
     return model.predict(titles).select("url", "prediction")
 
@@ -153,7 +138,7 @@ def fit_dashboard_model(labelled: DataFrame, target: str):
     split = sampling.stratified_split(capped, "label", 0.3, 42).persist()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = classifier.train_text_classifier(train, min_df=2, max_df=0.9, max_features=5000, c=1.0)
+    model = classifier.train_text_classifier(train, min_df=2, max_df=0.9, max_features=5000, c=1.0, partitions=1)
     scored = model.predict(test).persist()
     acc = classifier.accuracy(scored)
     result = ("trained", train.count(), scored.count(), acc, model, scored)
@@ -161,14 +146,15 @@ def fit_dashboard_model(labelled: DataFrame, target: str):
     return result
 
 
-def dashboard_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+def dashboard_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None, labelled: DataFrame | None = None):
     """Fit both dashboard classifiers; returns {target: (status, train_size, test_size, accuracy)}.
 
     The two targets are independent, so they are fitted from two driver
     threads at once; Spark schedules both sets of jobs on the same executors.
+    A stored labelled table can be given as ``labelled``.
     """
-    out_dir = out_dir or _model_path(spark, tables_dir, "dashboard")
-    labelled = labelled_articles(spark, tables_dir).persist()
+    out_dir = out_dir or new_work_folder(spark, "dashboard")
+    labelled = (labelled_articles(spark, tables_dir) if labelled is None else labelled).persist()
 
     def fit(target: str):
         status, n_train, n_test, acc, model, scored = fit_dashboard_model(labelled, target)
@@ -177,14 +163,10 @@ def dashboard_models(spark: SparkSession, tables_dir: str, out_dir: str | None =
             run = scored.select(F.lit(target).alias("run_id"), F.col("label").alias("actual_country"), F.col("prediction").alias("predicted_country"))
             sinks.write_table(evaluation.confusion_matrix(run), f"{out_dir}/{target}/confusion_matrix")
             scored.unpersist()
-        return target, model, (status, n_train, n_test, acc)
+        return target, (status, n_train, n_test, acc)
 
     with ThreadPoolExecutor(max_workers=len(DASHBOARD_TARGETS)) as pool:
-        fitted = list(pool.map(fit, DASHBOARD_TARGETS))
-    results = {}
-    for target, model, summary in fitted:
-        _MODELS[(tables_dir, target)] = model
-        results[target] = summary
+        results = dict(pool.map(fit, DASHBOARD_TARGETS))
     labelled.unpersist()
     return results
 
@@ -196,12 +178,19 @@ def train_text_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, status string, train_size bigint, test_size bigint, accuracy double")
 
 
-def predict_hybrid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country by rule first then model; category by model first then rule."""
-    if any((tables_dir, t) not in _MODELS for t in DASHBOARD_TARGETS):
-        dashboard_models(spark, tables_dir)
-    country_model = _MODELS[(tables_dir, "country_for_ml")]
-    category_model = _MODELS[(tables_dir, "category")]
+def predict_hybrid(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Country by rule first then model; category by model first then rule.
+
+    ``model_dir`` holds the dashboard classifiers of an earlier training; a
+    target that had too few rows has none there.
+    """
+    if model_dir is None:
+        model_dir = new_work_folder(spark, "dashboard")
+        dashboard_models(spark, tables_dir, model_dir)
+    country_model, category_model = (
+        classifier.TextClassifier.load(path) if sinks.path_exists(spark, path) else None
+        for path in (f"{model_dir}/{target}/model" for target in DASHBOARD_TARGETS)
+    )
     labelled = labelled_articles(spark, tables_dir).select("url", "text", "inferred_country", "category")
     rows = labelled
     if country_model is not None:
@@ -221,7 +210,7 @@ def forecast_smoothed_volume(
     spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 4, 21), end: dt.date = dt.date(2026, 4, 24), keys=()
 ) -> DataFrame:
     """Three-day volume forecast from the smoothed daily series of a fixed window."""
-    return forecast.forecast_smoothed(cleaned_articles(spark, tables_dir), start, end, keys)
+    return forecast.forecast_smoothed(cleaned_articles(spark, tables_dir, ["published_at", *keys]), start, end, keys)
 
 
 def forecast_smoothed_volume_job(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
@@ -249,3 +238,61 @@ def forecast_daily_volume(spark: SparkSession, tables_dir: str, keys=(), **selec
         rows = select_articles(labelled_articles(spark, tables_dir).withColumn("country", F.col("country_for_ml")), **selection)
     return forecast.forecast_daily(rows, keys)
 
+
+def select_labelled(labelled: DataFrame, sources=None, categories=None, countries=None) -> DataFrame:
+    """Labelled articles of the given feeds, rule categories and learning countries.
+
+    None selects everything, and so does an empty list of countries; an empty
+    list of sources or categories selects nothing.
+    """
+    for column, wanted in (("source_system", sources), ("category", categories), ("country_for_ml", countries or None)):
+        if wanted is not None:
+            labelled = labelled.where(F.col(column).isin(list(wanted)))
+    return labelled
+
+
+def labelled_listing(labelled: DataFrame, titles: DataFrame) -> DataFrame:
+    """Publish time, feed, rule category and learning country of labelled articles, with their cleaned titles."""
+    return labelled.select("url", "published_at", "source_system", "category", "country_for_ml").join(titles.select("url", "title"), "url")
+
+
+def labelled_article_listing(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    """The learning dashboard's article table for one selection."""
+    return labelled_listing(select_labelled(labelled_articles(spark, tables_dir), **selection), cleaned_articles(spark, tables_dir, ["title"]))
+
+
+def learning_panels(chosen: DataFrame) -> DataFrame:
+    """(panel, label, day, articles): KPIs, articles per feed and per category, and per day with zeros; no rows without articles."""
+    kpis = chosen.agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_distinct("source_system").alias("sources"),
+        F.count_distinct("country_for_ml").alias("countries"),
+        F.count_distinct("category").alias("categories"),
+    ).where("articles > 0")
+    no_day = F.lit(None).cast("date").alias("day")
+    panels = kpis.unpivot([], kpis.columns, "label", "articles").select(F.lit("kpi").alias("panel"), "label", no_day, "articles")
+    for panel, column in (("source", "source_system"), ("category", "category")):
+        counts = aggregates.value_counts(chosen, column)
+        panels = panels.unionByName(counts.select(F.lit(panel).alias("panel"), F.col("value").alias("label"), no_day, "articles"))
+    days = timeseries.daily_counts_dense(chosen)
+    return panels.unionByName(days.select(F.lit("series").alias("panel"), F.lit("day").alias("label"), F.col("date").alias("day"), "articles"))
+
+
+def learning_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: str, **selection) -> DataFrame:
+    """Label all articles once and write every output of the learning dashboard under ``out_dir``.
+
+    The selected articles give ``forecast``, ``top_terms``, ``listing`` and the
+    panels returned; the classifiers learn from all of ``labelled``.
+    """
+    labelled = label_articles_for_ml_job(spark, tables_dir, f"{out_dir}/labelled")
+    chosen = select_labelled(labelled, **selection)
+    sinks.write_table(forecast.forecast_daily(chosen), f"{out_dir}/forecast")
+    sinks.write_table(terms.top_terms_by_key(chosen.select("url", "text", "category"), "category"), f"{out_dir}/top_terms")
+    sinks.write_table(labelled_listing(chosen, cleaned_articles(spark, tables_dir, ["title"])), f"{out_dir}/listing")
+    dashboard_models(spark, tables_dir, f"{out_dir}/models", labelled)
+    return learning_panels(chosen)
+
+
+def learning_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learning dashboard's panels over all articles; its tables and models go to a fresh folder."""
+    return learning_dashboard_job(spark, tables_dir, new_work_folder(spark, "learning"))

@@ -31,7 +31,7 @@ def run_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
         return stored
 
     landing.merge_feed_files_job(spark, tables_dir, f"{out_dir}/combined")
-    combined = spark.read.parquet(f"{out_dir}/combined")
+    combined = spark.read.parquet(sinks.latest_snapshot(spark, f"{out_dir}/combined"))
     steps.append(("merge", "combined", combined.count()))
     cleaned = landing.clean_articles_job(spark, f"{out_dir}/combined", f"{out_dir}/cleaned", f"{out_dir}/cleaning_audit")
     steps.append(("clean", "cleaned", cleaned.count()))

@@ -7,16 +7,23 @@ and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import aggregates, ordering
-from .landing import cleaned_articles, merged_rows, scanned_rows
+from ..operators import aggregates, cleaning, ordering
+from .landing import cleaned_articles, merge_candidates, merged_rows, scanned_rows
 
 DEFAULT_CATEGORY = "geopolitics"
 
 
 def latest_articles(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    """The newest stored articles, all columns, up to ``limit``."""
-    return ordering.latest_articles(cleaned_articles(spark, tables_dir), limit)
+    """The newest stored articles, all columns, up to ``limit``.
+
+    Their URLs are found from publish times alone; whole rows are then cleaned
+    for those ``limit`` URLs only.
+    """
+    copies = merge_candidates(spark, tables_dir)
+    newest = ordering.latest_articles(cleaned_articles(spark, tables_dir, ["published_at"]), limit).select("url")
+    return ordering.latest_articles(cleaning.clean_articles(copies.join(F.broadcast(newest), "url", "left_semi")), limit)
 
 
 def articles_by_category(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -26,7 +33,7 @@ def articles_by_category(spark: SparkSession, tables_dir: str, category: str = D
 
 def newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged articles numbered newest to oldest, unparsable times last."""
-    return ordering.newest_first(merged_rows(spark, tables_dir))
+    return ordering.newest_first(merged_rows(spark, tables_dir, ["published_at"]))
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

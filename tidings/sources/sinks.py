@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,8 @@ def write_table(
 ) -> None:
     """Write ``df`` as a new table at ``path``; an existing path is an error.
 
-    Jobs never delete what they did not create: each run writes its tables
-    to fresh paths (a new snapshot folder), and readers pick the snapshot
-    they want. ``mode="append"`` adds files to an existing table. CSV output
+    Jobs never delete what they did not create: a table that is replaced on
+    each run is kept as snapshots (``write_snapshot``). ``mode="append"`` adds files to an existing table. CSV output
     gets a header line.
     """
     writer = df.write.mode(mode).format(fmt)
@@ -29,6 +29,26 @@ def write_table(
     writer.save(path)
 
 
+def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> str:
+    """Write ``df`` as the newest snapshot of the table in folder ``root``; returns the snapshot's path.
+
+    It replaces the earlier snapshots for everyone who asks ``latest_snapshot``
+    from then on. Jobs still reading an earlier one are not disturbed.
+    """
+    path = f"{root.rstrip('/')}/snapshot-{time.time_ns():020d}"
+    write_table(df, path, fmt, partition_by)
+    return path
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str:
+    """The path of the newest finished snapshot in ``root``; unfinished writes do not count."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/snapshot-*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no finished snapshot in {root}")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
 def require_rows(df: DataFrame, message: str) -> None:
     """Fail with ``message`` when ``df`` has no rows (reads at most one row)."""
     if df.isEmpty():
@@ -48,11 +68,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile())
 
 
-def require_path(spark: SparkSession, path: str) -> None:
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"input table is missing: {path}")
-
-
 def write_results(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write named result tables under ``out_dir``: metrics as JSON, the rest as CSV."""
     for name, df in tables.items():
