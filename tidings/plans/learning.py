@@ -90,7 +90,8 @@ def train_headline_model(spark: SparkSession, tables_dir: str, out_dir: str | No
     split = sampling.stratified_split(headline_rows(spark, tables_dir), "label", 0.3, 42).persist()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = classifier.train_text_classifier(train, min_df=1, max_df=0.95, c=0.5, balanced=True)
+    # a bounded number of headlines fits one partition; the classes are fitted side by side
+    model = classifier.train_text_classifier(train, min_df=1, max_df=0.95, c=0.5, balanced=True, partitions=1)
     model.save(f"{out_dir}/model")
     scored = model.predict(test)
     predictions = scored.select(
