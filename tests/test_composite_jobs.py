@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidings.plans import explore, landing, runner
+from tidings.sources import sinks
 
 
 def test_dashboard_panels_match_single_queries(spark, data_root):
@@ -31,7 +32,7 @@ def test_runner_reports_every_step(spark, data_root, scratch):
     assert {s for s, _ in steps} == {"merge", "clean", "validate", "summarise", "trends", "ingest", "history", "train"}
     assert steps[("merge", "combined")] == landing.merge_feed_files(spark, folder).count()
     assert steps[("clean", "cleaned")] == landing.clean_articles(spark, folder).count()
-    audit = spark.read.json(os.path.join(scratch, "run", "cleaning_audit")).first()
+    audit = spark.read.json(sinks.latest_snapshot(spark, os.path.join(scratch, "run", "cleaning_audit"))).first()
     assert audit.rows_out == steps[("clean", "cleaned")]
-    cleaned = spark.read.parquet(os.path.join(scratch, "run", "cleaned"))
+    cleaned = spark.read.parquet(sinks.latest_snapshot(spark, os.path.join(scratch, "run", "cleaned")))
     assert cleaned.where(F.col("publish_date").isNull()).count() == 0
