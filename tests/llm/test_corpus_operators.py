@@ -100,7 +100,7 @@ def test_token_ids_are_the_library_s_own():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     draw = random.Random(1)
-    texts = ["", None, " ", "   x  ", "日本語 🎉🎉", "a" * 200, *("".join(draw.choice(" ab  eithnrs\n🎉éß日") for _ in range(50)) for _ in range(300))]
+    texts = ["", None, " ", "   x  ", "日本語 🎉🎉", "a" * 200, "b\0ü", *("".join(draw.choice(" ab  eithnrs\n\0🎉éß日") for _ in range(50)) for _ in range(300))]
     ids, counts = encode(pieces := load_pieces(path), pa.array(texts))
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t or "") for t in texts]

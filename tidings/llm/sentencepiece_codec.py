@@ -73,7 +73,7 @@ def with_endings(pieces: Pieces, texts: list[str]) -> Pieces:
     whole = [texts[i] for i in pieces.ids]
     longest = max(map(len, whole))
     letters = np.frombuffer("".join(t.rjust(longest) for t in whole).encode("utf-32-le"), np.uint32).reshape(-1, longest)
-    endings = np.cumsum(letters[:, ::-1] * _POWERS[:longest], axis=1)
+    endings = np.cumsum((letters[:, ::-1] + 1) * _POWERS[:longest], axis=1)
     endings = np.setdiff1d(endings[np.arange(longest) < pieces.lengths[pieces.ids][:, None]], pieces.keys)
     keys = np.concatenate([pieces.keys, endings])
     order = np.argsort(keys)
@@ -113,7 +113,8 @@ def fits_again(pieces: Pieces, met: np.ndarray, left: np.ndarray, right: np.ndar
 
 
 def text_hash(text: str) -> np.uint64:
-    return (np.frombuffer(text.encode("utf-32-le"), np.uint32) * _POWERS[: len(text)][::-1]).sum()
+    """Polynomial over the code points plus one, so that a leading NUL counts."""
+    return ((np.frombuffer(text.encode("utf-32-le"), np.uint32) + 1) * _POWERS[: len(text)][::-1]).sum()
 
 
 @cache
@@ -177,7 +178,7 @@ def encode_words(pieces: Pieces, met: np.ndarray, chars: np.ndarray, lengths: np
     last = np.zeros((length + 1, count), np.int64)
     back = np.zeros((length + 1, count), np.int64)
     for end in range(1, length + 1):
-        before[end] = before[end - 1] * _STEP + chars[:, end - 1]
+        before[end] = before[end - 1] * _STEP + (chars[:, end - 1] + 1)
         last[end], back[end] = -1 - chars[:, end - 1].astype(np.int64), 1
         open_ = np.arange(count)  # the words in which a piece may still end here that is longer than those tried
         for size in range(1, end + 1):
