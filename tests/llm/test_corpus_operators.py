@@ -17,7 +17,7 @@ from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
 from tidings.llm.page_text import main_text, with_main_text
 from tidings.llm.quality import with_quality
-from tidings.llm.sentencepiece_codec import decode, encode, load_pieces
+from tidings.llm.sentencepiece_codec import decode, encode, load_pieces, with_checked_tokens, with_decoded, with_tokens
 from tidings.llm.token_counts import document_token_counts
 from tidings.llm.toxicity import with_toxicity
 
@@ -107,6 +107,15 @@ def test_token_ids_are_the_library_s_own():
     assert decode(pieces, ids, counts) == [t or "" for t in texts]
 
 
+def test_tokens_are_checked_in_one_pass(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = docs(spark, [(1, None), (2, ""), (3, " a  b\0ü "), (4, "under▁score")]).withColumn("restored", F.lit("z"))
+    found = with_checked_tokens(rows, path).orderBy("doc_id").collect()
+    apart = with_decoded(with_tokens(rows, path), path).orderBy("doc_id").collect()
+    assert [r.tokens for r in found] == [r.tokens for r in apart] and found[0].tokens == []
+    assert [r.restored for r in found] == [r.decoded == (r.text or "") for r in apart] == [True, True, True, False]
+
+
 def test_neighbours_reach_high_recall_and_rank_ties(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(600, 16))

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
@@ -350,6 +351,26 @@ def with_decoded(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.withColumn("decoded", decoded(F.coalesce("tokens", F.array().cast("array<int>"))))
 
 
+def with_checked_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``tokens`` as ``with_tokens`` gives, and ``restored``: whether decoding them gives the text back.
+
+    One Python worker a task does both, so the ids are not sent through Spark in
+    between. Null texts count as empty and are restored. Columns of these names
+    are replaced, others kept.
+    """
+    pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
+
+    @F.arrow_udf("tokens array<int>, restored boolean")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids, counts = encode(pieces.value, texts)
+        same = pc.equal(pa.array(decode(pieces.value, ids, counts), texts.type), texts.fill_null(""))
+        tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
+        return pa.StructArray.from_arrays([tokens, same], ["tokens", "restored"])
+
+    result = coded("text")
+    return docs.withColumns({"tokens": result["tokens"], "restored": result["restored"]})
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back.
 
@@ -358,7 +379,4 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = with_decoded(with_tokens(docs, model_path), model_path)
-    return both.select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
-    )
+    return with_checked_tokens(docs, model_path).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "restored")
