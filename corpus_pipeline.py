@@ -10,7 +10,7 @@ from tidings.llm.decontamination import with_leaks
 from tidings.llm.line_dedup import drop_repeated_lines
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.quality import with_quality
-from tidings.llm.sentencepiece_codec import with_decoded, with_tokens
+from tidings.llm.sentencepiece_codec import with_checked_tokens
 from tidings.session import new_work_folder
 from tidings.sources.tables import read_table
 
@@ -41,8 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their SentencePiece ids, and whether these decode to the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = with_decoded(with_tokens(docs, model), model)
-    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    return with_checked_tokens(docs, model)
 
 
 STAGES = [
