@@ -46,8 +46,7 @@ def _pattern_passes(searches: DataFrame):
 
 
 def _matched_cells(display: DataFrame, patterns: list[str], first_id: int, with_no_pattern: bool) -> DataFrame:
-    text = search_text("all")
-    hits = [F.when(text.rlike(case_insensitive(p)), F.lit(first_id + i)) for i, p in enumerate(patterns)]
+    hits = [F.when(F.col("search_text").rlike(case_insensitive(p)), F.lit(first_id + i)) for i, p in enumerate(patterns)]
     if with_no_pattern:
         hits = [F.lit(-1), *hits]
     ids = F.filter(F.array(*hits), lambda x: x.isNotNull())
@@ -62,7 +61,7 @@ def saved_search_counts(display: DataFrame, searches: DataFrame) -> DataFrame:
     articles is null unless the status is 'ok'.
     """
     spark = display.sparkSession
-    dated = display.withColumn("date", utc_date(F.col("published_at")))
+    dated = display.select(*FACETS, utc_date(F.col("published_at")).alias("date"), search_text("all").alias("search_text"))
 
     # Pattern ids: -1 stands for "no pattern" and rides along with the first
     # pass, so a batch with few patterns reads the articles once; invalid

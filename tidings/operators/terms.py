@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stop_words import english_stop_words
+from ..sources.sinks import stored
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -112,8 +113,8 @@ def top_terms_by_key(
     sizes = docs.groupBy(key).agg(F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") >= min_docs)
     eligible = docs.join(sizes.select(key), key, "left_semi")
     # The term table feeds document counts, the vocabulary and the weights;
-    # it is materialised once instead of being re-derived from the texts.
-    counted = ngram_terms(eligible, stop_words, [key]).persist()
+    # it is written once instead of being re-derived from the texts.
+    counted = stored(ngram_terms(eligible, stop_words, [key]), "terms")
     weights = tfidf_weights(counted, max_features=max_features, keys=[key])
     sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("_sum"))
     scored = sums.join(sizes, key).select(key, "term", (F.col("_sum") / F.col("_docs")).alias("score"))

@@ -160,11 +160,11 @@ def explore(
 
     Returns the panels as named DataFrames: kpis, source_counts,
     category_counts, country_counts, series, top_domains, focus_summary and
-    listing. The filtered rows are persisted so the panels share one scan.
+    listing. The filtered rows are written once, and all panels read them.
     """
     from ..operators.ordering import top_values as rank_values
 
-    chosen = select_articles(rows, **(selection or {})).persist()
+    chosen = sinks.stored(select_articles(rows, **(selection or {})), "explorer")
     return {
         "kpis": aggregates.overview_kpis(chosen),
         "source_counts": aggregates.value_counts(chosen, "source_system"),

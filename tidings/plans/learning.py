@@ -54,18 +54,18 @@ def tfidf_weights(spark: SparkSession, tables_dir: str, min_df: int = 1, max_df:
     """Smoothed, normalised TF-IDF weights of each trainable headline's terms.
 
     The term table feeds the document count, the vocabulary and the weights,
-    so it is persisted once for the job.
+    so it is written once for the job.
     """
-    return terms.tfidf_weights(ngram_terms(spark, tables_dir).persist(), min_df, max_df, max_features)
+    return terms.tfidf_weights(sinks.stored(ngram_terms(spark, tables_dir), "terms"), min_df, max_df, max_features)
 
 
 def top_terms_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most characteristic terms of each rule category.
 
     The labelled documents feed the category sizes and the term extraction,
-    so they are persisted once for the job.
+    so they are written once for the job.
     """
-    docs = labelled_articles(spark, tables_dir).select("url", "text", "category").persist()
+    docs = sinks.stored(labelled_articles(spark, tables_dir).select("url", "text", "category"), "labelled")
     return terms.top_terms_by_key(docs, "category", k)
 
 

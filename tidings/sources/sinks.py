@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_work_folder
+
 
 def write_table(
     df: DataFrame,
@@ -29,6 +31,17 @@ def write_table(
     writer.save(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    For rows that several parts of a lazy result read: they are computed once,
+    survive the loss of any executor and hold no executor memory afterwards.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` as the newest snapshot of the table in folder ``root``; returns the snapshot's path.
 

@@ -15,6 +15,7 @@ from ..operators.cleaning import scan_feed_files
 from ..schema import LANDED_TEXT_COLUMNS
 from ..session import new_work_folder
 from ..sources import tables
+from ..sources.sinks import stored
 from ..sources.tables import with_csv_nulls
 from .source import read_before, run_to_end, stream_table, write_batch
 
@@ -31,7 +32,7 @@ def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_f
     added_path = f"{work_dir}/added"
     # The stored history is reduced to one row per URL once per run of the
     # stream, not once per micro-batch.
-    known_history = history.history_firsts(tables.article_history(spark, tables_dir)).persist()
+    known_history = stored(history.history_firsts(tables.article_history(spark, tables_dir)), "history")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = scan_feed_files(with_csv_nulls(batch, LANDED_TEXT_COLUMNS))
