@@ -149,3 +149,19 @@ def test_main_text_leaves_everything_else_out(spark):
     rows = [(1, "http://a.example/1", page), (2, None, None), (3, "x", "<p"), (4, "http://a.example/2", "plain")]
     found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found][:2] == [main_text(page), ""] and found[3].text == "plain"
+
+
+def site(spark, pages, host="http://site.example/"):
+    """The main text of made-up pages of one host, by page number."""
+    rows = [(i, host and f"{host}{i}", html) for i, html in enumerate(pages)]
+    found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_text_that_a_host_s_pages_share_is_left_out(spark):
+    pages = [f"<body><div><p>Welcome to us<p>Own {i}<p>More {i}<p>Write to us</div>" for i in range(4)]
+    assert site(spark, [*pages, None, "<p>Alone"]) == [*(f"Own {i}\n\nMore {i}" for i in range(4)), "", "Alone"]
+    articles = [f"<article><h1>Title {i}</h1><p>Long enough text {i}</p><p>Share this</p></article>" for i in range(4)]
+    assert site(spark, articles) == [f"Title {i}\n\nLong enough text {i}" for i in range(4)]
+    near_copies = [f"<article><p>{'The same story. ' * 5}</p><p>Printed {i}</p></article>" for i in range(3)]
+    assert all(text.startswith("The same story.") for text in site(spark, near_copies))

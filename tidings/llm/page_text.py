@@ -1,23 +1,25 @@
 """Extracts the main text of web pages with wrappers inferred for each host.
 
-Pages of one host come from a few templates. Their token streams (tags and text
-slots, repeats folded) are aligned one after the other into a union-free regular
-expression: what only some pages have becomes an optional group, what follows
-itself becomes a repeated group, text that differs becomes a slot. Text that all
-pages share is part of the template. A page's main text is what its slots hold
-outside menus, adverts and the like.
+Pages of one host come from a few templates. Their blocks of text are aligned,
+place by place, into one wrapper: an element that repeats is one place, a place
+that only some pages have is optional, and of the texts at a place only those
+stay fixed that all pages with that place have in the same order. Every page is
+then matched against its host's wrapper. Fixed text belongs to the template; the
+main text is what else the page holds outside menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import reduce
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -29,177 +31,187 @@ TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<name>[a-z][\w:-]*+)(?P<more>(?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?][^>]*+>|(?P<text>[^<]++|<)""",
     re.S | re.I,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-ASIDE = frozenset("nav footer aside form button select dialog menu".split())
+ASIDE = frozenset("nav footer aside button select dialog menu".split())
+MAIN = frozenset(["article", "main"])
 #: Words in a class, id or role that mark an element as something other than the page's main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
     "navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
-LONGEST_REPEAT = 12
-SALTS = 32
+#: Different pages that must share a text before it counts as the template's.
 TEMPLATE_PAGES = 3
 
+#: For each place, the fixed texts in order and up to TEMPLATE_PAGES of the different pages that have the place.
+Wrapper = dict[str, tuple[list[int], list[int]]]
 
-def slots(page: str) -> Iterator[tuple[str, list[str], bool, str]]:
-    """(token, open elements, whether a new block begins, text) for every tag and text of a page."""
-    path: list[str] = []
+
+class Element:
+    """An open element: ``doubtful`` ones look like an aside by class, id, role or use."""
+
+    __slots__ = ("name", "place", "parent", "inside", "doubtful", "aside", "size")
+
+    def __init__(self, name: str, more: str, parent: Element | None):
+        named = [(kind.lower(), re.findall(r"[a-z]+", value.lower())) for kind, value in NAMED.findall(more)] if more else []
+        words = {word for _, found in named for word in found}
+        # ids often differ from page to page, so they do not tell places apart
+        label = ".".join([name, *(word for kind, found in named if kind == "class" for word in found)])
+        self.name, self.parent, self.size = name, parent, 0
+        self.place = label if parent is None else parent.place if name in INLINE else f"{parent.place}/{label}"
+        self.inside = name in MAIN or (parent is not None and parent.inside)
+        if name in MAIN:
+            self.doubtful = not words.isdisjoint(("comment", "comments"))
+        else:
+            self.doubtful = name == "form" or (name == "header" and not self.inside) or not words.isdisjoint(ASIDE_WORDS)
+        self.aside = False
+
+
+class Block(NamedTuple):
+    """A block of text outside asides; ``inside`` tells whether an article or main element holds it."""
+
+    inside: bool
+    place: str
+    text: str
+
+
+def read_runs(page: str) -> tuple[list[Element], list[tuple[Element, bool, str]]]:
+    """The elements of a page, and (innermost element, whether a new block begins, text) for every run of text."""
+    path = [Element("", "", None)]
+    elements, runs = path[:], []
     fresh = True
     for token in TOKEN.finditer(page):
         name = (token["name"] or "").lower()
         if token["text"] is not None:
-            yield "#", path, fresh, token["text"]
+            runs.append((path[-1], fresh, token["text"]))
             fresh = False
         elif not name:
             continue
         elif token["end"]:
             fresh |= name not in INLINE
-            if any(part.split(".")[0] == name for part in path):
-                while path.pop().split(".")[0] != name:
+            if any(element.name == name for element in path):
+                while path.pop().name != name:
                     pass
-            yield "/" + name, path, fresh, ""
         elif name in VOID:
             fresh |= name == "hr"
-            yield name, path, fresh, " " if name == "br" else ""
+            if name == "br":
+                runs.append((path[-1], fresh, " "))
         else:
             fresh |= name not in INLINE
-            if name not in INLINE and any(part.split(".")[0] == "p" for part in path):  # a block closes an open paragraph
-                while path.pop().split(".")[0] != "p":
+            if name not in INLINE and any(element.name == "p" for element in path):  # a block closes an open paragraph
+                while path.pop().name != "p":
                     pass
-            words = re.findall(r"[a-z]+", " ".join(NAMED.findall(token["more"])).lower())
-            path.append(".".join([name, *words]))
-            yield path[-1], path, fresh, ""
-
-
-def is_aside(path: list[str]) -> bool:
-    """Whether any open element is a menu, an advert or the like; a header counts unless the article holds it."""
-    names = [part.split(".") for part in path]
-    inside = False
-    for name, *words in names:
-        inside |= name in ("article", "main")
-        if name in ASIDE or name == "head" or (name == "header" and not inside) or not ASIDE_WORDS.isdisjoint(words):
-            return True
-    return False
-
-
-def folded(tokens: list[str]) -> list[str]:
-    """The tokens with every run of repeats, up to LONGEST_REPEAT tokens long, as one repeated group."""
-    for size in range(1, LONGEST_REPEAT + 1):
-        out, at = [], 0
-        while at < len(tokens):
-            group, end = tokens[at : at + size], at + size
-            while len(group) == size and tokens[end : end + size] == group:
-                end += size
-            if end > at + size and group != ["#"]:
-                out.append(f"({' '.join(group)})+")
-                at = end
-            else:
-                out.append(tokens[at])
-                at += 1
-        tokens = out
-    return tokens
-
-
-def aligned(left: list[str], right: list[str]) -> list[str]:
-    """One union-free expression for both token lists."""
-    out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += left[a:b]
-            continue
-        sides = [" ".join(side) for side in (left[a:b], right[c:d]) if side]
-        repeated = [side for side in sides if side.endswith(")+") and all(side in (other, f"({other})+") for other in sides)]
-        for side in repeated[:1] or dict.fromkeys(sides):
-            out.append(side if side.endswith(")?") or (side in repeated and len(sides) == 2) else f"({side})?")
-    return absorbed(out)
-
-
-def absorbed(tokens: list[str]) -> list[str]:
-    """The tokens without optional groups that only vary the group before them."""
-    out: list[str] = []
-    for token in tokens:
-        if out and token.endswith(")?") and out[-1][-2:] in (")?", ")+"):
-            before, now = (set(re.sub(r"[()+?]", " ", t).split()) for t in (out[-1], token))
-            if now <= before:
-                continue
-        out.append(token)
-    return out
+            path.append(Element(name, token["more"], path[-1]))
+            elements.append(path[-1])
+    return elements, runs
+
+
+def mark_asides(elements: list[Element], runs: list[tuple[Element, bool, str]]) -> None:
+    """Tell which elements are menus, adverts and the like, or lie in one."""
+    for element in elements[1:]:
+        element.aside = element.parent.aside or element.name in ASIDE or element.doubtful
 
 
-def describe_page(page: str | None) -> tuple[str, dict[str, str]]:
-    """A page's folded tokens, and the text of each place outside asides."""
-    tokens, texts = [], {}
-    for token, path, _, text in slots(page or ""):
-        if token != "#" or text.strip():
-            tokens.append(token)
-        if token == "#" and text.strip() and not is_aside(path):
-            place = "/".join(path)
-            texts[place] = texts.get(place, "") + " " + " ".join(text.split())
-    return "\n".join(folded(tokens)), texts
+def page_blocks(page: str | None) -> list[Block]:
+    """The blocks of text outside asides, in page order."""
+    elements, runs = read_runs(page or "")
+    mark_asides(elements, runs)
+    found: list[tuple[Element, list[str]]] = []
+    fresh = True
+    for element, begins, text in runs:
+        fresh |= begins
+        if element.aside:
+            continue
+        if fresh:
+            found.append((element, []))
+        found[-1][1].append(text)
+        fresh = False
+    blocks = (Block(element.inside, element.place, " ".join(html.unescape("".join(texts)).split())) for element, texts in found)
+    return [block for block in blocks if block.text]
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def page_wrapper(page: str | None) -> Wrapper:
+    """The wrapper of a single page, in which every text is fixed."""
+    texts: dict[str, list[int]] = {}
+    for block in page_blocks(page):
+        texts.setdefault(block.place, []).append(digest(f"{block.place}\n{block.text}"))
+    itself = [digest(repr(texts))]
+    return {place: (fixed, itself) for place, fixed in texts.items()}
+
+
+def aligned(left: Wrapper, right: Wrapper) -> Wrapper:
+    """One wrapper for the pages of both."""
+    out = left | right
+    for place in left.keys() & right.keys():
+        (a, some), (b, others) = left[place], right[place]
+        if a != b:
+            same = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if not set(a).isdisjoint(b) else []
+            a = [text for start, _, size in same for text in a[start : start + size]]
+        out[place] = a, some if some == others else sorted({*some, *others})[:TEMPLATE_PAGES]
+    return out
 
 
-def host_wrappers(pages: DataFrame, salts: int = SALTS) -> DataFrame:
-    """(host, wrapper, template) for every host of ``pages`` (url, html).
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, template) for the hosts of ``pages`` (url, html) whose wrapper has fixed texts.
 
-    ``wrapper`` is the regular expression over the host's tokens; ``template``
-    lists the places whose text is the same on all of at least TEMPLATE_PAGES
-    different pages. All pages take part: equal token streams are counted once,
-    and a host's streams are aligned in ``salts`` groups before the results are.
+    ``template`` has the digests of these texts, each with its place. A text
+    counts where at least TEMPLATE_PAGES different pages have its place; exact
+    copies are one page. All pages take part. They are aligned
+    where they are read, then once more for each host.
     """
 
-    @F.arrow_udf("struct<tokens:string,texts:map<string,bigint>>")
-    def described(batch: pa.Array) -> pa.Array:
-        rows = [describe_page(page) for page in batch.to_pylist()]
-        kind = pa.struct([("tokens", pa.string()), ("texts", pa.map_(pa.string(), pa.int64()))])
-        return pa.array([{"tokens": t, "texts": [(k, int.from_bytes(_digest(v), "little", signed=True)) for k, v in x.items()]} for t, x in rows], kind)
+    def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrappers: dict[str, Wrapper] = {}
+            for host, page in zip(*(column.to_pylist() for column in batch.columns)):
+                wrappers[host] = aligned(wrappers.get(host, {}), page_wrapper(page))
+            yield pa.record_batch({"host": pa.array(wrappers, pa.string()), "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
+
+    @F.arrow_udf("string")
+    def align(groups: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(reduce(aligned, map(_loaded, sorted(group)))) for group in groups.to_pylist()], pa.string())
 
-    def align(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        streams = sorted(group["tokens"])
-        return pd.DataFrame({"host": [key[0]], "tokens": ["\n".join(reduce(aligned, (s.split("\n") for s in streams)))]})
+    @F.arrow_udf("array<bigint>")
+    def fixed(wrappers: pa.Array) -> pa.Array:
+        found = (_loaded(wrapper).values() for wrapper in wrappers.to_pylist())
+        return pa.array([[t for texts, seen in places if len(seen) >= TEMPLATE_PAGES for t in texts] for places in found], pa.list_(pa.int64()))
 
-    seen = pages.select(url_parts(F.col("url"))[0].alias("host"), described("html").alias("page"))
-    streams = seen.groupBy("host", F.col("page.tokens").alias("tokens")).agg(F.lit(1)).select("host", "tokens")
-    salted = streams.groupBy("host", F.pmod(F.xxhash64("tokens"), F.lit(salts)).alias("salt")).applyInPandas(align, "host string, tokens string")
-    wrappers = salted.groupBy("host").applyInPandas(align, "host string, tokens string")
-    places = seen.select("host", F.explode("page.texts").alias("place", "digest")).groupBy("host", "place").agg(
-        F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("n")
-    )
-    fixed = places.where((F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES)).groupBy("host").agg(F.collect_set("place").alias("template"))
-    return wrappers.join(fixed, "host", "left").select("host", F.translate("tokens", "\n", " ").alias("wrapper"), "template")
+    parts = pages.select(url_parts(F.col("url"))[0].alias("host"), "html").mapInArrow(infer, "host string, wrapper string")
+    parts = parts.groupBy("host").agg(F.collect_set("wrapper").alias("group")).select("host", align("group").alias("wrapper"))
+    return parts.select("host", fixed("wrapper").alias("template")).where(F.size("template") > 0)
 
 
-def _digest(text: str) -> bytes:
-    return hashlib.blake2b(text.encode(), digest_size=8).digest()
+def _loaded(wrapper: str) -> Wrapper:
+    return {place: (texts, seen) for place, (texts, seen) in json.loads(wrapper).items()}
 
 
-def main_text(page: str | None, template: list[str] | None = None) -> str:
-    """The text of a page's blocks, joined by blank lines.
+def main_text(page: str | None, template: list[int] | None = None) -> str:
+    """The text of a page's blocks, joined by blank lines, without the texts that ``template`` fixes.
 
-    Only an ``article`` or ``main`` element counts where there is one. Elsewhere
-    text at a place that belongs to the host's template is left out.
+    Only an ``article`` or ``main`` element counts where there is one. Copies of
+    one article can look like a template, so an article of which most would be
+    left out stays whole, and so does a page of which nothing would remain.
     """
-    inner: list[list[str]] = []
-    outer: list[list[str]] = []
-    fresh_inner = fresh_outer = True
-    for _, path, fresh, text in slots(page or ""):
-        fresh_inner |= fresh
-        fresh_outer |= fresh
-        if not text or is_aside(path):
-            continue
-        if any(part.split(".")[0] in ("article", "main") for part in path):
-            if fresh_inner:
-                inner.append([])
-            inner[-1].append(text)
-            fresh_inner = False
-        elif "/".join(path) not in (template or ()):
-            if fresh_outer:
-                outer.append([])
-            outer[-1].append(text)
-            fresh_outer = False
-    blocks = (" ".join(html.unescape("".join(block)).split()) for block in (inner or outer))
-    return "\n\n".join(block for block in blocks if block)
+    blocks = page_blocks(page)
+    inside = [block for block in blocks if block.inside]
+    blocks = inside or blocks
+    if template:
+        left, own = Counter(template), []
+        for block in blocks:
+            text = digest(f"{block.place}\n{block.text}")
+            if left[text]:
+                left[text] -= 1
+            else:
+                own.append(block)
+        size, whole = (sum(len(block.text) for block in part) for part in (own, blocks))
+        if 2 * size >= whole if inside else own:
+            blocks = own
+    return "\n\n".join(block.text for block in blocks)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -214,9 +226,9 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     def extracted(batch: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([main_text(p, t) for p, t in zip(batch.to_pylist(), templates.to_pylist())], pa.string())
 
-    templates = host_wrappers(pages).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    templates = host_templates(pages).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
     joined = pages.withColumn("_of", url_parts(F.col("url"))[0]).join(templates, F.col("_of") == F.col("_host"), "left")
-    template = F.coalesce("_template", F.array().cast("array<string>"))
+    template = F.coalesce("_template", F.array().cast("array<bigint>"))
     return joined.withColumn("text", extracted("html", template)).drop("_of", "_host", "_template")
 
 
