@@ -165,3 +165,16 @@ def test_text_that_a_host_s_pages_share_is_left_out(spark):
     assert site(spark, articles) == [f"Title {i}\n\nLong enough text {i}" for i in range(4)]
     near_copies = [f"<article><p>{'The same story. ' * 5}</p><p>Printed {i}</p></article>" for i in range(3)]
     assert all(text.startswith("The same story.") for text in site(spark, near_copies))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class=ads><body class='content-sidebar'>{}</body></html>",
+        "<body><form id=aspnet><div class='no-sidebar'>{}</div><div class=sidebar>Side</div></form>",
+        "<head><meta charset=utf-8><body><header>{}</header><nav>Menu</nav>",
+    ],
+)
+def test_layout_classes_and_forms_keep_the_main_text(page):
+    assert main_text(page.format("<article class='post tag-social'><p>The story</p><div class=ad>Buy</div></article>")) == "The story"
+    assert main_text(page.format("<p>The whole story</p>")) == "The whole story"

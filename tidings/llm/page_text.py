@@ -49,9 +49,9 @@ Wrapper = dict[str, tuple[list[int], list[int]]]
 
 
 class Element:
-    """An open element: ``doubtful`` ones look like an aside by class, id, role or use."""
+    """An open element: ``doubtful`` ones look like an aside by class, id, role or use; ``wraps`` tells that they are none."""
 
-    __slots__ = ("name", "place", "parent", "inside", "doubtful", "aside", "size")
+    __slots__ = ("name", "place", "parent", "inside", "doubtful", "wraps", "aside", "size")
 
     def __init__(self, name: str, more: str, parent: Element | None):
         named = [(kind.lower(), re.findall(r"[a-z]+", value.lower())) for kind, value in NAMED.findall(more)] if more else []
@@ -65,6 +65,7 @@ class Element:
             self.doubtful = not words.isdisjoint(("comment", "comments"))
         else:
             self.doubtful = name == "form" or (name == "header" and not self.inside) or not words.isdisjoint(ASIDE_WORDS)
+        self.wraps = name in ("", "html", "body")
         self.aside = False
 
 
@@ -108,9 +109,25 @@ def read_runs(page: str) -> tuple[list[Element], list[tuple[Element, bool, str]]
 
 
 def mark_asides(elements: list[Element], runs: list[tuple[Element, bool, str]]) -> None:
-    """Tell which elements are menus, adverts and the like, or lie in one."""
+    """Tell which elements are menus, adverts and the like, or lie in one.
+
+    Layout classes such as ``no-sidebar`` and page-wide forms stand around the
+    main text. So an element that looks like an aside is none if it holds an
+    article or main element or, on pages without one, most of the text.
+    """
+    mains = [element for element in elements if element.name in MAIN]
+    for element in [*mains[:1], *(m for m in mains if not m.doubtful)]:
+        while element is not None and not (element.wraps and element.name in MAIN):
+            element.wraps, element = True, element.parent
+    if not mains and any(element.doubtful and not element.wraps for element in elements):
+        for element, _, text in runs:
+            element.size += len(text.strip())
+        for element in reversed(elements[1:]):
+            element.parent.size += element.size
+        for element in elements:
+            element.wraps |= 2 * element.size > elements[0].size
     for element in elements[1:]:
-        element.aside = element.parent.aside or element.name in ASIDE or element.doubtful
+        element.aside = element.parent.aside or element.name in ASIDE or (element.doubtful and not element.wraps)
 
 
 def page_blocks(page: str | None) -> list[Block]:
