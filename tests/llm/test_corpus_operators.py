@@ -178,3 +178,10 @@ def test_text_that_a_host_s_pages_share_is_left_out(spark):
 def test_layout_classes_and_forms_keep_the_main_text(page):
     assert main_text(page.format("<article class='post tag-social'><p>The story</p><div class=ad>Buy</div></article>")) == "The story"
     assert main_text(page.format("<p>The whole story</p>")) == "The whole story"
+
+
+def test_copies_and_pages_without_a_host_keep_their_text(spark):
+    copies = ["<div><p>Only text</p><p>and more</p></div>"] * 3
+    assert site(spark, [*copies, "<div><p>Only text</p><p>but another end</p></div>"]) == ["Only text\n\nand more"] * 3 + ["Only text\n\nbut another end"]
+    strangers = [f"<p>Shared line</p><p>Own {i}</p>" for i in range(4)]
+    assert site(spark, strangers, host=None) == [f"Shared line\n\nOwn {i}" for i in range(4)]

@@ -178,7 +178,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     ``template`` has the digests of these texts, each with its place. A text
     counts where at least TEMPLATE_PAGES different pages have its place; exact
-    copies are one page. All pages take part. They are aligned
+    copies are one page. All pages with a host take part. They are aligned
     where they are read, then once more for each host.
     """
 
@@ -198,7 +198,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         found = (_loaded(wrapper).values() for wrapper in wrappers.to_pylist())
         return pa.array([[t for texts, seen in places if len(seen) >= TEMPLATE_PAGES for t in texts] for places in found], pa.list_(pa.int64()))
 
-    parts = pages.select(url_parts(F.col("url"))[0].alias("host"), "html").mapInArrow(infer, "host string, wrapper string")
+    parts = pages.select(url_parts(F.col("url"))[0].alias("host"), "html").where("host <> ''").mapInArrow(infer, "host string, wrapper string")
     parts = parts.groupBy("host").agg(F.collect_set("wrapper").alias("group")).select("host", align("group").alias("wrapper"))
     return parts.select("host", fixed("wrapper").alias("template")).where(F.size("template") > 0)
 
