@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.llm import line_dedup, url_filter
+from tidings.llm import line_dedup, page_text, url_filter
 from tidings.llm.decontamination import with_leaks
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
@@ -185,3 +185,10 @@ def test_copies_and_pages_without_a_host_keep_their_text(spark):
     assert site(spark, [*copies, "<div><p>Only text</p><p>but another end</p></div>"]) == ["Only text\n\nand more"] * 3 + ["Only text\n\nbut another end"]
     strangers = [f"<p>Shared line</p><p>Own {i}</p>" for i in range(4)]
     assert site(spark, strangers, host=None) == [f"Shared line\n\nOwn {i}" for i in range(4)]
+
+
+def test_many_wrappers_of_one_host_become_one(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "GROUP", 3)
+    rows = [(f"http://site.example/{i}", f"<p>Shared line</p><p>Own {i}</p>") for i in range(60)]
+    found = page_text.host_templates(spark.createDataFrame(rows, "url string, html string").repartition(20)).collect()
+    assert [(r.host, len(r.template)) for r in found] == [("site.example", 1)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
+from .components import stored
 from .url_filter import url_parts
 
 TOKEN = re.compile(
@@ -43,6 +45,8 @@ ASIDE_WORDS = frozenset(
 )
 #: Different pages that must share a text before it counts as the template's.
 TEMPLATE_PAGES = 3
+#: Wrappers of one host that one call aligns.
+GROUP = 64
 
 #: For each place, the fixed texts in order and up to TEMPLATE_PAGES of the different pages that have the place.
 Wrapper = dict[str, tuple[list[int], list[int]]]
@@ -179,7 +183,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     ``template`` has the digests of these texts, each with its place. A text
     counts where at least TEMPLATE_PAGES different pages have its place; exact
     copies are one page. All pages with a host take part. They are aligned
-    where they are read, then once more for each host.
+    where they are read, then in groups of bounded size until each host has one
+    wrapper.
     """
 
     def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +204,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
         return pa.array([[t for texts, seen in places if len(seen) >= TEMPLATE_PAGES for t in texts] for places in found], pa.list_(pa.int64()))
 
     parts = pages.select(url_parts(F.col("url"))[0].alias("host"), "html").where("host <> ''").mapInArrow(infer, "host string, wrapper string")
-    parts = parts.groupBy("host").agg(F.collect_set("wrapper").alias("group")).select("host", align("group").alias("wrapper"))
+    parts = stored(parts, "wrappers")
+    while (most := parts.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        dealt = F.pmod(F.xxhash64("wrapper"), F.lit(math.ceil(most / GROUP))).alias("dealt")
+        parts = stored(parts.groupBy("host", dealt).agg(F.collect_set("wrapper").alias("group")).select("host", align("group").alias("wrapper")), "wrappers")
     return parts.select("host", fixed("wrapper").alias("template")).where(F.size("template") > 0)
 
 
