@@ -18,7 +18,7 @@ from tidings.llm.neighbours import nearest_vectors
 from tidings.llm.page_text import main_text, with_main_text
 from tidings.llm.quality import with_quality
 from tidings.llm.sentencepiece_codec import decode, encode, load_pieces, with_checked_tokens, with_decoded, with_tokens
-from tidings.llm.token_counts import document_token_counts
+from tidings.llm.token_counts import document_token_counts, read_token_blocks
 from tidings.llm.toxicity import with_toxicity
 
 DOCS = "doc_id long, text string, lang string, leaks string, quality string"
@@ -192,3 +192,16 @@ def test_many_wrappers_of_one_host_become_one(spark, monkeypatch):
     rows = [(f"http://site.example/{i}", f"<p>Shared line</p><p>Own {i}</p>") for i in range(60)]
     found = page_text.host_templates(spark.createDataFrame(rows, "url string, html string").repartition(20)).collect()
     assert [(r.host, len(r.template)) for r in found] == [("site.example", 1)]
+
+
+def test_token_files_over_2_gb_are_read_in_ranges(spark, scratch):
+    size = (2 << 30) + 4000
+    with open(f"{scratch}/large file", "wb") as out:  # a sparse file, so it takes hardly any disk
+        out.truncate(size)
+        for place in (40, size - 8):
+            out.seek(place)
+            out.write(np.array([9], "<u4").tobytes())
+    with open(f"{scratch}/small", "wb") as out:
+        out.write(np.array([1, 1, 9, 1], "<u4").tobytes())
+    found = document_token_counts(read_token_blocks(spark, scratch), 9).orderBy("file", "document").collect()
+    assert [r.n_tokens for r in found] == [10, size // 4 - 13, 1, 2, 1]

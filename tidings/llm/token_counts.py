@@ -8,28 +8,69 @@ blocks' few numbers then tells where the first document of each block began.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .components import stored
 
 SPAN_BLOCKS = 4096
+#: Bytes of token files that one task reads, at most.
+TASK_BYTES = 128 << 20
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file, named as Spark names it, for reads at any place."""
+    if path.startswith("file:"):
+        return pa.OSFile("/" + path.removeprefix("file:").lstrip("/"))
+    store, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return store.open_input_file(inner)
 
 
 def read_token_blocks(spark: SparkSession, path: str, width: int = 4, block_tokens: int = 1 << 20) -> DataFrame:
     """(file, block, start, tokens) of the flat token files under ``path``, whose ids take ``width`` bytes each.
 
-    ``start`` is the block's first token within its file. Each file is loaded by
-    one task before it is cut, so files of up to 2 GB can be read.
+    ``start`` is the block's first token within its file. Files may have any
+    size: each task reads only the byte ranges of its own blocks, one at a time.
+    In a store that pyarrow cannot open, Spark loads each file whole, which
+    works up to 2 GB a file.
     """
     size = width * block_tokens
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), F.expr(f"(length - 1) div {size}"))).alias("block"))
-    return blocks.select(
-        "file", "block", (F.col("block") * block_tokens).alias("start"),
-        F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"),
-    )
+    count = F.expr(f"(length - 1) div {size} + 1")
+    listed = files.select("path", "length")  # without the content, so no file is opened
+    total, example = listed.agg(F.sum(count), F.min("path")).first()
+    block = F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("block")
+    if total and not _opens(example):
+        return files.select(F.col("path").alias("file"), "content", block).select(
+            "file", "block", (F.col("block") * block_tokens).alias("start"),
+            F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"),
+        )
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open_file(row["file"]) as file:
+                    file.seek(row["start"] * width)
+                    tokens = file.read(size)
+                yield pa.record_batch({**{name: [value] for name, value in row.items()}, "tokens": pa.array([tokens], pa.binary())})
+
+    tasks = max(math.ceil((total or 0) * size / TASK_BYTES), min(total or 1, spark.sparkContext.defaultParallelism))
+    ranges = listed.select(F.col("path").alias("file"), block).withColumn("start", F.col("block") * block_tokens)
+    return ranges.repartition(tasks).mapInArrow(read, "file string, block long, start long, tokens binary")
+
+
+def _opens(path: str) -> bool:
+    try:
+        open_file(path).close()
+    except (pa.ArrowException, OSError, ValueError):
+        return False
+    return True
 
 
 def document_token_counts(blocks: DataFrame, separator: int, width: int = 4) -> DataFrame:
