@@ -75,6 +75,14 @@ def test_url_rules_match_sql(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, base.execute(url_filter.URL_VERDICTS_SQL).fetchall()))
 
 
+def test_url_rules_apply_to_paths_with_dots(spark):
+    paths = ["/v1.2/", "/v1.3/", "/a.b/c", "/x.y*/z.html", "/docs/"]
+    rules = [url_filter.UrlRule("block", "example.com", path) for path in paths]
+    urls = ["http://example.com/v1.2/a", "http://example.com/v1.3/", "http://m.example.com/a.b/cd", "http://example.com/x.yy/z.html", "http://example.com/v1.4/"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert [r.rule for r in found] == [*(f"example.com{path}" for path in paths[:4]), None]
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = words(30, 1)
     rows = [(1, "x y " + " ".join(item)), (2, " ".join([*item[15:], "and", *item[:15]]).upper()), (3, " ".join(item[:9])), (4, None), (5, "")]

@@ -1,7 +1,7 @@
 """Allows or blocks pages by URL rules, with built-in functions only.
 
 A rule names a host and a path prefix. Rules are indexed by their rarest literal
-token (a host label or a whole path segment). A URL's own tokens look up the
+token (a host label or a part of the path between slashes and dots). A URL's own tokens look up the
 few rules that could apply, and only those run their regular expression. The
 index is a literal of the plan, so judging needs no join and no shuffle.
 """
@@ -21,6 +21,8 @@ from ..sources.tables import read_table
 from .line_dedup import CAPITALS, SMALL
 
 MAX_RULES = 100_000
+#: What separates the tokens of rules and URLs alike.
+TOKEN_ENDS = "[/.]"
 INDEX_TYPE = "array<array<struct<token:string,pattern:string,rule:string,verdict:string>>>"
 
 
@@ -60,9 +62,9 @@ FROM parts
 
 
 def rule_tokens(rule: UrlRule) -> list[str]:
-    """Literal tokens that every URL under the rule has: host labels and path segments closed on both sides."""
-    segments = rule.path.split("/")[1:-1]
-    return [t for t in [*rule.host.lower().split("."), *segments] if t and "*" not in t]
+    """Literal tokens that every URL under the rule has: host labels and parts of the path closed on both sides."""
+    parts = re.split(TOKEN_ENDS, rule.path)[1:-1]
+    return [t for t in [*rule.host.lower().split("."), *parts] if t and "*" not in t]
 
 
 def rule_index(rules: Sequence[UrlRule]) -> str:
@@ -110,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
         bucket = F.get(index, (F.crc32(token.cast("binary")) % buckets).cast("int"))
         return F.filter(bucket, lambda rule: (rule["token"] == token) & F.regexp_like(target, rule["pattern"]))
 
-    found = F.flatten(F.transform(F.array_distinct(F.split(target, "[/.]")), fitting))
+    found = F.flatten(F.transform(F.array_distinct(F.split(target, TOKEN_ENDS)), fitting))
     ranked = F.transform(found, lambda r: F.struct(F.length(r["rule"]).alias("size"), r["rule"].alias("rule"), r["verdict"].alias("verdict")))
     best = parts.withColumn("_best", F.array_max(ranked))
     return best.select(
