@@ -93,6 +93,16 @@ def test_leaks_are_found_in_any_order(spark):
     assert with_leaks(docs(spark, rows), benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    rows = [(1, "Quiz: who wrote  HAMLET? Who wrote Hamlet?"), (2, "Who wrote about Hamlet"), (3, "Hamlet"), (4, None), (5, "who wrote")]
+    items = [(7, "Who wrote Hamlet?"), (8, "?!"), (9, " ".join(words(20, 1)))]
+    for benchmark in (items, items[:2], items[1:2]):  # also blocks with short items only, and without any word
+        leaks = with_leaks(docs(spark, rows), spark.createDataFrame(benchmark, "item_id long, text string"))
+        found = leaks.select("doc_id", F.explode("leaks").alias("l")).select("doc_id", "l.*").collect()
+        assert [(r.doc_id, r.item_id, r.n_matched, r.coverage) for r in found] == [(1, 7, 3, 1.0)] * (benchmark[0][0] == 7)
+        assert all(rows[0][1][r.spans[0].begin : r.spans[0].end] == "who wrote  HAMLET" for r in found)
+
+
 @pytest.mark.parametrize("label, judge", [("quality", with_quality), ("toxic", with_toxicity)])
 def test_classifiers_learn_planted_labels(spark, label, judge):
     rows = [(i, " ".join(words(40, i)) + (" | zzz | qqq |" if i % 2 else "")) for i in range(200)]

@@ -36,8 +36,9 @@ _ARROW_LEAKS = pa.list_(
 
 
 class Seeds(NamedTuple):
-    """The benchmark's windows by hash, with item and word position of each, and the items' ids and lengths."""
+    """Windows of ``size`` words of the benchmark by hash, with item and word position of each, and the items' ids and lengths."""
 
+    size: int
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
@@ -45,21 +46,26 @@ class Seeds(NamedTuple):
     lengths: np.ndarray
 
 
-def benchmark_seeds(items: pa.Table, min_words: int) -> Seeds:
-    hashes, owners, places = [], [], []
+def benchmark_seeds(items: pa.Table, min_words: int) -> list[Seeds]:
+    """Seeds of ``min_words`` words, and for shorter items one seed of their whole length; only sizes that occur."""
+    found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
     lengths = np.zeros(len(items), np.int64)
     for block in text_blocks(items.column("text").combine_chunks()):
         words = split_words(block, PUNCTUATION)
         counts = np.bincount(words.rows, minlength=len(block.offsets) - 1)
         lengths[block.first : block.first + len(counts)] = counts
-        found, full = windows(words, min_words)
-        hashes.append(found[full])
-        owners.append(words.rows[full] + block.first)
-        places.append((np.arange(len(words.rows)) - (np.cumsum(counts) - counts)[words.rows])[full])
-    hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-    order = np.argsort(hashes, kind="stable")
-    owners, places = (np.concatenate([*part, np.zeros(0, np.int64)]).astype(np.int64)[order] for part in (owners, places))
-    return Seeds(hashes[order], owners, places, items.column("item_id").to_numpy(), lengths)
+        places = np.arange(len(words.rows)) - (np.cumsum(counts) - counts)[words.rows]
+        sizes = np.minimum(counts, min_words)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            hashes, full = windows(words, size)
+            full &= sizes[words.rows] == size
+            found.setdefault(size, []).append((hashes[full], words.rows[full] + block.first, places[full]))
+    seeds = []
+    for size, parts in found.items():
+        hashes, owners, places = (np.concatenate(part) for part in zip(*parts))
+        order = np.argsort(hashes, kind="stable")
+        seeds.append(Seeds(size, hashes[order], owners[order], places[order], items.column("item_id").to_numpy(), lengths))
+    return seeds
 
 
 def greedy_tiles(text_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
@@ -89,33 +95,34 @@ def greedy_tiles(text_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tu
     return tiles
 
 
-def text_leaks(texts: pa.Array, seeds: Seeds, min_words: int, min_coverage: float) -> Iterator[list[dict]]:
+def text_leaks(texts: pa.Array, benchmark: list[Seeds], min_coverage: float) -> Iterator[list[dict]]:
     """For each text, the benchmark items of which tiles cover at least ``min_coverage``."""
     for block in text_blocks(texts):
         found: list[list[dict]] = [[] for _ in range(len(block.offsets) - 1)]
         words = split_words(block, PUNCTUATION)
-        hashes, full = windows(words, min_words)
-        low = np.searchsorted(seeds.hashes, hashes, side="left")
-        hits = np.flatnonzero(full & (seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == hashes))
-        counts = np.searchsorted(seeds.hashes, hashes[hits], side="right") - low[hits]
-        at = np.repeat(hits, counts)
-        seed = np.repeat(low[hits] - (np.cumsum(counts) - counts), counts) + np.arange(len(at))
-        order = np.lexsort((seeds.items[seed], words.rows[at]))
-        at, seed = at[order], seed[order]
-        pairs = np.flatnonzero(np.diff(words.rows[at], prepend=-1) | np.diff(seeds.items[seed], prepend=-1))
-        for begin, end in zip(pairs, np.append(pairs[1:], len(at))):
-            item = seeds.items[seed[begin]]
-            tiles = greedy_tiles(at[begin:end], seeds.places[seed[begin:end]], min_words)
-            matched = sum(n for _, _, n in tiles)
-            if matched >= min_coverage * seeds.lengths[item]:
-                row = words.rows[at[begin]]
-                text = block.data[block.offsets[row] : block.offsets[row + 1]]
-                chars = np.append(0, np.cumsum((text & 0xC0) != 0x80))  # code points before each byte
-                spans = [
-                    {"begin": int(chars[words.begins[t] - block.offsets[row]]), "end": int(chars[words.ends[t + n - 1] - block.offsets[row]])}
-                    for t, _, n in sorted(tiles)
-                ]
-                found[row].append({"item_id": int(seeds.ids[item]), "n_matched": matched, "coverage": matched / int(seeds.lengths[item]), "spans": spans})
+        for seeds in benchmark:
+            hashes, full = windows(words, seeds.size)
+            low = np.searchsorted(seeds.hashes, hashes, side="left")
+            hits = np.flatnonzero(full & (seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == hashes))
+            counts = np.searchsorted(seeds.hashes, hashes[hits], side="right") - low[hits]
+            at = np.repeat(hits, counts)
+            seed = np.repeat(low[hits] - (np.cumsum(counts) - counts), counts) + np.arange(len(at))
+            order = np.lexsort((seeds.items[seed], words.rows[at]))
+            at, seed = at[order], seed[order]
+            pairs = np.flatnonzero(np.diff(words.rows[at], prepend=-1) | np.diff(seeds.items[seed], prepend=-1))
+            for begin, end in zip(pairs, np.append(pairs[1:], len(at))):
+                item = seeds.items[seed[begin]]
+                tiles = greedy_tiles(at[begin:end], seeds.places[seed[begin:end]], seeds.size)
+                matched = sum(n for _, _, n in tiles)
+                if matched >= min_coverage * seeds.lengths[item]:
+                    row = words.rows[at[begin]]
+                    text = block.data[block.offsets[row] : block.offsets[row + 1]]
+                    chars = np.append(0, np.cumsum((text & 0xC0) != 0x80))  # code points before each byte
+                    spans = [
+                        {"begin": int(chars[words.begins[t] - block.offsets[row]]), "end": int(chars[words.ends[t + n - 1] - block.offsets[row]])}
+                        for t, _, n in sorted(tiles)
+                    ]
+                    found[row].append({"item_id": int(seeds.ids[item]), "n_matched": matched, "coverage": matched / int(seeds.lengths[item]), "spans": spans})
         yield from found
 
 
@@ -124,7 +131,7 @@ def leak_finder(items: pa.Table, spark: SparkSession, min_words: int, min_covera
 
     @F.arrow_udf(LEAK_TYPE)
     def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array(text_leaks(texts, shared.value, min_words, min_coverage), _ARROW_LEAKS)
+        return pa.array(text_leaks(texts, shared.value, min_coverage), _ARROW_LEAKS)
 
     return leaks
 
@@ -135,14 +142,13 @@ def with_leaks(
     """``docs`` with a column ``leaks``: the benchmark items that each text holds.
 
     An item counts when tiles of at least ``min_words`` words cover at least
-    ``min_coverage`` of its words; words are runs of letters and digits, A-Z read
-    as a-z. ``spans`` are the tiles' places in the text, in code points.
+    ``min_coverage`` of its words, and a shorter item when the text holds all its
+    words in one run; words are runs of letters and digits, A-Z read as a-z. ``spans`` are the tiles' places in the text, in code points.
 
     The benchmark (item_id, text) is searched for in blocks of about
     ``block_chars`` characters, each sent to all executors, so a benchmark of any
     size fits and documents are never shuffled. Null and empty texts have no
-    leaks. Items with a null id or text, or with fewer than ``min_words`` words,
-    are never found. Repeated items are reported once for each row. Other
+    leaks. Items with a null id or text, or without words, are never found. Repeated items are reported once for each row. Other
     columns are kept; one named ``leaks`` is replaced.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
