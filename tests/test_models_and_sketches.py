@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidings.operators import aggregates, classifier, sampling
@@ -93,3 +94,13 @@ def test_saved_model_predicts_training_labels(spark, data_root, scratch):
 
 def test_duckdb_is_available_for_oracles():
     assert duckdb.connect().execute("SELECT 1").fetchone()[0] == 1
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    spread = []
+    monkeypatch.setattr(classifier, "vocabulary", lambda rows, *_: spread.append(rows.rdd.getNumPartitions()))
+    for count in (5, 95):
+        train = spark.createDataFrame([(f"word {i}", str(i % 2)) for i in range(count)], "text string, label string")
+        with pytest.raises(ValueError):  # there is no vocabulary to go on with
+            classifier.train_text_classifier(train, partition_rows=10)
+    assert spread == [1, 10]

@@ -41,6 +41,8 @@ from .terms import TOKEN_PATTERN
 
 # Labelled rows a model is fitted on: the vocabulary of so many rows fits the driver.
 MOST_ROWS = 1_000_000
+# Rows that one task of the solver reads in an iteration, so the tasks grow with the rows.
+PARTITION_ROWS = 10_000
 
 
 @dataclass
@@ -106,15 +108,16 @@ def train_text_classifier(
     max_iter: int = 50,
     stop_words: Sequence[str] | None = None,
     max_rows: int = MOST_ROWS,
-    partitions: int | None = None,
+    partition_rows: int = PARTITION_ROWS,
 ) -> TextClassifier:
     """Fit TF-IDF features and a one-vs-rest linear SVM on ``train``.
 
     Beyond about ``max_rows`` rows, a random sample of that size is used.
-    The solver runs one job per iteration over ``partitions`` partitions, by
-    default those of ``train``.
+    The solver runs one job per iteration, with a task for about every
+    ``partition_rows`` rows.
     """
-    share = min(1.0, max_rows / max(train.count(), 1))
+    found = train.count()
+    share = min(1.0, max_rows / max(found, 1))
     rows = train.select(F.col(text).alias("_text"), F.col(label).alias("_label")).sample(share, 42)
     if balanced:
         counts = rows.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"))
@@ -124,7 +127,7 @@ def train_text_classifier(
     else:
         rows = rows.withColumn("_weight", F.lit(1.0))
         n_rows = rows.count()
-    rows = (rows.repartition(partitions) if partitions else rows).persist()
+    rows = rows.repartition(max(1, math.ceil(share * found / partition_rows))).persist()
     terms = _term_stages(stop_words)
     idf = vocabulary(PipelineModel(terms).transform(rows), min_df, max_df, max_features)
     if not idf:
