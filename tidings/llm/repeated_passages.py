@@ -23,8 +23,8 @@ from .suffix_groups import suffix_array
 from .words import mixed, powers, text_blocks
 
 SORTED_PIECES = 64
-SORTED_BYTES = 1 << 22
-BLOCK_BYTES = 1 << 21
+SORTED_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
 _PLACE = np.uint64(BLOCK_BYTES * 2 - 1)
 
 _LETTER = np.random.default_rng(31).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
@@ -194,7 +194,8 @@ def single_windows(rows: DataFrame, size: int, sorted_pieces: int) -> DataFrame:
             yield pa.record_batch(names | {"copies": copies} | places(rows, bounds, at))
 
     place = "doc_id long, text_hash long, begin long"
-    few = rows.where(F.col("n") <= sorted_pieces).repartition("anchor").sortWithinPartitions("n", "anchor")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # sorting takes far longer than these few bytes suggest
+    few = rows.where(F.col("n") <= sorted_pieces).repartition(parts, "anchor").sortWithinPartitions("n", "anchor")
     many = rows.where(F.col("n") > sorted_pieces).mapInArrow(by_hashes, f"a long, b long, copies long, {place}")
     once = many.groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_hash", "begin")).alias("at"))
     return few.mapInArrow(by_suffixes, place).union(once.where("copies = 1").select("at.*"))

@@ -23,14 +23,14 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def suffix_array(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sorted suffixes of each text ``data[bounds[i]:bounds[i + 1]]``, as places in ``data``, text after text."""
     count = len(data)
-    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    letters = texts * 256 + data
+    letters = np.repeat(np.arange(len(bounds) - 1) * 256, np.diff(bounds)) + data
     order = np.argsort(letters, kind="stable")
     slots = np.empty(count, np.int64)
     slots[order] = np.arange(count)
     opening = np.flatnonzero(np.diff(letters[order], prepend=-1))
     sizes = np.zeros(count + 1, np.int64)
     sizes[opening] = np.diff(np.append(opening, count))
+    del letters
     # a group is named by its first slot; place ``count`` stands for both ends of every text
     groups = np.full(count + 1, -1)
     groups[order] = np.repeat(opening, sizes[opening])
