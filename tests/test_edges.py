@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.timeseries import daily_counts, daily_counts_dense
 from tidings.sources.csv_files import read_landed_csv
-from tidings.sources.responses import quarantine, parsed_bodies, worldnews_candidates
+from tidings.sources.responses import quarantine, worldnews_candidates
 from tidings.streaming.daily import daily_stream_job
 from tidings.streaming.responses import response_stream_job
 
@@ -45,7 +45,7 @@ def test_bodies_with_other_field_types_keep_their_articles(spark):
     rows = [("r", 0, "worldnews", True, 200, when, worldnews("http://a.example/1")), ("s", 0, "worldnews", True, 200, when, '{"news": [')]
     selected = spark.createDataFrame(rows, RESPONSE)
     assert [r.url for r in worldnews_candidates(selected).collect()] == ["http://a.example/1"]
-    assert [r.run_id for r in quarantine(parsed_bodies(selected, "worldnews")).collect()] == ["s"]
+    assert [r.run_id for r in quarantine(selected, "worldnews").collect()] == ["s"]
 
 
 def test_daily_stream_survives_a_batch_without_articles(spark, scratch):

@@ -58,9 +58,7 @@ def test_an_unfinished_snapshot_is_not_read(spark, scratch):
 
 def test_export_holds_the_selected_articles(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
-    out = os.path.join(scratch, "export")
-    explore.export_articles_job(spark, folder, out, sources=["GDELT"])
-    exported = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    exported = explore.export_filtered_articles_job(spark, folder, scratch, sources=["GDELT"])
     shown = explore.display_articles(spark, folder).where("source_system = 'GDELT'")
-    assert exported.columns == shown.columns
-    assert sorted(r.url for r in exported.collect()) == sorted(r.url for r in shown.collect())
+    assert exported.drop("fetched_at").columns == shown.columns
+    assert sorted(exported.drop("fetched_at").collect()) == sorted(shown.collect())

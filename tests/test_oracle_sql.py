@@ -24,6 +24,7 @@ JOB_MODULES = [
     "tidings.plans.history",
     "tidings.plans.evaluation",
     "tidings.plans.learning",
+    "tidings.plans.trends",
     "tidings.streaming.appender",
     "tidings.streaming.daily",
     "tidings.streaming.responses",

@@ -52,7 +52,7 @@ def test_flattening_keeps_first_copy_per_url(spark):
 
 def test_truncated_bodies_go_to_quarantine(spark):
     selected = responses.select_feed_responses(_frame(spark))
-    bad = {(r.run_id, r.request_seq) for r in responses.quarantine(responses.parsed_bodies(selected, "newsapi")).collect()}
+    bad = {(r.run_id, r.request_seq) for r in responses.quarantine(selected, "newsapi").collect()}
     assert bad == {("B", 2)}
 
 
@@ -60,3 +60,17 @@ def test_run_summary_counts_articles_of_selected_valid_bodies(spark):
     summary = {r.run_id: r for r in responses.fetch_run_summary(_frame(spark)).collect()}
     assert (summary["A"].responses, summary["A"].successful, summary["A"].used, summary["A"].articles) == (1, 1, "primary", 2)
     assert (summary["B"].responses, summary["B"].successful, summary["B"].used, summary["B"].articles) == (4, 2, "fallback", 2)
+
+
+def test_an_odd_value_costs_only_its_own_field(spark):
+    # Made-up bodies with values of unexpected types.
+    odd = [{**_article("u1"), "source": "BBC"}, None, "text", 7, {**_article("u2"), "title": {"en": "India"}, "url": "u2"}, {**_article("u3"), "author": ["x"]}, _article("u4")]
+    bodies = [_newsapi(*odd), '{"articles": "none today"}', '{"status": 5}', '{"articles": null, "news": 3}', '{"articles": [', "not json"]
+    frame = spark.createDataFrame([("R", i, "newsapi", False, 200, _ts(i), body) for i, body in enumerate(bodies)], SCHEMA)
+    selected = responses.select_feed_responses(frame)
+    found = {r.url: r for r in responses.newsapi_articles(selected).collect()}
+    assert sorted(found) == ["u1", "u2", "u3", "u4"]
+    assert (found["u1"].source_name, found["u4"].source_name) == (None, "Wire")
+    assert found["u2"].title == '{"en":"India"}' and found["u3"].title == found["u1"].title == "Pakistan talks resume"
+    assert {r.request_seq for r in responses.quarantine(selected, "newsapi").collect()} == {4, 5}
+    assert responses.fetch_run_summary(frame).first().articles == len(odd)

@@ -10,6 +10,8 @@ functions, so labelling stays inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +84,15 @@ def first_match_label(text: Column, rules: Rules, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
+def matching_labels(text: Column, rules: Rules) -> Column:
+    """All labels with any keyword in ``text``, in alphabetical order.
+
+    ``text`` must already be lower-cased.
+    """
+    found = [F.when(reduce(or_, (_hits(text, kw) for kw in rules[label])), F.lit(label)) for label in sorted(rules)]
+    return F.array_compact(F.array(*found))
+
+
 def keyword_score(text: Column, keywords: Sequence[str]) -> Column:
     """Number of distinct keywords occurring in ``text`` (each counted once)."""
     total = None

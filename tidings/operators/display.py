@@ -15,6 +15,8 @@ After ``standard`` and ``focus`` the exact country spellings 'us' and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +45,15 @@ def _us_alias(country):
     return F.when(country.isin(*US_ALIASES), F.lit("United States")).otherwise(country)
 
 
-def normalize_standard(clean: DataFrame) -> DataFrame:
-    """Standard display preset; one row per input row, published_at unchanged."""
+def normalize_standard(clean: DataFrame, columns: Sequence[str] = DISPLAY_COLUMNS) -> DataFrame:
+    """Standard display preset of ``columns``; one row per input row, times unchanged."""
     out = {}
     for c, default in DISPLAY_DEFAULTS.items():
         if c in clean.columns:
             out[c] = blank_to(F.col(c), default)
     if "country" in out:
         out["country"] = _us_alias(out["country"])
-    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in DISPLAY_COLUMNS if c in clean.columns])
+    return clean.select(*[(out[c].alias(c) if c in out else F.col(c)) for c in columns if c in clean.columns])
 
 
 def normalize_focus(clean: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
-from .timeseries import daily_counts_dense
+from ..sources.sinks import stored
+from .timeseries import daily_counts, daily_counts_dense
 
 _GRID = np.linspace(-0.95, 0.95, 39)
 
@@ -178,3 +179,62 @@ def forecast_daily(rows: DataFrame, keys: Sequence[str] = (), horizon: int = 5,
     result = dense.groupBy(*gkeys).applyInPandas(fit, schema)
     return result.drop("_series") if not keys else result
 
+
+
+def backtest_daily(rows: DataFrame, key: str = "category", horizon: int = 5, min_days: int = 7) -> DataFrame:
+    """(key, origin, date, actual, predicted, last): the daily forecast replayed from every past Sunday.
+
+    All series run from the first to the last publish date of ``rows``, zeros
+    included, so every key value has the same origins: the Sundays with
+    ``min_days`` dates up to and including them and ``horizon`` dates after
+    them. A model sees only the dates up to its origin. ``predicted`` is null
+    when the fit fails; ``last`` is the origin day's own count. Each pair of
+    key value and origin is fitted on its own, wherever a task is free.
+    """
+    counts = stored(daily_counts(rows, [key]), "daily")
+    first, last = (counts.select(edge("date")).scalar() for edge in (F.min, F.max))
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", "articles")))
+    series = counts.groupBy(key).agg(by_day.alias("_by_day")).withColumn("_days", F.sequence(first, last))
+    dense = series.select(key, "_days", F.transform("_days", lambda day: F.coalesce(F.try_element_at("_by_day", day), F.lit(0))).alias("_counts"))
+
+    place = F.posexplode("_days").alias("_place", "origin")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    origins = dense.select("*", place).where(
+        (F.dayofweek("origin") == 1) & (F.col("_place") >= min_days - 1) & (F.col("_place") + horizon < F.size("_days"))
+    )
+
+    @F.pandas_udf("array<double>")
+    def replay(past: pd.Series) -> pd.Series:
+        def predictions(y):
+            try:
+                found = forecast_arima111(y, horizon)
+            except (FloatingPointError, ValueError, np.linalg.LinAlgError):
+                return [None] * horizon
+            return [float(x) if np.isfinite(x) else None for x in found]
+
+        return past.map(predictions)
+
+    known = F.slice("_counts", F.lit(1), F.col("_place") + 1)
+    replayed = origins.repartition(parts, key, "origin").withColumn("_predicted", replay(known))
+    ahead = replayed.select("*", F.posexplode("_predicted").alias("_step", "predicted"))
+    return ahead.select(
+        key,
+        "origin",
+        F.date_add("origin", F.col("_step") + 1).alias("date"),
+        F.get("_counts", F.col("_place") + F.col("_step") + 1).alias("actual"),
+        "predicted",
+        F.get("_counts", F.col("_place")).alias("last"),
+    )
+
+
+def backtest_errors(backtest: DataFrame, key: str = "category") -> DataFrame:
+    """(key, forecasts, error, naive_error): mean absolute errors of the model and of repeating the origin day's count.
+
+    Both cover the dates for which the model gave a forecast.
+    """
+    fitted = backtest.where("predicted is not null")
+    return fitted.groupBy(key).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("error"),
+        F.avg(F.abs(F.col("actual") - F.col("last"))).alias("naive_error"),
+    )

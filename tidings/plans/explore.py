@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, display, filters, search, timeseries
 from ..operators.labelling import first_match_country
-from ..schema import DISPLAY_COLUMNS
+from ..schema import CLEAN_COLUMNS, DISPLAY_COLUMNS
+from ..session import new_work_folder
 from ..sources import sinks, tables
 from .landing import cleaned_articles
 
@@ -131,9 +132,15 @@ def article_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return display.article_listing(display_articles(spark, tables_dir, display.LISTING_COLUMNS))
 
 
-def export_articles_job(spark: SparkSession, tables_dir: str, out_path: str, **selection) -> None:
-    """Write the selected display articles as CSV files with a header line into the new folder ``out_path``."""
-    sinks.write_table(select_articles(display_articles(spark, tables_dir), **selection), out_path, fmt="csv")
+def export_filtered_articles_job(spark: SparkSession, tables_dir: str, out_root: str, **selection) -> DataFrame:
+    """Write the selected articles as CSV files that replace the last export in ``out_root``; returns them as read back."""
+    rows = select_articles(display.normalize_standard(cleaned_articles(spark, tables_dir), CLEAN_COLUMNS), **selection)
+    return sinks.read_export(spark, sinks.write_export(rows, out_root), rows.schema)
+
+
+def export_filtered_articles(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    """The twelve columns of every selected article, exported to a fresh folder and read back."""
+    return export_filtered_articles_job(spark, tables_dir, new_work_folder(spark, "export"), **selection)
 
 
 def country_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def ingest_feed_job(spark: SparkSession, tables_dir: str, feed: str, snapshot_pa
     """
     selected = selected_responses(spark, tables_dir).persist()
     try:
-        sinks.write_table(responses.quarantine(responses.parsed_bodies(selected, feed)), quarantine_path)
+        sinks.write_table(responses.quarantine(selected, feed), quarantine_path)
         articles = INGESTERS[feed](selected)
         newest = articles.orderBy(F.col("published_at").desc_nulls_last(), F.col("url"))
         sinks.write_table(newest, snapshot_path)

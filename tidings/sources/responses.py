@@ -5,8 +5,8 @@ fallback requests. ``select_feed_responses`` keeps the responses whose
 articles count; ``newsapi_articles`` and ``worldnews_articles`` parse their
 bodies with explicit schemas and flatten the article arrays with
 ``posexplode``, so the position inside a response is kept for ordering.
-Bodies that are not valid JSON are flagged by the parser's corrupt-record
-column and can be routed to a quarantine table instead of failing the job.
+Bodies that are not valid JSON give no articles and can be routed to a
+quarantine table instead of failing the job.
 """
 
 from __future__ import annotations
@@ -20,22 +20,19 @@ from ..functions.text import title_and_description
 from ..functions.times import parse_publish_time
 from ..operators.dedup import keep_first
 
-# Numbers are read as text, so a body whose fields have another type than usual still counts.
-NEWSAPI_BODY = (
-    "status string, totalResults string, "
-    "articles array<struct<source: struct<id: string, name: string>, author: string, title: string, "
-    "description: string, url: string, urlToImage: string, publishedAt: string, content: string>>, "
-    "_corrupt string"
-)
-WORLDNEWS_BODY = (
-    "offset string, number string, available string, "
-    "news array<struct<id: string, source: string, title: string, text: string, url: string, image: string, "
-    "publish_date: string, language: string, country: string>>, "
-    "_corrupt string"
-)
+# Every field is read as text, and every article apart from its neighbours, so a value of
+# an unexpected type costs at most its own field.
+NEWSAPI_ARTICLE = "source string, author string, title string, description string, url string, urlToImage string, publishedAt string"
+WORLDNEWS_ARTICLE = "source string, title string, text string, url string, image string, publish_date string, language string, country string"
 _PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 ARRAY_OF = {"newsapi": "articles", "worldnews": "news"}
-BODY_SCHEMA = {"newsapi": NEWSAPI_BODY, "worldnews": WORLDNEWS_BODY}
+ARTICLE_SCHEMA = {"newsapi": NEWSAPI_ARTICLE, "worldnews": WORLDNEWS_ARTICLE}
+
+
+def _article_texts(feed: str) -> Column:
+    """The JSON text of every article element of a body; null for a body without the feed's array."""
+    doc = F.from_json("body", f"{ARRAY_OF[feed]} array<string>, _corrupt string", _PARSE)
+    return F.when(doc["_corrupt"].isNull(), doc[ARRAY_OF[feed]])
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -63,25 +60,16 @@ def select_feed_responses(responses: DataFrame) -> DataFrame:
     return kept.select("run_id", "request_seq", "feed", "fetched_at", "body")
 
 
-def parsed_bodies(selected: DataFrame, feed: str) -> DataFrame:
-    """Selected responses of one feed with the parsed body in ``doc``."""
-    rows = selected.where(F.col("feed") == feed)
-    return rows.withColumn("doc", F.from_json("body", BODY_SCHEMA[feed], _PARSE))
-
-
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Responses whose body is not valid JSON, with run_id and request_seq."""
-    return parsed.where(F.col("doc._corrupt").isNotNull()).select("run_id", "request_seq", "feed", "fetched_at", "body")
+def quarantine(selected: DataFrame, feed: str) -> DataFrame:
+    """Selected responses of one feed whose body is not a valid JSON object, with run_id and request_seq."""
+    invalid = F.from_json("body", "_any string, _corrupt string", _PARSE)["_corrupt"].isNotNull()
+    return selected.where((F.col("feed") == feed) & invalid).select("run_id", "request_seq", "feed", "fetched_at", "body")
 
 
-def _elements(parsed: DataFrame, feed: str) -> DataFrame:
-    valid = parsed.where(F.col("doc._corrupt").isNull())
-    return valid.select(
-        "run_id",
-        "request_seq",
-        "fetched_at",
-        F.posexplode(F.col(f"doc.{ARRAY_OF[feed]}")).alias("pos", "a"),
-    )
+def _elements(selected: DataFrame, feed: str) -> DataFrame:
+    """Every article element of one feed's responses as ``a``, with its position."""
+    texts = selected.where(F.col("feed") == feed).select("run_id", "request_seq", "fetched_at", F.posexplode(_article_texts(feed)).alias("pos", "_text"))
+    return texts.withColumn("a", F.from_json("_text", ARTICLE_SCHEMA[feed])).drop("_text")
 
 
 def _first_per_url(candidates: DataFrame) -> DataFrame:
@@ -98,12 +86,12 @@ def newsapi_candidates(selected: DataFrame) -> DataFrame:
     a = F.col("a")
     title = F.coalesce(a["title"], F.lit(""))
     description = F.coalesce(a["description"], F.lit(""))
-    candidates = _elements(parsed_bodies(selected, "newsapi"), "newsapi").select(
+    candidates = _elements(selected, "newsapi").select(
         "run_id",
         "request_seq",
         "pos",
         a["url"].alias("url"),
-        a["source"]["name"].alias("source_name"),
+        F.get_json_object(a["source"], "$.name").alias("source_name"),
         F.coalesce(a["author"], F.lit("")).alias("author"),
         title.alias("title"),
         description.alias("description"),
@@ -127,7 +115,7 @@ def newsapi_articles(selected: DataFrame) -> DataFrame:
 def worldnews_candidates(selected: DataFrame) -> DataFrame:
     """Every World News article element as a canonical row, with run_id, request_seq and pos."""
     a = F.col("a")
-    candidates = _elements(parsed_bodies(selected, "worldnews"), "worldnews").select(
+    candidates = _elements(selected, "worldnews").select(
         "run_id",
         "request_seq",
         "pos",
@@ -163,12 +151,8 @@ def fetch_run_summary(responses: DataFrame) -> DataFrame:
     unique = distinct_responses(responses).withColumn("_primary_ok", _primary_ok())
     ok = F.col("status") == 200
     chosen = F.when(F.col("_primary_ok"), F.col("is_primary") & ok).otherwise(~F.col("is_primary") & ok)
-    news = F.from_json("body", "articles array<string>, news array<string>, _corrupt string", _PARSE)
-    elements = F.when(
-        chosen & news["_corrupt"].isNull(),
-        F.coalesce(F.size(F.when(F.col("feed") == "newsapi", news["articles"]).otherwise(news["news"])), F.lit(0)),
-    ).otherwise(F.lit(0))
-    elements = F.greatest(elements, F.lit(0))
+    texts = F.when(F.col("feed") == "newsapi", _article_texts("newsapi")).otherwise(_article_texts("worldnews"))
+    elements = F.when(chosen & texts.isNotNull(), F.size(texts)).otherwise(F.lit(0))
     per_run = unique.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
         F.min("fetched_at").alias("started_at"),

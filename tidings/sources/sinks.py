@@ -6,6 +6,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from ..session import new_work_folder
 
@@ -53,6 +54,40 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     return path
 
 
+#: CSV in which every value is quoted and quotes are doubled, so that line breaks,
+#: backslashes and outer white space are plain text; times carry microseconds and their offset.
+EXPORT_CSV = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+#: A file with line breaks in its values is read by one task, so exports are cut into files of this many rows.
+EXPORT_FILE_ROWS = 500_000
+
+
+def write_export(df: DataFrame, root: str) -> str:
+    """Write ``df`` as UTF-8 CSV files that replace the last export in ``root``; returns the new export's path.
+
+    Every file starts with the header line; without rows there is one with
+    nothing else. Text comes back exactly as it was, null text as empty text.
+    """
+    path = f"{root.rstrip('/')}/snapshot-{time.time_ns():020d}"
+    df.write.options(**EXPORT_CSV, maxRecordsPerFile=EXPORT_FILE_ROWS).csv(path)
+    return path
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of an export written by ``write_export`` from a table of this ``schema``."""
+    rows = spark.read.schema(schema).options(**EXPORT_CSV, mode="FAILFAST").csv(path)
+    return rows.fillna("", [field.name for field in schema if isinstance(field.dataType, StringType)])
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str:
     """The path of the newest finished snapshot in ``root``; unfinished writes do not count."""
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/snapshot-*/_SUCCESS")

@@ -44,7 +44,7 @@ def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max
             for feed in ("newsapi", "worldnews")
         ]
         write_batch(found[0].unionByName(found[1]), candidates_path, batch_id)
-        bad = [responses.quarantine(responses.parsed_bodies(selected, feed)) for feed in ("newsapi", "worldnews")]
+        bad = [responses.quarantine(selected, feed) for feed in ("newsapi", "worldnews")]
         arrived = batch.select("run_id", "request_seq").distinct()
         write_batch(bad[0].unionByName(bad[1]).join(arrived, ["run_id", "request_seq"], "left_semi"), quarantine_path, batch_id)
         selected.unpersist()
