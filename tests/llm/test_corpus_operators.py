@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.llm import line_dedup, page_text, url_filter
+from tidings.llm import line_dedup, page_text, quality, url_filter
 from tidings.llm.decontamination import with_leaks
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
@@ -114,6 +114,23 @@ def test_classifiers_learn_planted_labels(spark, label, judge):
     assert judge(docs(spark, rows[:3]), labels.limit(0)).count() == 3
 
 
+def test_quality_scores_match_a_plain_convolution_whatever_stands_beside_a_text():
+    draw = random.Random(2)
+    texts = ["".join(draw.choice("abc dé|\n") for _ in range(draw.choice([0, 1, 3, 60, 64, 65, 127, 128, 129, 400]))) for _ in range(60)]
+    net = quality.train(texts[:40], [i % 2 for i in range(40)], epochs=2)
+    scores = quality.score(net, pa.array(texts))
+    assert scores.tolist() == quality.score(net, pa.array(texts[::-1]))[::-1].tolist() == [quality.score(net, pa.array([t]))[0] for t in texts]
+    half = quality.HALF_CHUNK
+    for text, score in zip(texts, scores):
+        data = [*(text.encode() or b"\0"), *[0] * quality.WIDTH]
+        answers = np.array([sum(net.filters[j][data[k + j]] for j in range(quality.WIDTH)) for k in range(len(data) - quality.WIDTH + 1)])
+        cuts = range(half, len(text.encode()), half)
+        halves = [part.max(axis=0) for part in np.split(answers, cuts)]
+        chunks = [np.maximum(a, b) for a, b in zip(halves, halves[1:])] or halves
+        hidden = [np.maximum(np.maximum(c + net.filter_bias, 0) @ net.hidden + net.hidden_bias, 0) for c in chunks]
+        assert score == pytest.approx(1 / (1 + np.exp(-(np.max(hidden, axis=0) @ net.out + net.out_bias[0]))), abs=1e-6)
+
+
 def test_token_ids_are_the_library_s_own():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -179,8 +196,8 @@ def site(spark, pages, host="http://site.example/"):
 def test_text_that_a_host_s_pages_share_is_left_out(spark):
     pages = [f"<body><div><p>Welcome to us<p>Own {i}<p>More {i}<p>Write to us</div>" for i in range(4)]
     assert site(spark, [*pages, None, "<p>Alone"]) == [*(f"Own {i}\n\nMore {i}" for i in range(4)), "", "Alone"]
-    articles = [f"<article><h1>Title {i}</h1><p>Long enough text {i}</p><p>Share this</p></article>" for i in range(4)]
-    assert site(spark, articles) == [f"Title {i}\n\nLong enough text {i}" for i in range(4)]
+    articles = [f"<article><h2>Summary</h2><p>Text {i}</p><h2>Sources</h2></article><p>Write to us</p>" for i in range(4)]
+    assert site(spark, articles) == [f"Summary\n\nText {i}\n\nSources" for i in range(4)]
     near_copies = [f"<article><p>{'The same story. ' * 5}</p><p>Printed {i}</p></article>" for i in range(3)]
     assert all(text.startswith("The same story.") for text in site(spark, near_copies))
 
@@ -198,6 +215,26 @@ def test_layout_classes_and_forms_keep_the_main_text(page):
     assert main_text(page.format("<p>The whole story</p>")) == "The whole story"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<ul><li class='social'>Share<li>Real one<li>Real two<ul><li>Inner</ul></ul>", "Real one\n\nReal two\n\nInner"),
+        ("<table><tr><td class=ad>Buy<td>One<table><tr><td>In</table><tr><th>Two</table>", "One\n\nIn\n\nTwo"),
+        ("<dl><dt class=promo>Buy<dd>Meaning<dt>Term</dl>", "Meaning\n\nTerm"),
+    ],
+)
+def test_missing_end_tags_are_implied(page, text):
+    assert main_text(page) == main_text(f"<article>{page}</article>") == text
+
+
+def test_deeply_nested_pages_are_read_in_proportion(monkeypatch):
+    opened = []
+    monkeypatch.setattr(page_text, "digest", lambda text: opened.append(len(text)) or len(opened))
+    for tag in ("li", "div", "b"):
+        assert main_text(f"<{tag}>x" * 20_000).count("x") == 20_000
+    assert max(opened) < 100
+
+
 def test_copies_and_pages_without_a_host_keep_their_text(spark):
     copies = ["<div><p>Only text</p><p>and more</p></div>"] * 3
     assert site(spark, [*copies, "<div><p>Only text</p><p>but another end</p></div>"]) == ["Only text\n\nand more"] * 3 + ["Only text\n\nbut another end"]

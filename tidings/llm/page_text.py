@@ -43,6 +43,19 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
     "navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+#: Elements whose end tag may be missing: what a new one closes, and the elements beyond which it closes nothing.
+IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+    "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    "thead": (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"])),
+    "tbody": (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"])),
+    "tfoot": (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"])),
+}
 #: Different pages that must share a text before it counts as the template's.
 TEMPLATE_PAGES = 3
 #: Wrappers of one host that one call aligns.
@@ -52,6 +65,10 @@ GROUP = 64
 Wrapper = dict[str, tuple[list[int], list[int]]]
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class Element:
     """An open element: ``doubtful`` ones look like an aside by class, id, role or use; ``wraps`` tells that they are none."""
 
@@ -63,7 +80,8 @@ class Element:
         # ids often differ from page to page, so they do not tell places apart
         label = ".".join([name, *(word for kind, found in named if kind == "class" for word in found)])
         self.name, self.parent, self.size = name, parent, 0
-        self.place = label if parent is None else parent.place if name in INLINE else f"{parent.place}/{label}"
+        # a digest, because in deeply nested pages the paths themselves would grow with the square of the page
+        self.place = label if parent is None else parent.place if name in INLINE else f"{digest(f'{parent.place}/{label}'):x}"
         self.inside = name in MAIN or (parent is not None and parent.inside)
         if name in MAIN:
             self.doubtful = not words.isdisjoint(("comment", "comments"))
@@ -85,7 +103,15 @@ def read_runs(page: str) -> tuple[list[Element], list[tuple[Element, bool, str]]
     """The elements of a page, and (innermost element, whether a new block begins, text) for every run of text."""
     path = [Element("", "", None)]
     elements, runs = path[:], []
+    opened: Counter[str] = Counter()
     fresh = True
+
+    def close(name: str) -> None:
+        last = None
+        while last != name:
+            last = path.pop().name
+            opened[last] -= 1
+
     for token in TOKEN.finditer(page):
         name = (token["name"] or "").lower()
         if token["text"] is not None:
@@ -95,19 +121,23 @@ def read_runs(page: str) -> tuple[list[Element], list[tuple[Element, bool, str]]
             continue
         elif token["end"]:
             fresh |= name not in INLINE
-            if any(element.name == name for element in path):
-                while path.pop().name != name:
-                    pass
+            if opened[name]:
+                close(name)
         elif name in VOID:
             fresh |= name == "hr"
             if name == "br":
                 runs.append((path[-1], fresh, " "))
         else:
             fresh |= name not in INLINE
-            if name not in INLINE and any(element.name == "p" for element in path):  # a block closes an open paragraph
-                while path.pop().name != "p":
-                    pass
+            if name not in INLINE and opened["p"]:  # a block closes an open paragraph
+                close("p")
+            ends, beyond = IMPLIED_ENDS.get(name, (frozenset(), frozenset()))
+            if any(opened[end] for end in ends):
+                inner = next((element.name for element in reversed(path) if element.name in ends or element.name in beyond), "")
+                if inner in ends:
+                    close(inner)
             path.append(Element(name, token["more"], path[-1]))
+            opened[name] += 1
             elements.append(path[-1])
     return elements, runs
 
@@ -152,10 +182,6 @@ def page_blocks(page: str | None) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-def digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-
-
 def page_wrapper(page: str | None) -> Wrapper:
     """The wrapper of a single page, in which every text is fixed."""
     texts: dict[str, list[int]] = {}
@@ -216,27 +242,24 @@ def _loaded(wrapper: str) -> Wrapper:
 
 
 def main_text(page: str | None, template: list[int] | None = None) -> str:
-    """The text of a page's blocks, joined by blank lines, without the texts that ``template`` fixes.
+    """The text of a page's blocks, joined by blank lines.
 
-    Only an ``article`` or ``main`` element counts where there is one. Copies of
-    one article can look like a template, so an article of which most would be
-    left out stays whole, and so does a page of which nothing would remain.
+    Where there is an ``article`` or ``main`` element, it is that element's text,
+    whole. On other pages the texts that ``template`` fixes are left out, but for
+    copies of one article: a page of which nothing would remain stays whole.
     """
     blocks = page_blocks(page)
     inside = [block for block in blocks if block.inside]
-    blocks = inside or blocks
-    if template:
-        left, own = Counter(template), []
-        for block in blocks:
-            text = digest(f"{block.place}\n{block.text}")
-            if left[text]:
-                left[text] -= 1
-            else:
-                own.append(block)
-        size, whole = (sum(len(block.text) for block in part) for part in (own, blocks))
-        if 2 * size >= whole if inside else own:
-            blocks = own
-    return "\n\n".join(block.text for block in blocks)
+    if inside or not template:
+        return "\n\n".join(block.text for block in inside or blocks)
+    left, own = Counter(template), []
+    for block in blocks:
+        text = digest(f"{block.place}\n{block.text}")
+        if left[text]:
+            left[text] -= 1
+        else:
+            own.append(block)
+    return "\n\n".join(block.text for block in own or blocks)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -37,10 +37,14 @@ class Network(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Texts end to end, each followed by zero bytes; where its half chunks start; each chunk's first half and text."""
+    """Texts end to end, each followed by zero bytes; where half chunks begin and end; each chunk's first half and text.
+
+    A text's last half chunk ends with the zero bytes, before any window that reaches into the next text.
+    """
 
     data: np.ndarray
     halves: np.ndarray
+    stops: np.ndarray
     chunks: np.ndarray
     paired: np.ndarray
     first_chunk: np.ndarray
@@ -56,10 +60,12 @@ def lay_out(texts: list[np.ndarray]) -> Layout:
         data[start : start + len(text)] = text
     first_half = np.cumsum(n_halves) - n_halves
     halves = np.repeat(starts - first_half * HALF_CHUNK, n_halves) + np.arange(n_halves.sum()) * HALF_CHUNK
+    stops = np.append(halves[1:], 0)
+    stops[first_half + n_halves - 1] = starts + np.maximum(sizes, 1) + 1
     n_chunks = np.maximum(n_halves - 1, 1)
     first_chunk = np.cumsum(n_chunks) - n_chunks
     chunks = np.repeat(first_half - first_chunk, n_chunks) + np.arange(n_chunks.sum())
-    return Layout(data, halves, chunks, np.repeat(n_halves > 1, n_chunks), first_chunk)
+    return Layout(data, halves, stops, chunks, np.repeat(n_halves > 1, n_chunks), first_chunk)
 
 
 def answers(net: Network, data: np.ndarray) -> np.ndarray:
@@ -77,22 +83,33 @@ def half_answers(net: Network, at: Layout) -> np.ndarray:
         np.ascontiguousarray((net.filters[j][:, None] + net.filters[j + 1]).reshape(1 << 16, FILTERS).T) for j in (0, 2)
     )
     pairs = at.data[:-1].astype(np.int64) << 8 | at.data[1:]
+    opened, closed = (np.bincount(places, minlength=len(at.data)) for places in (at.halves, at.stops))
+    between = np.cumsum(opened - closed)[: len(pairs) - 2] == 0
     strongest = np.empty((len(at.halves), FILTERS), np.float32)
     for unit in range(FILTERS):
         total = front[unit].take(pairs[:-2])
         total += back[unit].take(pairs[2:])
+        total[between] = -np.inf
         strongest[:, unit] = np.maximum.reduceat(total, at.halves)
     return strongest
 
 
+def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product, summed in one order however many rows there are, so that a text's score never depends on its batch."""
+    total = left[:, :1] * right[0]
+    for place in range(1, len(right)):
+        total += left[:, place : place + 1] * right[place]
+    return total
+
+
 def forward(net: Network, at: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Chunk features, hidden answers per chunk, their maxima per text, and the texts' log-odds."""
     halves = half_answers(net, at)
     features = np.maximum(halves[at.chunks], halves[np.where(at.paired, at.chunks + 1, at.chunks)])
     features = np.maximum(features + net.filter_bias, 0)
-    hidden = np.maximum(features @ net.hidden + net.hidden_bias, 0)
+    hidden = np.maximum(product(features, net.hidden) + net.hidden_bias, 0)
     strongest = np.maximum.reduceat(hidden, at.first_chunk, axis=0)
-    return features, hidden, strongest, strongest @ net.out + net.out_bias[0]
+    return features, hidden, strongest, product(strongest, net.out[:, None])[:, 0] + net.out_bias[0]
 
 
 def gradients(net: Network, at: Layout, labels: np.ndarray, weights: np.ndarray) -> Network:
@@ -109,8 +126,7 @@ def gradients(net: Network, at: Layout, labels: np.ndarray, weights: np.ndarray)
             grad.hidden[:, unit] += slope * features[chunk]
             grad.hidden_bias[unit] += slope
             start = at.halves[at.chunks[chunk]]
-            last = at.chunks[chunk] + 1 + at.paired[chunk]
-            stop = at.halves[last] if last < len(at.halves) else len(at.data) - WIDTH + 1
+            stop = at.stops[at.chunks[chunk] + at.paired[chunk]]
             places = start + answers(net, at.data[start : stop + WIDTH - 1]).argmax(axis=0)
             back = np.where(features[chunk] > 0, slope * net.hidden[:, unit], 0)
             grad.filter_bias[:] += back
