@@ -219,7 +219,7 @@ def repeated_places(docs: DataFrame, size: int, sorted_pieces: int = SORTED_PIEC
     different = stored(different.select("anchor", "piece", "copies", "at.*"), "pieces")
     # an anchor with very many pieces is spread over several tasks
     salted = different.withColumn("salt", F.pmod("piece", F.lit(SALTS)))
-    sizes = salted.groupBy("anchor").agg(F.count("*").alias("n")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    sizes = salted.groupBy("anchor").agg(F.count("*").alias("n")).withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     different = salted.join(sizes, ["anchor", "salt"])
     wanted = different.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "piece", "copies", "n", "begin", "windows")).alias("wanted"))
     texts = docs.select(*identity(docs), F.col("text").cast("binary").alias("text")).join(wanted, ["doc_id", "text_hash"])
