@@ -107,3 +107,57 @@ def label_for_ml(ml_rows: DataFrame) -> DataFrame:
         "inferred_country",
         country_for_ml(F.col("inferred_country"), F.col("country")).alias("country_for_ml"),
     )
+
+
+def keyword_hits(texts: DataFrame, rules: Rules, first_match: bool) -> DataFrame:
+    """(label, keyword, inside_only, decisive) for every keyword found in each lower-cased ``_lc``.
+
+    ``inside_only``: a letter, digit or underscore touches every occurrence, as
+    with 'ai' in 'said'. ``decisive``: the text would get another label without
+    this keyword, so its label is the text's own and cannot spare a hit.
+    """
+    word = r"[\p{L}\p{N}_]"
+
+    def hit(rank: int, label: str, keyword: str) -> Column:
+        alone = F.col("_lc").rlike(rf"(?<!{word})\Q{keyword}\E(?!{word})")
+        return F.when(F.contains("_lc", F.lit(keyword)), F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), (~alone).alias("inside_only")))
+
+    every = [hit(rank, label, keyword) for rank, (label, keywords) in enumerate(rules.items()) for keyword in keywords]
+    found = texts.select(F.array_compact(F.array(*every)).alias("_hits")).where(F.size("_hits") > 0)
+
+    def missing(rank: int) -> Column:  # fewest first, so more hits are less
+        return (-F.size(F.filter("_hits", lambda h: h["rank"] == rank))).alias("score")
+
+    order = (lambda rank: F.signum(missing(rank)).cast("int").alias("score")) if first_match else missing
+    scored = found.select("_hits", F.array_sort(F.array(*(F.struct(order(rank), F.lit(rank).alias("rank"), missing(rank).alias("hits")) for rank in range(len(rules))))).alias("_labels"))
+    best, second = F.col("_labels")[0], F.col("_labels")[1]
+    if first_match:
+        needed = best["hits"] == -1
+    else:
+        needed = (best["score"] == -1) | (F.struct(second["score"], second["rank"]) < F.struct((best["score"] + 1).alias("score"), best["rank"]))
+    judged = scored.select("_hits", best["rank"].alias("_best"), needed.alias("_needed"))
+    return judged.select(F.inline("_hits"), "_best", "_needed").select("label", "keyword", "inside_only", ((F.col("rank") == F.col("_best")) & F.col("_needed")).alias("decisive"))
+
+
+def keyword_rule_audit(clean: DataFrame) -> DataFrame:
+    """(rule_set, label, keyword, articles, inside_only, decisive) for every keyword of the three rule sets.
+
+    ``articles`` counts the articles with the keyword; the other two count those
+    in which it only stands inside words, and those whose label hangs on it.
+    """
+    plain, composed = (text(F.col("title"), F.col("description")) for text in (title_and_description, compose_text))
+    sets = [
+        ("label_category", CATEGORY_RULES, plain, False),
+        ("label_country_scored", SCORED_COUNTRY_RULES, composed, False),
+        ("label_first_match_country", FIRST_MATCH_COUNTRY_RULES, plain, True),
+    ]
+    keywords = [(name, label, keyword) for name, rules, _, _ in sets for label, words in rules.items() for keyword in words]
+    listed = clean.sparkSession.createDataFrame(keywords, "rule_set string, label string, keyword string")
+    rows = listed.select("*", *(F.lit(0).cast("long").alias(name) for name in ("articles", "inside_only", "decisive")))
+    for name, rules, text, first_match in sets:
+        hits = keyword_hits(_lowered(clean, text), rules, first_match)
+        counts = hits.groupBy(F.lit(name).alias("rule_set"), "label", "keyword").agg(
+            F.count(F.lit(1)).alias("articles"), F.count_if("inside_only").alias("inside_only"), F.count_if("decisive").alias("decisive")
+        )
+        rows = rows.unionByName(counts)
+    return rows.groupBy("rule_set", "label", "keyword").agg(*(F.sum(name).alias(name) for name in ("articles", "inside_only", "decisive")))

@@ -54,3 +54,8 @@ def label_articles_for_ml_job(spark: SparkSession, tables_dir: str, out_path: st
     """Write the labelled table once, for every dashboard panel to read."""
     sinks.write_table(labelled_articles(spark, tables_dir), out_path)
     return spark.read.parquet(out_path)
+
+
+def keyword_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each keyword of the labelling rules hits, and how many labels hang on it."""
+    return labelling.keyword_rule_audit(sinks.stored(cleaned_articles(spark, tables_dir, TEXT), "texts"))

@@ -26,6 +26,11 @@ def country_co_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.country_co_mentions(cleaned_articles(spark, tables_dir, ["title", "description", "published_at"]))
 
 
+def news_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a country was in the news far more than in the week before, with the title terms that explain it."""
+    return trends.news_spikes(cleaned_articles(spark, tables_dir, ["title", "description", "published_at"]))
+
+
 def backtest_daily_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Replay the daily forecast of every category from past Sundays, beside what happened.
 
