@@ -114,10 +114,16 @@ _CLEANED = {
 }
 
 
+def clean_firsts(first_per_url: DataFrame, columns) -> DataFrame:
+    """The cleaning steps after deduplication, for rows that are already one per URL: ``columns``, among them published_at."""
+    return _finish_clean(_sentinels_to_null(first_per_url), columns)
+
+
 def _finish_clean(first_per_url: DataFrame, columns) -> DataFrame:
     kept = first_per_url.where(F.col("title").isNotNull() & F.col("url").isNotNull())
+    others = [c for c in columns if c not in CLEAN_COLUMNS]
     filled = kept.select(
-        *[(_CLEANED[c]() if c in _CLEANED else F.col(c)).alias(c) for c in CLEAN_COLUMNS if c in kept.columns]
+        *[(_CLEANED[c]() if c in _CLEANED else F.col(c)).alias(c) for c in CLEAN_COLUMNS if c in kept.columns], *others
     )
     return filled.where(F.col("published_at").isNotNull()).select(*columns)
 
