@@ -148,8 +148,8 @@ def text_counts(text: Column) -> Column:
     return counts(text)
 
 
-def failed_filters(docs: DataFrame) -> DataFrame:
-    """(part, failed, good, bad, n): documents by language, failed filters and labels.
+def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(part, failed, good, bad, n): documents (doc_id, part, text) by language, failed filters and labels (doc_id, good, bad).
 
     ``failed`` has the letters of the filters.
     """
@@ -162,8 +162,9 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     ]
     failed = F.concat(*(F.when(test, name).otherwise("") for name, test in zip(FILTERS, tests)))
     content = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "part", "good", "bad", F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b"), text_counts(F.col("text")).alias("counts"))
-    rows = rows.select("doc_id", "part", "good", "bad", "a", "b", failed.alias("failed"))
+    names = F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b")
+    judged = docs.select("doc_id", "part", *names, text_counts(F.col("text")).alias("counts")).select("doc_id", "part", "a", "b", failed.alias("failed"))
+    rows = judged.join(labels, "doc_id", "left").fillna(0, ["good", "bad"])
 
     # of the documents with one text, only those with the smallest id are no copies
     same = ["a", "b", "part", "good", "bad", "failed"]
@@ -196,8 +197,7 @@ def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     known = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("bad"))
-    parts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")).join(known, "doc_id", "left").fillna(0, ["good", "bad"])
-    counted = stored(failed_filters(parts), "failures")
+    counted = stored(failed_filters(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")), known), "failures")
 
     orders = F.lit(["".join(order) for order in permutations(FILTERS)])
     each = counted.withColumn("filter_order", F.explode(orders)).select("*", F.posexplode(F.split("filter_order", "")).alias("earlier", "own"))
