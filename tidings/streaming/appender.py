@@ -7,42 +7,46 @@ with unseen URLs are appended; priority inside a batch is that of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
 from ..operators.cleaning import scan_feed_files
-from ..schema import LANDED_TEXT_COLUMNS
+from ..schema import HISTORY_TEXT_COLUMNS, LANDED_TEXT_COLUMNS
 from ..session import new_work_folder
-from ..sources import tables
-from ..sources.sinks import stored
 from ..sources.tables import with_csv_nulls
-from .source import read_before, run_to_end, stream_table, write_batch
+from .source import read_before, run_to_end, stream_table, with_first_seen, write_batch
 
-_STATE_SCHEMA = ", ".join(f"{c} string" for c in history.OUTPUT_COLUMNS)
+_ADDED_SCHEMA = ", ".join(f"{c} string" for c in history.OUTPUT_COLUMNS) + ", is_new boolean"
+ORDER = ("_feed", "_file", "_row")
+ALL_FILES = 2**31 - 1
 
 
 def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the accumulation stream over ``tables_dir`` with state in ``work_dir``.
 
-    ``work_dir/added`` holds the rows each batch appended; ``work_dir/checkpoint``
-    the stream progress. Rerunning with the same ``work_dir`` resumes.
-    Returns the accumulated table: history rows plus appended rows (is_new).
+    The history arrives whole with the first batch and comes before all landed
+    rows, so its URLs are known from the start. ``work_dir/added`` holds the
+    rows each batch appended; ``work_dir/checkpoint`` the progress and the known
+    URLs. Rerunning with the same ``work_dir`` resumes. Returns the accumulated
+    table: history rows plus appended rows (is_new).
     """
     added_path = f"{work_dir}/added"
-    # The stored history is reduced to one row per URL once per run of the
-    # stream, not once per micro-batch.
-    known_history = stored(history.history_firsts(tables.article_history(spark, tables_dir)), "history")
+    values = [c for c in history.OUTPUT_COLUMNS if c != "url"]
+
+    def ranked(rows: DataFrame, *place: Column) -> DataFrame:
+        return rows.select("url", *(column.alias(name) for column, name in zip(place, ORDER)), *values)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = scan_feed_files(with_csv_nulls(batch, LANDED_TEXT_COLUMNS))
-        earlier = read_before(spark, added_path, batch_id, _STATE_SCHEMA)
-        known = known_history.select("url").unionByName(earlier.select("url"))
-        write_batch(history.new_articles(known, rows), added_path, batch_id)
-
-    run_to_end(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger), process, f"{work_dir}/checkpoint")
-    added = read_before(spark, added_path, 1 << 62, _STATE_SCHEMA)
-    return known_history.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+        fresh = batch.where("is_fresh").select("url", *(F.col(f"first.{c}") for c in values), (F.col("first._feed") >= 0).alias("is_new"))
+        write_batch(fresh, added_path, batch_id)
+
+    stored = with_csv_nulls(stream_table(spark, tables_dir, "article_history", ALL_FILES), HISTORY_TEXT_COLUMNS)
+    landed = scan_feed_files(with_csv_nulls(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger), LANDED_TEXT_COLUMNS))
+    known = ranked(stored, F.lit(-1), F.lit(""), F.col("row_pos"))
+    rows = known.unionByName(ranked(landed, history.feed_priority(), F.col("file_path"), F.col("line_no")))
+    run_to_end(with_first_seen(rows, "url", ORDER), process, f"{work_dir}/checkpoint", "update")
+    return read_before(spark, added_path, 1 << 62, _ADDED_SCHEMA)
 
 
 def stream_append_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming reads of stored tables and the micro-batch state folders.
 
-Every stream job keeps its state as Parquet tables partitioned by micro-batch
-id under one work folder in the shared checkpoint area. A batch writes only
+The URLs that a stream has seen are keyed state in Spark's state store. What a
+stream job puts out is kept as Parquet tables partitioned by micro-batch id under one work folder in the shared checkpoint area. A batch writes only
 its own partition, with dynamic partition overwrite, and reads the state of
 earlier batches only, so a batch replayed after a restart produces and
 rewrites exactly the same rows: each landed row is applied once. The only
@@ -12,6 +12,7 @@ folder.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from ..sources import sinks
 from ..sources.tables import table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stored table read as a stream of its files, oldest first.
@@ -53,16 +57,32 @@ def read_before(spark: SparkSession, state_path: str, batch_id: int, schema: str
     return read_state(spark, state_path, schema).where(F.col("batch") < batch_id).drop("batch")
 
 
-def run_to_end(stream_df: DataFrame, process, checkpoint_path: str) -> None:
+def with_first_seen(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """A stream of ``key`` and ``first``, its first row ever seen, with ``is_fresh``: whether that was in the current batch.
+
+    Of the rows of one batch, the first by ``order`` counts. The keys live in
+    Spark's state store, which a batch asks only for its own keys, so its cost
+    doesn't depend on how many were seen before. All rows of a batch carry the
+    batch's time, also when it is replayed.
+    """
+    payload = [c for c in rows.columns if c not in (key, *order)]
+    timed = rows.withColumn("_at", F.current_timestamp())
+    seen = timed.groupBy(key).agg(F.min(F.struct("_at", *order, *payload)).alias("first"), F.max("_at").alias("_last"))
+    return seen.select(key, "first", (F.col("first._at") == F.col("_last")).alias("is_fresh"))
+
+
+def run_to_end(stream_df: DataFrame, process, checkpoint_path: str, mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop.
 
     A later run with the same checkpoint resumes after the last committed
-    batch.
+    batch. Keyed state is kept in RocksDB, on disk rather than in memory.
     """
-    query = (
-        stream_df.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    conf = stream_df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = stream_df.writeStream.foreachBatch(process).outputMode(mode)
+        query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
     query.awaitTermination()
