@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.llm import line_dedup, page_text, quality, url_filter
+from tidings.llm import decontamination, line_dedup, page_text, quality, url_filter
 from tidings.llm.decontamination import with_leaks
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
@@ -93,6 +93,18 @@ def test_leaks_are_found_in_any_order(spark):
     assert with_leaks(docs(spark, rows), benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_common_phrases_cost_no_tiling_and_lose_no_leak(monkeypatch):
+    monkeypatch.setattr(decontamination, "MATCHES_AT_ONCE", 100)
+    tiled = []
+    greedy = decontamination.greedy_tiles
+    monkeypatch.setattr(decontamination, "greedy_tiles", lambda *hits: tiled.append(1) or greedy(*hits))
+    items = ["which of the following is " + " ".join(words(12, i)) for i in range(300)]
+    seeds = decontamination.benchmark_seeds(pa.table({"item_id": range(300), "text": items}), 5)
+    texts = [f"which of the following is number {i}" for i in range(20)] + [items[7], None, " ".join(items[8].split()[6:])]
+    found = list(decontamination.text_leaks(pa.array(texts), seeds, 0.5))
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[]] * 20 + [[7], [], [8]] and len(tiled) == 2
+
+
 def test_short_benchmark_items_are_found_whole(spark):
     rows = [(1, "Quiz: who wrote  HAMLET? Who wrote Hamlet?"), (2, "Who wrote about Hamlet"), (3, "Hamlet"), (4, None), (5, "who wrote")]
     items = [(7, "Who wrote Hamlet?"), (8, "?!"), (9, " ".join(words(20, 1)))]

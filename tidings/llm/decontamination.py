@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from .words import PUNCTUATION, split_words, text_blocks, windows
+from .words import PUNCTUATION, TextBlock, Words, split_words, text_blocks, windows
 
 BLOCK_CHARS = 8 << 20
+MATCHES_AT_ONCE = 1 << 20
 LEAK_TYPE = "array<struct<item_id:bigint,n_matched:int,coverage:double,spans:array<struct<begin:int,end:int>>>>"
 _ARROW_LEAKS = pa.list_(
     pa.struct(
@@ -95,6 +96,25 @@ def greedy_tiles(text_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tu
     return tiles
 
 
+def row_slices(rows: np.ndarray, counts: np.ndarray) -> Iterator[slice]:
+    """Slices of hits with at most MATCHES_AT_ONCE matches together; the hits of a row stay together."""
+    borders = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows))
+    matches = np.append(0, np.cumsum(counts))[borders]
+    row = 0
+    while row < len(borders) - 1:
+        stop = max(row + 1, int(np.searchsorted(matches, matches[row] + MATCHES_AT_ONCE, side="right")) - 1)
+        yield slice(borders[row], borders[stop])
+        row = stop
+
+
+def text_spans(block: TextBlock, words: Words, row: int, tiles: list[tuple[int, int, int]]) -> list[dict[str, int]]:
+    """Where tiles lie in a text, in code points."""
+    start = block.offsets[row]
+    text = block.data[start : block.offsets[row + 1]]
+    chars = np.append(0, np.cumsum((text & 0xC0) != 0x80))  # code points before each byte
+    return [{"begin": int(chars[words.begins[t] - start]), "end": int(chars[words.ends[t + n - 1] - start])} for t, _, n in sorted(tiles)]
+
+
 def text_leaks(texts: pa.Array, benchmark: list[Seeds], min_coverage: float) -> Iterator[list[dict]]:
     """For each text, the benchmark items of which tiles cover at least ``min_coverage``."""
     for block in text_blocks(texts):
@@ -105,24 +125,25 @@ def text_leaks(texts: pa.Array, benchmark: list[Seeds], min_coverage: float) ->
             low = np.searchsorted(seeds.hashes, hashes, side="left")
             hits = np.flatnonzero(full & (seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == hashes))
             counts = np.searchsorted(seeds.hashes, hashes[hits], side="right") - low[hits]
-            at = np.repeat(hits, counts)
-            seed = np.repeat(low[hits] - (np.cumsum(counts) - counts), counts) + np.arange(len(at))
-            order = np.lexsort((seeds.items[seed], words.rows[at]))
-            at, seed = at[order], seed[order]
-            pairs = np.flatnonzero(np.diff(words.rows[at], prepend=-1) | np.diff(seeds.items[seed], prepend=-1))
-            for begin, end in zip(pairs, np.append(pairs[1:], len(at))):
-                item = seeds.items[seed[begin]]
-                tiles = greedy_tiles(at[begin:end], seeds.places[seed[begin:end]], seeds.size)
-                matched = sum(n for _, _, n in tiles)
-                if matched >= min_coverage * seeds.lengths[item]:
-                    row = words.rows[at[begin]]
-                    text = block.data[block.offsets[row] : block.offsets[row + 1]]
-                    chars = np.append(0, np.cumsum((text & 0xC0) != 0x80))  # code points before each byte
-                    spans = [
-                        {"begin": int(chars[words.begins[t] - block.offsets[row]]), "end": int(chars[words.ends[t + n - 1] - block.offsets[row]])}
-                        for t, _, n in sorted(tiles)
-                    ]
-                    found[row].append({"item_id": int(seeds.ids[item]), "n_matched": matched, "coverage": matched / int(seeds.lengths[item]), "spans": spans})
+            for part in row_slices(words.rows[hits], counts):
+                at = np.repeat(hits[part], counts[part])
+                seed = np.repeat(low[hits[part]] - (np.cumsum(counts[part]) - counts[part]), counts[part]) + np.arange(len(at))
+                order = np.lexsort((seeds.places[seed], seeds.items[seed], words.rows[at]))
+                at, seed = at[order], seed[order]
+                items, places = seeds.items[seed], seeds.places[seed]
+                pairs = np.flatnonzero(np.diff(words.rows[at], prepend=-1) | np.diff(items, prepend=-1))
+                ends = np.append(pairs[1:], len(at))
+                # tiles can't cover more of an item than its seeds do, so a phrase that many items share goes no further
+                covers = np.minimum(np.diff(places, append=0), seeds.size)
+                covers[ends - 1] = seeds.size
+                hopeful = np.add.reduceat(covers, pairs) >= min_coverage * seeds.lengths[items[pairs]]
+                for begin, end in zip(pairs[hopeful], ends[hopeful]):
+                    tiles = greedy_tiles(at[begin:end], places[begin:end], seeds.size)
+                    row, length = words.rows[at[begin]], int(seeds.lengths[items[begin]])
+                    matched = sum(n for _, _, n in tiles)
+                    if matched >= min_coverage * length:
+                        spans = text_spans(block, words, row, tiles)
+                        found[row].append({"item_id": int(seeds.ids[items[begin]]), "n_matched": matched, "coverage": matched / length, "spans": spans})
         yield from found
 
 
