@@ -1,4 +1,9 @@
-"""Prepares a document table for language-model training, stage by stage."""
+"""Prepares a document table for language-model training, stage by stage.
+
+Every stage takes tables with null texts, repeated rows and no rows at all. A
+null text reads as an empty one. Rows that repeat a doc_id are one document:
+they stay or go together.
+"""
 
 from __future__ import annotations
 
