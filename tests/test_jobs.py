@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import landed, row
 from tidings.plans import explore, history, landing
 from tidings.sources import sinks
 
@@ -62,3 +63,18 @@ def test_export_holds_the_selected_articles(spark, data_root, scratch):
     shown = explore.display_articles(spark, folder).where("source_system = 'GDELT'")
     assert exported.drop("fetched_at").columns == shown.columns
     assert sorted(exported.drop("fetched_at").collect()) == sorted(shown.collect())
+
+
+def test_results_keep_texts_with_line_breaks(spark, scratch):
+    rows = [("two\nlines", " outer "), ('say "so", twice\\', "N/A")]
+    tables = {"report": spark.createDataFrame(rows, "title string, note string"), "metrics": spark.createDataFrame([(0.5,)], "accuracy double")}
+    sinks.write_results(tables, scratch)
+    found = sinks.read_results(spark, scratch, ["report", "metrics"])
+    assert sorted(map(tuple, found["report"].collect())) == sorted(rows) and found["metrics"].first().accuracy == 0.5
+
+
+def test_scanning_only_earlier_outputs_is_an_error(spark, scratch):
+    rows = [row("landing/2026-04-01/cleaned_news.csv", 1, "u1"), row("landing/old_combined.csv", 1, "u2")]
+    landed(spark, rows).write.parquet(f"{scratch}/article_rows.parquet")
+    with pytest.raises(ValueError):
+        landing.scan_feed_files(spark, scratch)

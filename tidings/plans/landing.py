@@ -42,8 +42,13 @@ def cleaned_articles(spark: SparkSession, tables_dir: str, columns=CLEAN_COLUMNS
 
 
 def scan_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed feed-file row, tagged with its feed and conformed to 12 columns."""
-    return scanned_rows(spark, tables_dir)
+    """Every landed feed-file row, tagged with its feed and conformed to 12 columns.
+
+    Without any row, also when all files are named like earlier outputs, this is an error.
+    """
+    scanned = scanned_rows(spark, tables_dir)
+    sinks.require_rows(scanned, "no landed feed rows to scan")
+    return scanned
 
 
 def merge_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

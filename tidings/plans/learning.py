@@ -65,7 +65,9 @@ def top_terms_by_category(spark: SparkSession, tables_dir: str, k: int = 10) ->
     The labelled documents feed the category sizes and the term extraction,
     so they are written once for the job.
     """
-    docs = sinks.stored(labelled_articles(spark, tables_dir).select("url", "text", "category"), "labelled")
+    # numbers stand for the URLs, which every term of a document would repeat
+    number = F.monotonically_increasing_id().alias("url")
+    docs = sinks.stored(labelled_articles(spark, tables_dir).select(number, "text", "category"), "labelled")
     return terms.top_terms_by_key(docs, "category", k)
 
 

@@ -117,19 +117,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_results(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write named result tables under ``out_dir``: metrics as JSON, the rest as CSV."""
+    """Write named result tables under ``out_dir``: metrics as JSON, the rest as CSV that keeps texts as they are."""
     for name, df in tables.items():
-        fmt = "json" if name.endswith("metrics") else "csv"
-        write_table(df.coalesce(1), f"{out_dir.rstrip('/')}/{name}", fmt=fmt)
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if name.endswith("metrics"):
+            write_table(df.coalesce(1), path, fmt="json")
+        else:
+            df.coalesce(1).write.options(**EXPORT_CSV).csv(path)
 
 
 def read_results(spark: SparkSession, out_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read result tables written by ``write_results`` back for display."""
+    """Read result tables written by ``write_results`` back for display; values of CSV tables are text."""
     found = {}
     for name in names:
         path = f"{out_dir.rstrip('/')}/{name}"
-        if name.endswith("metrics"):
-            found[name] = spark.read.json(path)
-        else:
-            found[name] = spark.read.option("header", True).option("escape", '"').csv(path)
+        found[name] = spark.read.json(path) if name.endswith("metrics") else spark.read.options(**EXPORT_CSV).csv(path)
     return found
