@@ -154,6 +154,17 @@ def test_token_ids_are_the_library_s_own():
     assert decode(pieces, ids, counts) == [t or "" for t in texts]
 
 
+def test_models_of_another_kind_are_refused(scratch):
+    model_format = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = model_format.ModelProto.FromString(file.read())
+    model.trainer_spec.model_type = model_format.TrainerSpec.UNIGRAM
+    with open(f"{scratch}/unigram.model", "wb") as file:
+        file.write(model.SerializeToString())
+    with pytest.raises(ValueError):
+        load_pieces(f"{scratch}/unigram.model")
+
+
 def test_tokens_are_checked_in_one_pass(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = docs(spark, [(1, None), (2, ""), (3, " a  b\0ü "), (4, "under▁score")]).withColumn("restored", F.lit("z"))

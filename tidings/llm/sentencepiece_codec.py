@@ -120,10 +120,13 @@ def text_hash(text: str) -> np.uint64:
 
 @cache
 def load_pieces(path: str) -> Pieces:
-    """Read a BPE model file and work out which two parts each piece is merged from."""
+    """Read a BPE model file and work out which two parts each piece is merged from; other kinds of models are an error."""
     import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as model_format
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if model_format.ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type != model_format.TrainerSpec.BPE:
+        raise ValueError(f"not a byte-pair model: {path}")
     count = model.get_piece_size()
     texts = [model.id_to_piece(i) for i in range(count)]
     plain = np.array([not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in range(count)])
