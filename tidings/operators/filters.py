@@ -88,10 +88,11 @@ def filter_date_range(df: DataFrame, start: dt.date | None, end: dt.date | None,
 def filter_focus_countries(df: DataFrame, focus: Sequence[str] = FOCUS_COUNTRIES) -> DataFrame:
     """Rows of the focus countries, or all rows when no focus country is present.
 
-    Whether any focus row exists is one bounded probe (at most one row read).
+    Whether any focus row exists is decided when the query runs, not while it is planned.
     """
-    focused = df.where(F.col("country").isin(*focus))
-    return df if focused.isEmpty() else focused
+    focused = F.coalesce(F.col("country").isin(*focus), F.lit(False))
+    present = df.select(F.coalesce(F.max(focused), F.lit(False))).scalar()
+    return df.where(focused | ~present)
 
 
 def keep_top_keys(df: DataFrame, col: str = "country", k: int = 5) -> DataFrame:

@@ -89,8 +89,10 @@ def tfidf_weights(
         rank = F.row_number().over(Window.partitionBy(*key_cols).orderBy(*by_total))
         vocab = vocab.withColumn("_r", rank).where(F.col("_r") <= max_features).drop("_r")
     idf = F.log((F.lit(1.0) + F.col("_N")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)
-    # written first, so that its size is known: a small vocabulary is broadcast and the terms stay where they are
-    vocab = stored(vocab.select(*key_cols, "term", idf.alias("_idf")), "vocabulary")
+    vocab = vocab.select(*key_cols, "term", idf.alias("_idf"))
+    if key_cols or max_features is None:
+        # written first, so that its size is known: a small vocabulary is broadcast and the terms stay where they are
+        vocab = stored(vocab, "vocabulary")
     raw = terms.join(vocab, [*key_cols, "term"]).withColumn("_w", F.col("tf") * F.col("_idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*key_cols, "url")))
     return raw.select(*key_cols, "url", "term", (F.col("_w") / norm).alias("weight"))

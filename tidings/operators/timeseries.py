@@ -68,14 +68,15 @@ def top_country_trends(clean: DataFrame, k: int = 5) -> DataFrame:
     """Daily counts of the k most frequent countries, zero-filled on their active days.
 
     Days are those on which any of the k countries has an article; each such
-    day gets a row for each of the k countries. Only the k country names (a
-    parameter-sized list) are read back to build the grid.
+    day gets a row for each of the k countries. The k names are one small array,
+    found when the query runs.
     """
     per_day = _dated(clean).groupBy("country", "date").agg(F.count(F.lit(1)).alias("articles"))
     totals = per_day.groupBy("country").agg(F.sum("articles").alias("_n"))
-    top = [r.country for r in totals.orderBy(F.col("_n").desc(), F.col("country").asc_nulls_last()).limit(k).collect()]
-    kept = per_day.where(F.col("country").isin(*top)) if top else per_day.limit(0)
-    grid = kept.select("date").distinct().select("date", F.explode(F.array(*[F.lit(c) for c in top] or [F.lit(None).cast("string")])).alias("country"))
+    best = totals.orderBy(F.col("_n").desc(), F.col("country").asc_nulls_last()).limit(k)
+    top = best.select(F.collect_list("country")).scalar()
+    kept = per_day.where(F.array_contains(top, F.col("country")))
+    grid = kept.select("date").distinct().select("date", F.explode(top).alias("country"))
     filled = grid.join(kept, ["date", "country"], "left")
     return filled.select("date", "country", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"))
 
