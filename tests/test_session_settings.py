@@ -7,7 +7,9 @@ import os
 import pytest
 
 from tests.compare import assert_same, duckdb_over
-from tidings.plans import explore, landing, learning, series, serving, sql
+from tidings.plans import explore, landing, learning, series, serving, sql, trends
+from tidings.session import released_work
+from tidings.sources.sinks import path_exists, stored
 
 SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
@@ -18,6 +20,8 @@ SETTINGS = {
 
 JOBS = {
     "clean_articles": landing.clean_articles,
+    "country_co_mentions": trends.country_co_mentions,
+    "export_filtered_articles": explore.export_filtered_articles,
     "daily_counts": series.daily_counts,
     "weekly_counts": explore.weekly_counts,
     "filter_date_range": explore.filter_date_range,
@@ -52,3 +56,15 @@ def test_class_filter_without_adaptive_execution(other_session, data_root):
     rows = learning.keep_supported_classes(other_session, folder)
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     assert counts and min(counts.values()) >= 5
+
+
+def test_work_folders_are_removed_after_their_block(spark):
+    with released_work(spark):
+        kept = stored(spark.range(3), "outer")
+        with released_work(spark):
+            inner = stored(spark.range(5), "inner")
+            assert inner.count() == 5
+        assert kept.count() == 3 and not path_exists(spark, inner.inputFiles()[0])
+        left = kept.inputFiles()[0]
+    after = stored(spark.range(2), "after")
+    assert not path_exists(spark, left) and after.count() == 2

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# For every open ``released_work`` block, the folders made since it began.
+_made_in_blocks: list[list[str]] = []
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/tidings-{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/tidings-{purpose}-{uuid.uuid4().hex[:12]}"
+    for made in _made_in_blocks:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def released_work(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the work folders that jobs made inside it.
+
+    A job's result may read its work folders, so use or write it inside the block:
+
+        with released_work(spark):
+            top_terms_by_category(spark, tables_dir).write.parquet(path)
+
+    Only folders made by this process inside the block are removed.
+    """
+    made: list[str] = []
+    _made_in_blocks.append(made)
+    try:
+        yield
+    finally:
+        _made_in_blocks[:] = [other for other in _made_in_blocks if other is not made]
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
