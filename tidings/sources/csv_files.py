@@ -54,6 +54,8 @@ def read_landed_csv(spark: SparkSession, root: str, require_rows: bool = True) -
         .csv(root)
         .select(F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_id"), *positions)
     )
+    # parsed once; line numbers, headers and data are all found in the stored rows
+    raw = sinks.stored(raw, "landed-csv")
     firsts = raw.groupBy("file_path").agg(F.min("_id").alias("_first"))
     numbered = raw.join(firsts, "file_path").withColumn("_line", F.col("_id") - F.col("_first"))
     headers = numbered.where(F.col("_line") == 0).select(
