@@ -45,3 +45,10 @@ def test_no_task_sorts_the_whole_vocabulary(spark):
 def test_top_terms_skip_small_categories(spark):
     top = terms.top_terms_by_key(documents(spark), "category", k=1, min_docs=2).collect()
     assert [(r.category, r.rank, r.term) for r in top] == [("a", 1, "storm")]
+
+
+def test_tasks_grow_with_the_length_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(terms, "PARTITION_CHARACTERS", 10)
+    texts = spark.createDataFrame([(str(i), "word " * 20) for i in range(10)], "url string, text string")
+    assert terms.ngram_terms(texts).rdd.getNumPartitions() == 100
+    assert terms.ngram_terms(texts.limit(0)).count() == 0
