@@ -11,7 +11,7 @@ from tidings.plans import history as history_plans
 from tidings.operators import timeseries
 from tidings.plans.landing import cleaned_articles
 from tidings.plans import feeds
-from tidings.streaming import appender, daily, responses
+from tidings.streaming import appender, daily, responses, source
 
 
 def _split_table(src_dir: str, dst_dir: str, name: str, parts: int, order=(("file_path", "ascending"), ("line_no", "ascending"))) -> None:
@@ -68,3 +68,19 @@ def test_response_stream_equals_batch_when_runs_span_batches(spark, data_root, s
     assert streamed == sorted(tuple(r) for r in batch.collect())
     again = sorted(tuple(r) for r in responses.response_stream_job(spark, tables, work).select(*cols).collect())
     assert again == streamed
+
+
+def test_small_files_share_a_batch(spark, data_root, scratch, monkeypatch):
+    tables = os.path.join(scratch, "tables")
+    _split_table(os.path.join(data_root, "sf0.001"), tables, "article_rows", 4)
+    sizes = []
+
+    def run(name):
+        rows = source.stream_table(spark, tables, "article_rows", None)
+        source.run_to_end(rows, lambda batch, _: sizes.append(batch.count()), f"{scratch}/{name}")
+
+    run("together")
+    assert sizes == [spark.read.parquet(f"{tables}/article_rows.parquet").count()]
+    monkeypatch.setattr(source, "BATCH_BYTES", 1)
+    run("apart")
+    assert len(sizes) == 5 and sum(sizes[1:]) == sizes[0]

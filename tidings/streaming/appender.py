@@ -22,7 +22,7 @@ ORDER = ("_feed", "_file", "_row")
 ALL_FILES = 2**31 - 1
 
 
-def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the accumulation stream over ``tables_dir`` with state in ``work_dir``.
 
     The history arrives whole with the first batch and comes before all landed
@@ -51,4 +51,4 @@ def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_f
 
 def stream_append_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed rows into a fresh history copy and return the accumulated table."""
-    return append_stream_job(spark, tables_dir, new_work_folder(spark, "append-stream"))
+    return append_stream_job(spark, tables_dir, new_work_folder(spark, "append-stream"), None)

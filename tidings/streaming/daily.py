@@ -32,7 +32,7 @@ def copy_outcomes(rows: DataFrame) -> DataFrame:
     return merge_candidates(scan_feed_files(rows)).select("url", *INGEST_ORDER, F.when(title.isNotNull(), utc_date(published)).alias("date"))
 
 
-def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the daily-count stream with state in ``work_dir``; return the daily table."""
     increments_path = f"{work_dir}/increments"
     daily_path = f"{work_dir}/daily"
@@ -55,4 +55,4 @@ def daily_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_fi
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed rows and return the up-to-date daily counts."""
-    return daily_stream_job(spark, tables_dir, new_work_folder(spark, "daily-stream"))
+    return daily_stream_job(spark, tables_dir, new_work_folder(spark, "daily-stream"), None)

@@ -27,7 +27,7 @@ CANDIDATE_SCHEMA = (
 )
 
 
-def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the response stream with state in ``work_dir``; return the combined snapshot."""
     landed_path = f"{work_dir}/landed"
     candidates_path = f"{work_dir}/candidates"
@@ -60,4 +60,4 @@ def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max
 
 def stream_ingest_feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed responses and return the per-feed article snapshot rows."""
-    return response_stream_job(spark, tables_dir, new_work_folder(spark, "response-stream"))
+    return response_stream_job(spark, tables_dir, new_work_folder(spark, "response-stream"), None)
