@@ -39,3 +39,10 @@ def test_machine_meets_the_optimality_conditions():
         np.array([0, 1]), np.array([1.0, 1.0]), np.array([0, 1, 2]), np.array([0, 1]), np.array([100.0, 100.0]), 2, passes=200, tolerance=1e-9
     )
     assert np.allclose(weights, [[1, -1], [-1, 1], [0, 0]], atol=1e-6)
+
+
+def test_weights_are_not_broadcast(spark, scratch):
+    rows = headlines(spark, 80)
+    term_classifier.train_term_classifier(rows).save(f"{scratch}/model")
+    plan = term_classifier.TermClassifier.load(spark, f"{scratch}/model").predict(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,6 +5,9 @@ of ``terms.tfidf_weights``. The rows are dealt at random into shares; a task
 fits the machine on one share by dual coordinate descent, all classes at once,
 and the mean of the shares' machines is the model. Rows that fit one share give
 the machine of all rows. Terms are known by their 64-bit hash.
+
+Tables with a row per term or text are merged, never broadcast: files of few
+megabytes can hold weights that take the driver hundreds.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ class TermClassifier:
         """``rows`` plus ``prediction`` (a training label, never null)."""
         numbered = stored(rows.withColumn("_id", F.monotonically_increasing_id()), "texts")
         counted = ngram_terms(numbered.select(F.col("_id").alias("url"), F.col(text).alias("text")))
-        found = counted.select("url", F.xxhash64("term").alias("term"), "tf").join(self.table, "term")
+        found = counted.select("url", F.xxhash64("term").alias("term"), "tf").join(self.table.hint("merge"), "term")
         value = F.col("tf") * F.col("idf")
         sums = [F.sum(value * F.col("weights")[k]).alias(f"_{k}") for k in range(len(self.labels))]
         scored = found.groupBy(F.col("url").alias("_id")).agg(F.sqrt(F.sum(value * value)).alias("_norm"), *sums)
@@ -77,7 +80,7 @@ class TermClassifier:
         labels = F.array(*map(F.lit, self.labels))
         best = scored.select("_id", F.get(labels, F.array_min(F.array(*scores))["rank"]).alias("prediction"))
         without_terms = self.labels[int(np.argmax(self.intercepts))]
-        return numbered.join(best, "_id", "left").drop("_id").fillna(without_terms, "prediction")
+        return numbered.join(best.hint("merge"), "_id", "left").drop("_id").fillna(without_terms, "prediction")
 
     def save(self, path: str) -> None:
         write_table(self.table, f"{path}/terms")
@@ -102,7 +105,7 @@ def train_term_classifier(train: DataFrame, min_df: int = 1, max_df: float = 1.0
     shares = max(1, math.ceil(total / share_rows))
     counted = stored(ngram_terms(rows).select("url", F.xxhash64("term").alias("term"), "tf"), "terms")
     idf = stored(inverse_frequencies(counted, min_df, max_df), "vocabulary")
-    vectors = weighted_terms(counted, idf).groupBy("url").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("values"))
+    vectors = weighted_terms(counted, idf.hint("merge")).groupBy("url").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("values"))
     # a share stands for all rows, so each of its rows may cost as much as the rows it stands for
     cost = {label: c * shares * (total / (len(labels) * n) if balanced else 1.0) for label, n in counts.items()}
     places = {label: k for k, label in enumerate(labels)}
@@ -124,11 +127,11 @@ def train_term_classifier(train: DataFrame, min_df: int = 1, max_df: float = 1.0
             keys = pa.array([*known[begin : begin + 10_000].tolist(), *([None] if begin + 10_000 >= len(weights) else [])], pa.int64())
             yield pa.record_batch([keys, pa.array(list(part), pa.list_(pa.float64()))], ["term", "weights"])
 
-    dealt = rows.select("url", "label").join(vectors, "url").select("label", "terms", "values", F.xxhash64(F.lit(42), "url").alias("_h"))
+    dealt = rows.select("url", "label").join(vectors.hint("merge"), "url").select("label", "terms", "values", F.xxhash64(F.lit(42), "url").alias("_h"))
     fitted = dealt.repartition(shares, "_h").drop("_h").mapInArrow(fit, "term bigint, weights array<double>")
     means = [(F.sum(F.col("weights")[k]) / shares).alias(f"_{k}") for k in range(len(labels))]
     machine = stored(fitted.groupBy("term").agg(*means).select("term", F.array(*(f"_{k}" for k in range(len(labels)))).alias("weights")), "machine")
     intercept = machine.where("term is null").first()
     if intercept is None:
         raise ValueError("no term of the training texts is in the vocabulary")
-    return TermClassifier(labels, list(intercept.weights), machine.join(idf.withColumnRenamed("_idf", "idf"), "term").select("term", "idf", "weights"))
+    return TermClassifier(labels, list(intercept.weights), machine.join(idf.withColumnRenamed("_idf", "idf").hint("merge"), "term").select("term", "idf", "weights"))
