@@ -52,3 +52,8 @@ def test_tasks_grow_with_the_length_of_the_texts(spark, monkeypatch):
     texts = spark.createDataFrame([(str(i), "word " * 20) for i in range(10)], "url string, text string")
     assert terms.ngram_terms(texts).rdd.getNumPartitions() == 100
     assert terms.ngram_terms(texts.limit(0)).count() == 0
+
+
+def test_terms_are_extracted_once(spark):
+    plan = terms.ngram_terms(documents(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
