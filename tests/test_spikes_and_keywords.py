@@ -74,3 +74,9 @@ def test_keyword_audit_matches_plain_python(spark):
                 changes = label_by_hand(text, rules, first_match) != label_by_hand(text, without, first_match)
                 counts = [counts[0] + 1, counts[1] + (not alone), counts[2] + changes]
         assert [row.articles, row.inside_only, row.decisive] == counts, row
+
+
+def test_each_keyword_is_looked_for_once(spark):
+    texts = spark.createDataFrame([("storm over gaza",)], "_lc string")
+    plan = labelling.keyword_hits(texts, CATEGORY_RULES, False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("contains(_lc") == 1
