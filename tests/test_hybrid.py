@@ -36,3 +36,23 @@ def test_hybrid_keeps_rule_countries_and_model_labels(spark, data_root, scratch)
     if trained["category"][0] == "trained":
         model = classifier.TextClassifier.load(f"{scratch}/models/category/model")
         assert {r.category for r in hybrid.select("category").distinct().collect()} <= set(model.labels)
+
+
+def test_articles_are_labelled_once_for_training_and_prediction(spark, data_root, monkeypatch):
+    calls = []
+    monkeypatch.setattr(learning, "labelled_articles", lambda *args: calls.append(1) or labelled_articles(*args))
+    learning.predict_hybrid(spark, os.path.join(data_root, "sf0.001"))
+    assert len(calls) == 1
+
+
+def test_large_classes_are_cut_before_they_come_together(spark, scratch):
+    # Made-up rows: one class of 400, one of 6 and one that is too small.
+    rows = [(f"u{i}", "text", "big" if i < 400 else "small" if i < 406 else "rare") for i in range(410)]
+    spark.createDataFrame(rows, "url string, text string, label string").write.parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows")
+    for n, expected in ((200, {"big": 200, "small": 6}), (3, {"big": 3, "small": 3})):
+        capped = learning.capped_classes(stored, n)
+        assert {r.label: r["count"] for r in capped.groupBy("label").count().collect()} == expected
+    plan = learning.capped_classes(stored, 200)._jdf.queryExecution().executedPlan().toString()
+    scan_side = plan[: plan.index("FileScan")]
+    assert "Partial" in scan_side[scan_side.rindex("Exchange") :]
