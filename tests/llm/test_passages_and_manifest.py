@@ -135,3 +135,10 @@ def test_filter_audit_of_odd_tables(spark):
     copies = filter_audit.filter_interactions(docs, none).where("filter_order = 'EABCD' and step = 1").first()
     assert (copies.kept, copies.removed) == (4, 1)
     assert filter_audit.filter_interactions(docs.limit(0), none).count() == 0
+
+
+def test_equal_windows_are_passed_on_once():
+    windows = {name: np.array(values) for name, values in {"a": [5, 2, 5, 5], "b": [1, 1, 1, 9], "copies": [1, 1, 2, 1], "begin": [0, 4, 8, 3]}.items()}
+    found = repeated_passages.counted_once(windows)
+    assert list(zip(found["a"], found["b"], found["copies"])) == [(2, 1, 1), (5, 1, 3), (5, 9, 1)]
+    assert found["begin"][0] == 4 and found["begin"][2] == 3

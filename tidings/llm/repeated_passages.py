@@ -6,7 +6,7 @@ meet; neighbouring windows share an anchor and travel as one piece. A piece that
 occurs twice repeats whole. Where different pieces share an anchor, their
 suffixes are sorted: equal windows then stand side by side. An anchor with very
 many different pieces has its windows compared by hash instead, which spreads
-them over all tasks.
+them over all tasks; a task passes each different window on once.
 """
 
 from __future__ import annotations
@@ -161,6 +161,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
+def counted_once(windows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """One row for each different window, named by its hashes ``a`` and ``b``, with the sum of ``copies`` and one of its places."""
+    order = np.lexsort((windows["b"], windows["a"]))
+    if not len(order):
+        return windows
+    a, b = windows["a"][order], windows["b"][order]
+    firsts = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+    return {name: values[order[firsts]] for name, values in windows.items()} | {"copies": np.add.reduceat(windows["copies"][order], firsts)}
+
+
 def single_windows(rows: DataFrame, size: int, sorted_pieces: int) -> DataFrame:
     """(doc_id, text_hash, begin) of the windows that occur once, among different pieces with a common anchor.
 
@@ -192,12 +202,14 @@ def single_windows(rows: DataFrame, size: int, sorted_pieces: int) -> DataFrame:
             at = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(bounds[1:], np.diff(bounds)))
             names = {name: Hashes(data, kind).of(at, at + size).view(np.int64) for kind, name in enumerate(("a", "b"))}
             copies = np.repeat(rows.column("copies").to_numpy(), np.diff(bounds))[at]
-            yield pa.record_batch(names | {"copies": copies} | places(rows, bounds, at))
+            yield pa.record_batch(counted_once(names | {"copies": copies} | places(rows, bounds, at)))
 
     place = "doc_id long, text_hash long, begin long"
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # sorting takes far longer than these few bytes suggest
     few = rows.where(F.col("n") <= sorted_pieces).repartition(parts, "anchor").sortWithinPartitions("n", "anchor")
-    many = rows.where(F.col("n") > sorted_pieces).mapInArrow(by_hashes, f"a long, b long, copies long, {place}")
+    # some pieces of an anchor go together, so that the windows they share are counted before they are sent on
+    share = F.pmod("piece", F.ceil(F.col("n") / max(sorted_pieces, SORTED_PIECES)))
+    many = rows.where(F.col("n") > sorted_pieces).repartition(parts, "anchor", share).sortWithinPartitions("anchor").mapInArrow(by_hashes, f"a long, b long, copies long, {place}")
     once = many.groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_hash", "begin")).alias("at"))
     return few.mapInArrow(by_suffixes, place).union(once.where("copies = 1").select("at.*"))
 
