@@ -19,6 +19,7 @@ from tidings.llm.page_text import main_text, with_main_text
 from tidings.llm.quality import with_quality
 from tidings.llm.sentencepiece_codec import decode, encode, load_pieces, with_checked_tokens, with_decoded, with_tokens
 from tidings.llm.token_counts import document_token_counts, read_token_blocks
+from tidings.llm.labelled import held_out, shares_of_labelled_texts
 from tidings.llm.toxicity import with_toxicity
 
 DOCS = "doc_id long, text string, lang string, leaks string, quality string"
@@ -126,6 +127,17 @@ def test_classifiers_learn_planted_labels(spark, label, judge):
     assert judge(docs(spark, rows[:3]), labels.limit(0)).count() == 3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # the texts are made up for the test; one mark of toxic texts is rare and stands in the last documents only
+    rows = [(i, f"{' '.join(words(4, i))} {('plain', 'vile', 'foul')[i % 2 + (i % 2 and i > 9900)]}") for i in range(10000)]
+    table = docs(spark, rows).repartition(4)
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    shares = shares_of_labelled_texts(table, labels.union(labels), "toxic")
+    assert shares.count() == labels.where(~held_out(F.col("doc_id"))).count() and shares.rdd.getNumPartitions() > 1
+    scored = with_toxicity(table, labels).where(held_out(F.col("doc_id"))).select("doc_id", "toxicity").collect()
+    assert np.mean([(r.toxicity >= 0.5) == r.doc_id % 2 for r in scored if r.doc_id > 9900]) > 0.9
+
+
 def test_quality_scores_match_a_plain_convolution_whatever_stands_beside_a_text():
     draw = random.Random(2)
     texts = ["".join(draw.choice("abc dé|\n") for _ in range(draw.choice([0, 1, 3, 60, 64, 65, 127, 128, 129, 400]))) for _ in range(60)]
