@@ -142,3 +142,19 @@ def test_equal_windows_are_passed_on_once():
     found = repeated_passages.counted_once(windows)
     assert list(zip(found["a"], found["b"], found["copies"])) == [(2, 1, 1), (5, 1, 3), (5, 9, 1)]
     assert found["begin"][0] == 4 and found["begin"][2] == 3
+
+
+def test_pieces_are_read_once_to_compare_their_windows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    names = ["anchor", "piece", "copies", "n", "doc_id", "text_hash", "begin"]
+    pieces = [(1, 1, 1, 2, 1, 0, 0, b"abcde"), (1, 2, 1, 2, 2, 0, 5, b"bcdef"), *((2, k, 1, 4, k, 0, 0, b"uvwx" + bytes([k])) for k in range(4))]
+    rows = spark.createDataFrame(pieces, ", ".join(f"{name} long" for name in names) + ", bytes binary")
+    found = repeated_passages.single_windows(rows.mapInArrow(counted, rows.schema), 4, 2).collect()
+    assert sorted((r.doc_id, r.begin) for r in found) == [(0, 1), (1, 0), (1, 1), (2, 1), (2, 6), (3, 1)]
+    assert read.value == len(pieces)

@@ -188,30 +188,41 @@ def single_windows(rows: DataFrame, size: int, sorted_pieces: int) -> DataFrame:
         found = {name: rows.column(name).to_numpy()[row] for name in ("doc_id", "text_hash", "begin")}
         return found | {"begin": found["begin"] + at - bounds[row]}
 
-    def by_suffixes(batches):
+    def by_suffixes(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        data, bounds = laid_out(rows)
+        alone = ~repeated_windows(data, bounds, rows.column("anchor").to_numpy(), size)
+        alone &= np.arange(len(data)) + size <= np.repeat(bounds[1:], np.diff(bounds))
+        alone &= np.repeat(rows.column("copies").to_numpy() == 1, np.diff(bounds))
+        return places(rows, bounds, np.flatnonzero(alone))
+
+    def by_hashes(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        data, bounds = laid_out(rows)
+        at = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(bounds[1:], np.diff(bounds)))
+        names = {name: Hashes(data, kind).of(at, at + size).view(np.int64) for kind, name in enumerate(("a", "b"))}
+        copies = np.repeat(rows.column("copies").to_numpy(), np.diff(bounds))[at]
+        return counted_once(names | {"copies": copies} | places(rows, bounds, at))
+
+    schema = "doc_id long, text_hash long, begin long, a long, b long, copies long"
+    columns = [part.split()[0] for part in schema.split(", ")]
+
+    def compared(batches):
         for rows in whole_groups(batches, SORTED_BYTES):
-            data, bounds = laid_out(rows)
-            alone = ~repeated_windows(data, bounds, rows.column("anchor").to_numpy(), size)
-            alone &= np.arange(len(data)) + size <= np.repeat(bounds[1:], np.diff(bounds))
-            alone &= np.repeat(rows.column("copies").to_numpy() == 1, np.diff(bounds))
-            yield pa.record_batch(places(rows, bounds, np.flatnonzero(alone)))
-
-    def by_hashes(batches):
-        for rows in batches:
-            data, bounds = laid_out(rows)
-            at = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(bounds[1:], np.diff(bounds)))
-            names = {name: Hashes(data, kind).of(at, at + size).view(np.int64) for kind, name in enumerate(("a", "b"))}
-            copies = np.repeat(rows.column("copies").to_numpy(), np.diff(bounds))[at]
-            yield pa.record_batch(counted_once(names | {"copies": copies} | places(rows, bounds, at)))
-
-    place = "doc_id long, text_hash long, begin long"
+            # rows are ordered by n
+            few = int(np.searchsorted(rows.column("n").to_numpy(), sorted_pieces, side="right"))
+            for part, compare in ((rows.slice(0, few), by_suffixes), (rows.slice(few), by_hashes)):
+                if len(part):
+                    found = compare(part)
+                    count = len(found["begin"])
+                    yield pa.record_batch([pa.array(found[name]) if name in found else pa.nulls(count, pa.int64()) for name in columns], columns)
+
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # sorting takes far longer than these few bytes suggest
-    few = rows.where(F.col("n") <= sorted_pieces).repartition(parts, "anchor").sortWithinPartitions("n", "anchor")
-    # some pieces of an anchor go together, so that the windows they share are counted before they are sent on
-    share = F.pmod("piece", F.ceil(F.col("n") / max(sorted_pieces, SORTED_PIECES)))
-    many = rows.where(F.col("n") > sorted_pieces).repartition(parts, "anchor", share).sortWithinPartitions("anchor").mapInArrow(by_hashes, f"a long, b long, copies long, {place}")
-    once = many.groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_hash", "begin")).alias("at"))
-    return few.mapInArrow(by_suffixes, place).union(once.where("copies = 1").select("at.*"))
+    # some pieces of a frequent anchor go together, so that the windows they share are counted before they are sent on
+    share = F.xxhash64("anchor", F.pmod("piece", F.ceil(F.col("n") / max(sorted_pieces, SORTED_PIECES))))
+    shares = rows.withColumn("anchor", F.when(F.col("n") > sorted_pieces, share).otherwise(F.col("anchor")))
+    found = stored(shares.repartition(parts, "anchor").sortWithinPartitions("n", "anchor").mapInArrow(compared, schema), "windows")
+    place = ("doc_id", "text_hash", "begin")
+    once = found.where("a is not null").groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct(*place)).alias("at"))
+    return found.where("a is null").select(*place).union(once.where("copies = 1").select("at.*"))
 
 
 def repeated_places(docs: DataFrame, size: int, sorted_pieces: int = SORTED_PIECES) -> DataFrame:
