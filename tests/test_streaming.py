@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tidings.plans import history as history_plans
@@ -55,6 +57,23 @@ def test_append_stream_adds_each_url_once_across_batches_and_restarts(spark, dat
     assert rerun.count() == first.count()
 
 
+def test_append_stream_keeps_no_article_texts_in_its_state(spark, data_root, scratch):
+    tables = os.path.join(scratch, "tables")
+    _split_table(os.path.join(data_root, "sf0.001"), tables, "article_rows", 1)
+    draw = random.Random(4)
+    # made up for the test: texts that don't compress
+    texts = {f"https://news.example/{i}": draw.randbytes(1000).hex() for i in range(2000)}
+    schema = pq.read_schema(os.path.join(tables, "article_history.parquet"))
+    rows = {"row_pos": range(len(texts)), "url": texts, "description": texts.values()}
+    columns = {field.name: pa.array(list(rows.get(field.name, [None] * len(texts))), field.type) for field in schema}
+    pq.write_table(pa.table(columns), os.path.join(tables, "article_history.parquet"))
+    work = os.path.join(scratch, "append")
+    found = appender.append_stream_job(spark, tables, work).where("not is_new").select("url", "description").collect()
+    assert dict(map(tuple, found)) == texts
+    kept = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{work}/checkpoint") for name in names)
+    assert kept < 1_500_000
+
+
 def test_response_stream_equals_batch_when_runs_span_batches(spark, data_root, scratch):
     tables = os.path.join(scratch, "tables")
     # Ordered by fetch time, so a run's responses may fall into different files.

@@ -14,37 +14,60 @@ from ..operators import history
 from ..operators.cleaning import scan_feed_files
 from ..schema import HISTORY_TEXT_COLUMNS, LANDED_TEXT_COLUMNS
 from ..session import new_work_folder
-from ..sources.tables import with_csv_nulls
-from .source import read_before, run_to_end, stream_table, with_first_seen, write_batch
+from ..sources.tables import read_table, with_csv_nulls
+from .source import read_before, read_state, run_to_end, stream_table, with_first_seen, write_batch
 
 _ADDED_SCHEMA = ", ".join(f"{c} string" for c in history.OUTPUT_COLUMNS) + ", is_new boolean"
+_FRESH_SCHEMA = "url string, _feed int, _file string, _row bigint, _stored_in string"
 ORDER = ("_feed", "_file", "_row")
+VALUES = [c for c in history.OUTPUT_COLUMNS if c != "url"]
+_VALUES_SCHEMA = "struct<" + ", ".join(f"{c}: string" for c in VALUES) + ">"
 ALL_FILES = 2**31 - 1
 
 
+def history_places(table: DataFrame) -> DataFrame:
+    """History rows with their place in the order of priority, before all landed rows."""
+    return placed(with_csv_nulls(table, HISTORY_TEXT_COLUMNS), F.lit(-1), F.lit(""), F.col("row_pos"))
+
+
+def landed_places(table: DataFrame) -> DataFrame:
+    """Scanned landed rows with their place in the order of priority."""
+    return placed(scan_feed_files(with_csv_nulls(table, LANDED_TEXT_COLUMNS)), history.feed_priority(), F.col("file_path"), F.col("line_no"))
+
+
+def placed(rows: DataFrame, *place: Column) -> DataFrame:
+    stored_in = F.col("_metadata.file_path").alias("_stored_in")
+    return rows.select("url", *(column.alias(name) for column, name in zip(place, ORDER)), stored_in, *VALUES)
+
+
 def append_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the accumulation stream over ``tables_dir`` with state in ``work_dir``.
 
     The history arrives whole with the first batch and comes before all landed
-    rows, so its URLs are known from the start. ``work_dir/added`` holds the
-    rows each batch appended; ``work_dir/checkpoint`` the progress and the known
-    URLs. Rerunning with the same ``work_dir`` resumes. Returns the accumulated
-    table: history rows plus appended rows (is_new).
+    rows, so its URLs are known from the start. The stream keeps URLs and places
+    only; a batch's new articles are then read from its own files.
+    ``work_dir/fresh`` holds the places of the rows each batch appended,
+    ``work_dir/added`` the rows and ``work_dir/checkpoint`` the progress and the
+    known URLs. Rerunning with the same ``work_dir`` resumes. Returns the
+    accumulated table: history rows plus appended rows (is_new).
     """
-    added_path = f"{work_dir}/added"
-    values = [c for c in history.OUTPUT_COLUMNS if c != "url"]
-
-    def ranked(rows: DataFrame, *place: Column) -> DataFrame:
-        return rows.select("url", *(column.alias(name) for column, name in zip(place, ORDER)), *values)
+    added_path, fresh_path = f"{work_dir}/added", f"{work_dir}/fresh"
+    tables = {"article_history": history_places, "article_rows": landed_places}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("is_fresh").select("url", *(F.col(f"first.{c}") for c in values), (F.col("first._feed") >= 0).alias("is_new"))
-        write_batch(fresh, added_path, batch_id)
+        write_batch(batch.where("is_fresh").select("url", *(F.col(f"first.{c}") for c in (*ORDER, "_stored_in"))), fresh_path, batch_id)
+        fresh = read_state(spark, fresh_path, _FRESH_SCHEMA).where(F.col("batch") == batch_id)
+        files = [row[0] for row in fresh.select("_stored_in").distinct().collect()]
+        rows = fresh.select("url", *ORDER, F.lit(True).alias("wanted"), F.lit(None).cast(_VALUES_SCHEMA).alias("row"))
+        for name, places in tables.items():
+            stored = places(read_table(spark, tables_dir, name).where(F.col("_metadata.file_path").isin(files)))
+            rows = rows.unionByName(stored.select("url", *ORDER, F.lit(False).alias("wanted"), F.struct(*VALUES).alias("row")))
+        found = rows.groupBy("url", *ORDER).agg(F.max("wanted").alias("wanted"), F.min("row").alias("row")).where("wanted")
+        write_batch(found.select("url", "row.*", (F.col("_feed") >= 0).alias("is_new")), added_path, batch_id)
 
-    stored = with_csv_nulls(stream_table(spark, tables_dir, "article_history", ALL_FILES), HISTORY_TEXT_COLUMNS)
-    landed = scan_feed_files(with_csv_nulls(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger), LANDED_TEXT_COLUMNS))
-    known = ranked(stored, F.lit(-1), F.lit(""), F.col("row_pos"))
-    rows = known.unionByName(ranked(landed, history.feed_priority(), F.col("file_path"), F.col("line_no")))
+    known = history_places(stream_table(spark, tables_dir, "article_history", ALL_FILES))
+    landed = landed_places(stream_table(spark, tables_dir, "article_rows", max_files_per_trigger))
+    rows = known.unionByName(landed).select("url", *ORDER, "_stored_in")
     run_to_end(with_first_seen(rows, "url", ORDER), process, f"{work_dir}/checkpoint", "update")
     return read_before(spark, added_path, 1 << 62, _ADDED_SCHEMA)
 
