@@ -103,3 +103,11 @@ def test_small_files_share_a_batch(spark, data_root, scratch, monkeypatch):
     monkeypatch.setattr(source, "BATCH_BYTES", 1)
     run("apart")
     assert len(sizes) == 5 and sum(sizes[1:]) == sizes[0]
+
+
+def test_response_stream_broadcasts_no_table_of_runs(spark, data_root, scratch):
+    tables = os.path.join(scratch, "tables")
+    _split_table(os.path.join(data_root, "sf0.001"), tables, "feed_responses", 1, order=(("fetched_at", "ascending"),))
+    snapshot = responses.response_stream_job(spark, tables, os.path.join(scratch, "responses"))
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

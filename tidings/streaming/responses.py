@@ -7,7 +7,7 @@ touched from all responses of that run landed so far, and writes those runs'
 candidate articles tagged with the batch id. The snapshot takes, per run,
 the candidates of the last batch that landed a response of it (there may be
 none, when an empty primary response replaced the fallbacks) and keeps the first candidate per
-(source_system, url).
+(source_system, url). Tables with a row per run are merged, never broadcast.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max
         write_batch(batch, landed_path, batch_id)
         runs = batch.select("run_id").distinct()
         so_far = spark.read.parquet(landed_path).where(F.col("batch") <= batch_id).drop("batch")
-        touched = so_far.join(runs, "run_id", "left_semi")
+        touched = so_far.join(runs.hint("merge"), "run_id", "left_semi")
         selected = responses.select_feed_responses(touched).persist()
         found = [
             responses.article_candidates(selected, feed).select(*OUTPUT, "run_id", "request_seq", "pos")
@@ -46,7 +46,7 @@ def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max
         write_batch(found[0].unionByName(found[1]), candidates_path, batch_id)
         bad = [responses.quarantine(selected, feed) for feed in ("newsapi", "worldnews")]
         arrived = batch.select("run_id", "request_seq").distinct()
-        write_batch(bad[0].unionByName(bad[1]).join(arrived, ["run_id", "request_seq"], "left_semi"), quarantine_path, batch_id)
+        write_batch(bad[0].unionByName(bad[1]).join(arrived.hint("merge"), ["run_id", "request_seq"], "left_semi"), quarantine_path, batch_id)
         selected.unpersist()
 
     run_to_end(stream_table(spark, tables_dir, "feed_responses", max_files_per_trigger), process, f"{work_dir}/checkpoint")
@@ -54,7 +54,7 @@ def response_stream_job(spark: SparkSession, tables_dir: str, work_dir: str, max
         return spark.createDataFrame([], CANDIDATE_SCHEMA).select(*OUTPUT)
     stored = read_state(spark, candidates_path, CANDIDATE_SCHEMA)
     last = spark.read.parquet(landed_path).groupBy("run_id").agg(F.max("batch").cast("bigint").alias("batch"))
-    firsts = keep_first(stored.join(last, ["run_id", "batch"]).drop("batch"), ["source_system", "url"], ["fetched_at", "run_id", "request_seq", "pos"])
+    firsts = keep_first(stored.join(last.hint("merge"), ["run_id", "batch"]).drop("batch"), ["source_system", "url"], ["fetched_at", "run_id", "request_seq", "pos"])
     return firsts.select(*OUTPUT)
 
 
