@@ -54,6 +54,13 @@ def test_tasks_grow_with_the_length_of_the_texts(spark, monkeypatch):
     assert terms.ngram_terms(texts.limit(0)).count() == 0
 
 
+def test_tasks_grow_with_the_number_of_terms(spark, monkeypatch):
+    monkeypatch.setattr(terms, "PARTITION_TERMS", 2)
+    weights = terms.tfidf_weights(terms.ngram_terms(documents(spark)))
+    assert weights.rdd.getNumPartitions() == 4  # of seven terms
+    assert "BroadcastHashJoin" not in weights._jdf.queryExecution().executedPlan().toString()
+
+
 def test_terms_are_extracted_once(spark):
     plan = terms.ngram_terms(documents(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1

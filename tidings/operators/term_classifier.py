@@ -105,7 +105,7 @@ def train_term_classifier(train: DataFrame, min_df: int = 1, max_df: float = 1.0
     shares = max(1, math.ceil(total / share_rows))
     counted = stored(ngram_terms(rows).select("url", F.xxhash64("term").alias("term"), "tf"), "terms")
     idf = stored(inverse_frequencies(counted, min_df, max_df), "vocabulary")
-    vectors = weighted_terms(counted, idf.hint("merge")).groupBy("url").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("values"))
+    vectors = weighted_terms(counted, idf, large_vocab=True).groupBy("url").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("values"))
     # a share stands for all rows, so each of its rows may cost as much as the rows it stands for
     cost = {label: c * shares * (total / (len(labels) * n) if balanced else 1.0) for label, n in counts.items()}
     places = {label: k for k, label in enumerate(labels)}
