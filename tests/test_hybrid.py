@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidings.functions.text import has_text, strip_whitespace
 from tidings.operators import classifier
 from tidings.plans import learning
 from tidings.plans.labelling import labelled_articles
@@ -24,6 +26,33 @@ def test_too_few_rows_give_no_model(spark):
     assert status == "no_model"
 
 
+def test_training_reads_the_articles_once(spark, monkeypatch):
+    # Made-up labelled rows of two classes.
+    ts = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"u{i}", ts, "NewsAPI", f"text {i}", "health", "India", ("India", "Iran")[i % 2]) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(learning.classifier, "train_text_classifier", stop)
+    with pytest.raises(InterruptedError):
+        learning.fit_dashboard_model(spark.createDataFrame(rows, LABELLED).mapInArrow(counted, LABELLED), "country_for_ml")
+    assert read.value == 40
+
+
+def test_only_white_space_is_no_text(spark):
+    texts = ["", " ", "\n", "\u00a0\t \r\n", "a", " a ", "\n.\n", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = rows.select(has_text(F.col("text")).alias("found"), (strip_whitespace(F.col("text")) != "").alias("left")).collect()
+    assert [r.found for r in found] == [r.left for r in found] == [False] * 4 + [True] * 3 + [None]
+
+
 def test_hybrid_keeps_rule_countries_and_model_labels(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     trained = learning.dashboard_models(spark, folder, f"{scratch}/models")
