@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidings.plans import learning
+from tidings.plans import labelling, learning
 from tidings.plans.labelling import labelled_articles
+from tidings.plans.landing import cleaned_articles
 
 
 def total(panels, panel, label=None):
@@ -26,6 +27,15 @@ def test_panels_agree_with_each_other_and_the_listing(spark, data_root):
     labelled.unpersist()
 
 
+def test_job_cleans_the_articles_once(spark, data_root, scratch, monkeypatch):
+    calls = []
+    for module in (labelling, learning):
+        monkeypatch.setattr(module, "cleaned_articles", lambda *args: calls.append(1) or cleaned_articles(*args))
+    monkeypatch.setattr(learning, "dashboard_models", lambda *args: None)
+    learning.learning_dashboard_job(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/dashboard")
+    assert len(calls) == 1
+
+
 def test_job_writes_its_tables(spark, data_root, scratch):
     folder, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "dashboard")
     panels = learning.learning_dashboard_job(spark, folder, out).collect()
